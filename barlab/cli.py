@@ -60,12 +60,15 @@ def build_parser() -> argparse.ArgumentParser:
     """The options of all commands."""
     parser = argparse.ArgumentParser(prog="barlab", description="Daily price bars on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     parser.add_argument("--output", help="store the result as Parquet here instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        about = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
     return parser
@@ -76,7 +79,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     options = vars(build_parser().parse_args(argv))
     command, master, output, rows = map(options.pop, ("command", "master", "output", "rows"))
-    result = COMMANDS[command](build_session(f"barlab {command}", master), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    result = COMMANDS[command](build_session(f"barlab {command}", master, settings), **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result is not None and output:

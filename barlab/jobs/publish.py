@@ -12,7 +12,7 @@ from barlab.operators.bars import clean_bars
 from barlab.operators.quality import validate_bars
 from barlab.operators.selection import filter_date_range, number_bars
 from barlab.operators.signal_studies import estimate_symbols, monthly_symbol_sketches
-from barlab.sources.scratch import checkpoint, stage
+from barlab.sources.scratch import checkpoint
 from barlab.sources.tables import replace_table, scan, scan_analysis
 
 
@@ -28,22 +28,13 @@ def quarantine_bars(
 
     Rows that pass are stored typed. The others keep their raw text and gain their ``reasons``.
     """
-    validated = validate_bars(
+    passed, failed = validate_bars(
         scan(spark, raw_path, schemas.RAW_BARS),
         scan(spark, tickers_path, schemas.TICKERS),
         scan(spark, calendar_path, schemas.TRADING_DAYS),
     )
-    passes = F.size("reasons") == 0
-    # Each row is staged in only the form that its table needs.
-    sorted_out = stage(
-        validated.select(
-            F.when(passes, F.struct(*schemas.TRACKED_BARS.names)).alias("passed"),
-            F.when(~passes, F.struct(*schemas.RAW_BARS.names, "reasons")).alias("failed"),
-        ),
-        "validated",
-    )
-    replace_table(sorted_out.where(F.isnotnull("passed")).select("passed.*"), passed_path)
-    return replace_table(sorted_out.where(F.isnotnull("failed")).select("failed.*"), quarantine_path)
+    replace_table(passed, passed_path)
+    return replace_table(failed, quarantine_path)
 
 
 def export_sorted_bars(spark: SparkSession, raw_path: str, export_path: str) -> DataFrame:
@@ -55,7 +46,8 @@ def export_sorted_bars(spark: SparkSession, raw_path: str, export_path: str) ->
 
 def store_symbol_sketches(spark: SparkSession, analysis_path: str, sketches_path: str) -> DataFrame:
     """Replace the monthly sketches of the symbols behind each signal, and return them."""
-    return replace_table(monthly_symbol_sketches(scan_analysis(spark, analysis_path)), sketches_path)
+    sketches = monthly_symbol_sketches(scan_analysis(spark, analysis_path))
+    return replace_table(sketches, sketches_path)
 
 
 def count_signal_symbols(

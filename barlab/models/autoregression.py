@@ -29,9 +29,8 @@ def return_autoregression(bars: DataFrame, min_observations: int = MIN_OBSERVATI
         .withColumns({"next_x1": F.last(y).over(history), "next_x2": F.last(x1).over(history)})
         .dropna(subset=["daily_return", "x1", "x2"])
     )
-    s11, s22, s12, s1y, s2y = (
-        F.covar_pop(*pair).over(history) for pair in [(x1, x1), (x2, x2), (x1, x2), (x1, y), (x2, y)]
-    )
+    pairs = [(x1, x1), (x2, x2), (x1, x2), (x1, y), (x2, y)]
+    s11, s22, s12, s1y, s2y = (F.covar_pop(*pair).over(history) for pair in pairs)
     determinant = s11 * s22 - s12 * s12
     divisor = F.when(determinant > COLLINEAR * s11 * s22, determinant)
     lag_1, lag_2, intercept = F.col("lag_1"), F.col("lag_2"), F.col("intercept")

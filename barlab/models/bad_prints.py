@@ -67,7 +67,7 @@ def learn_tails(rows: DataFrame) -> dict[str, tuple[float, float]]:
 
 
 def bad_print_scores(adjusted: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
-    """Every bar's ``score`` and ``oddest_feature``. A ``suspect`` scores high yet breaks no rule."""
+    """Every bar's ``score`` and ``oddest_feature``. A ``suspect`` scores high but is valid."""
     rows = stage(oddities(adjusted), "oddities")
     rarities = []
     for name, (one_in_ten, one_in_hundred) in learn_tails(rows).items():

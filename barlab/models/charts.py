@@ -40,7 +40,8 @@ def chart_shapes(bars: DataFrame, length: int = CHART_BARS) -> DataFrame:
     """
     close, own = F.col("close"), Window.partitionBy("symbol")
     recent = top_per_group(bars.where(close > 0), ["symbol"], [F.desc("date")], length)
-    scaled = F.try_divide(close - F.avg(close).over(own), F.sqrt(F.var_pop(close).over(own) * length))
+    norm = F.sqrt(F.var_pop(close).over(own) * length)
+    scaled = F.try_divide(close - F.avg(close).over(own), norm)
     point = F.when(F.isnotnull("scaled"), F.struct("date", "scaled"))
     return (
         recent.withColumn("scaled", scaled.cast("float"))

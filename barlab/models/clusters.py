@@ -29,11 +29,12 @@ def symbol_profiles(analysis: DataFrame) -> DataFrame:
 def symbol_clusters(analysis: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
     """Each profile with its k-means ``cluster``, after scaling the features to equal variance."""
     profiles = checkpoint(symbol_profiles(analysis).hint("rebalance", "symbol"))
-    spreads = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES)
-    varying = {name: spread for name, spread in zip(FEATURES, profiles.agg(*spreads).first()) if spread}
-    if not varying:
+    spreads = profiles.agg(
+        *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES)
+    ).first()
+    scaled = [F.col(name) / spread for name, spread in zip(FEATURES, spreads) if spread]
+    if not scaled:
         return profiles.withColumn("cluster", F.lit(0))
-    scaled = F.array(*(F.col(name) / spread for name, spread in varying.items()))
-    points = profiles.sortWithinPartitions("symbol").withColumn("features", array_to_vector(scaled))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
+    return k_means.fit(points.sortWithinPartitions("symbol")).transform(points).drop("features")

@@ -1,73 +1,84 @@
 """A forecast of the next bar's true range, as a fraction of the close.
 
-Ranges are skewed and cluster in time, so the model regresses the logarithm of the next range on
-the mean logarithms over the last bar, week, month and the whole past. That estimates the median,
-which is what keeps absolute errors small, and one bad print cannot inflate it for weeks as it does
-a plain mean.
+Ranges are skewed and cluster in time, so the model works on their logarithms: that estimates the
+median, which keeps absolute errors small, and one bad print cannot inflate it for weeks as it does
+a plain mean. The forecast starts from the last month's mean logarithm, the anchor, and a linear
+regression corrects it by how far other measures of the range lie from there. Being differences,
+these suit calm and wild symbols alike.
 """
 
 import datetime as dt
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlab.functions.numbers import above
+from barlab.functions.numbers import above, clip, or_zero
 from barlab.functions.series import following, so_far, trailing
 from barlab.models.linear import LinearModel
 from barlab.operators import indicators
 from barlab.schemas import BAR_KEY
 from barlab.sources.scratch import stage
 
-# Ranges outside these fractions of the close are halts or data errors, and teach nothing.
-PLAUSIBLE_RANGE = (1e-5, 0.5)
-REGULARISATION = 1e-4
+FEATURES = ("last_bar", "last_week", "whole_past", "in_price_units", "plain_mean")
 
-FEATURES = ("last_bar", "last_week", "last_month", "whole_past")
+# A range counts as at most e**1.5, or 4.5, times wider or narrower than the anchor.
+LARGEST_DEPARTURE = 1.5
+REGULARISATION = 1e-3
 
 
 def range_features(bars: DataFrame) -> DataFrame:
     """Bars with a positive close and ATR: features, ``baseline``, ``actual`` and ``next_date``."""
-    relative = F.try_divide("true_range", "close")
-    baseline = F.try_divide("atr", "close")
-    ranged = indicators.true_range(bars).withColumn(
-        "last_bar", F.when(relative.between(*PLAUSIBLE_RANGE), F.log(relative))
-    )
-    frames = {"last_week": trailing(5), "last_month": trailing(21), "whole_past": so_far()}
-    described = indicators.atr(ranged).withColumns(
-        {
-            **{name: F.avg("last_bar").over(frame) for name, frame in frames.items()},
-            "actual": F.try_divide(following("true_range"), "close"),
-            "next_date": following("date"),
-        }
-    )
-    # A frame without a plausible range borrows from the next longer one.
-    filled = (
-        F.coalesce(*FEATURES[index:], F.log(baseline)).alias(name)
-        for index, name in enumerate(FEATURES)
-    )
-    return described.where(above(F.col("close"), 0.0) & above(F.col("atr"), 0.0)).select(
-        *BAR_KEY, baseline.alias("baseline"), "actual", "next_date", *filled
+    close, baseline, month = F.col("close"), F.try_divide("atr", "close"), trailing(21)
+    logs = {
+        "log_range": F.log("true_range"),
+        "last_bar": F.log(F.try_divide("true_range", close)),
+    }
+    measures = {
+        "anchor": F.coalesce(F.avg("last_bar").over(month), F.log(baseline)),
+        "last_week": F.avg("last_bar").over(trailing(5)),
+        "whole_past": F.avg("last_bar").over(so_far()),
+        "in_price_units": F.avg("log_range").over(month) - F.log(close),
+        "plain_mean": F.log(baseline),
+        "actual": F.try_divide(following("true_range"), close),
+        "next_date": following("date"),
+    }
+    measured = indicators.atr(indicators.true_range(bars).withColumns(logs)).withColumns(measures)
+    return measured.where(above(close, 0.0) & above(F.col("atr"), 0.0)).select(
+        *BAR_KEY,
+        baseline.alias("baseline"),
+        "actual",
+        "next_date",
+        "anchor",
+        (F.col("true_range") == 0).alias("halted"),
+        *(_departure(F.col(name)).alias(name) for name in FEATURES),
     )
 
 
 def fit_range_model(rows: DataFrame, cut: dt.date) -> LinearModel | None:
     """Fit on the feature rows whose next bar lies before the cut; ``None`` if there are none."""
-    known = (F.col("next_date") < cut.isoformat()) & F.col("actual").between(*PLAUSIBLE_RANGE)
-    training = rows.where(known)
+    training = rows.where((F.col("next_date") < cut.isoformat()) & (F.col("actual") > 0))
     if training.isEmpty():
         return None
     estimator = LinearRegression(solver="normal", regParam=REGULARISATION)
-    return LinearModel.fit(estimator, training, FEATURES, F.log("actual"))
+    return LinearModel.fit(estimator, training, FEATURES, _departure(F.log("actual")))
 
 
 def range_forecast(bars: DataFrame, cut: dt.date) -> DataFrame:
-    """Learn from the time before the cut, and give a ``forecast`` for every bar from it on."""
+    """Learn from the time before the cut, and give a ``forecast`` for every bar from it on.
+
+    A symbol that did not move at all is taken to be halted, and to stay so.
+    """
     rows = stage(range_features(bars), "range-features")
     model = fit_range_model(rows, cut)
     forecast = F.col("baseline")
     if model is not None:
-        forecast = F.least(F.exp(model.predictor()), F.lit(PLAUSIBLE_RANGE[1]))
+        learned = F.exp(F.col("anchor") + model.predictor())
+        forecast = F.when(F.col("halted"), 0.0).otherwise(learned)
     return rows.where(F.col("date") >= cut.isoformat()).select(
         *BAR_KEY, "baseline", "actual", forecast.alias("forecast")
     )
+
+
+def _departure(log_range: Column) -> Column:
+    return or_zero(clip(log_range - F.col("anchor"), -LARGEST_DEPARTURE, LARGEST_DEPARTURE))

@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 from barlab.functions.vectors import YEAR_DAYS, from_cells, to_cells, year_matrix, year_vector
 from barlab.operators.risk import known_returns
 from barlab.scaling.skew import TileFunction, apply_to_matches, each_of, one_of, shard_by_demand
-from barlab.sources.scratch import checkpoint
+from barlab.sources.scratch import checkpoint, stage
 
 MIN_RETURNS = 60
 CROSS_WEIGHT = 0.9
 
 # The returns of this many members take about 60 MB.
 TASK_MEMBERS = 20_000
+LISTS_PER_SHARD = 5000
 
 _PRECISION = 1e-11
 _SMALLEST_STEP = 2.0**-30
+_MEMBER = ["watchlist_id", "symbol"]
 _WEIGHTS = "watchlist_id long, symbol string, members long, weight double"
 
 
@@ -63,17 +65,26 @@ def risk_parity_weights(
         .groupBy("symbol")
         .agg(*year_vector("daily_return"), F.bool_or(F.col("daily_return") != 0).alias("moves"))
         .where((F.size("days") >= MIN_RETURNS) & F.col("moves"))
+        .drop("moves")
     )
     listed = watchlists.select("watchlist_id", "symbol").distinct()
-    dealt, copies = shard_by_demand(listed, vectors, "watchlist_id", task_members)
-    members = checkpoint(dealt.join(copies, ["symbol", "shard"]).drop("shard", "moves"))
-    sizes = checkpoint(members.groupBy("watchlist_id").agg(F.count("*").alias("members")))
+    shards = F.ceil(F.count("*") / task_members).alias("shards")
+    sized = stage(listed.join(listed.groupBy("watchlist_id").agg(shards), "watchlist_id"), "lists")
+    ordinary, huge = sized.where(F.col("shards") == 1), sized.where(F.col("shards") > 1)
+    if huge.isEmpty():
+        return _solve_in_tasks(_with_returns(ordinary, vectors))
+    vectors = checkpoint(vectors)
+    weights = _solve_in_tasks(_with_returns(ordinary, vectors))
+    return weights.unionByName(_solve_in_shards(_with_returns(huge, vectors)))
 
-    fits = F.col("members") <= task_members
-    ordinary = members.join(sizes.where(fits), "watchlist_id")
-    weights = ordinary.groupBy("watchlist_id").applyInPandas(_solve_list, _WEIGHTS)
-    huge = sizes.where(~fits).withColumn("shards", F.ceil(F.col("members") / task_members))
-    return weights if huge.isEmpty() else weights.union(_solve_in_shards(members, huge))
+
+def _with_returns(members: DataFrame, vectors: DataFrame) -> DataFrame:
+    dealt, copies = shard_by_demand(members, vectors, "watchlist_id", LISTS_PER_SHARD)
+    return dealt.join(copies, ["symbol", "shard"]).drop("shard")
+
+
+def _solve_in_tasks(members: DataFrame) -> DataFrame:
+    return members.groupBy("watchlist_id").applyInPandas(_solve_list, _WEIGHTS)
 
 
 def _solve_list(members: pd.DataFrame) -> pd.DataFrame:
@@ -84,14 +95,12 @@ def _solve_list(members: pd.DataFrame) -> pd.DataFrame:
     while not search.done:
         search = search.advance(_member_sums(units, search.portfolio))
     sizes = _holdings(units, search.portfolio) / risks
-    return members[["watchlist_id", "symbol", "members"]].assign(weight=sizes / sizes.sum())
+    return members[_MEMBER].assign(members=len(members), weight=sizes / sizes.sum())
 
 
-def _solve_in_shards(members: DataFrame, lists: DataFrame) -> DataFrame:
+def _solve_in_shards(members: DataFrame) -> DataFrame:
     """Run the searches of all the huge lists side by side, one Spark pass per Newton step."""
-    sharded = checkpoint(
-        members.join(lists, "watchlist_id").withColumn("shard", one_of("shards", "symbol"))
-    )
+    sharded = checkpoint(members.withColumn("shard", one_of("shards", "symbol")))
 
     def per_shard(searches: DataFrame, compute: TileFunction, schema: str) -> DataFrame:
         copies = searches.withColumn("shard", each_of("shards"))
@@ -110,11 +119,11 @@ def _solve_in_shards(members: DataFrame, lists: DataFrame) -> DataFrame:
     def position_sizes(rows: pd.DataFrame, search: pd.DataFrame) -> pd.DataFrame:
         units, risks = _unit_returns(rows)
         sizes = _holdings(units, search["portfolio"].iloc[0]) / risks
-        return rows[["watchlist_id", "symbol", "members"]].assign(weight=sizes)
+        return rows[_MEMBER].assign(size=sizes)
 
     origin = F.array_repeat(F.lit(0.0), YEAR_DAYS)
     start = {name: F.lit(value) for name, value in vars(_Search(origin, origin)).items()}
-    searches = lists.withColumns(start)
+    searches = checkpoint(sharded.select("watchlist_id", "shards").distinct().withColumns(start))
     schema = searches.schema.simpleString()
     while not (running := searches.where(~F.col("done"))).isEmpty():
         partial = per_shard(running, partial_sums, "watchlist_id long, cell long, value double")
@@ -122,10 +131,14 @@ def _solve_in_shards(members: DataFrame, lists: DataFrame) -> DataFrame:
         moved = apply_to_matches(running, sums, ["watchlist_id"], advance, schema)
         searches = checkpoint(searches.where("done").union(moved))
 
-    sized = checkpoint(per_shard(searches, position_sizes, _WEIGHTS))
-    totals = sized.groupBy("watchlist_id").agg(F.sum("weight").alias("total"))
-    scaled = sized.join(totals, "watchlist_id").withColumn("weight", F.try_divide("weight", "total"))
-    return scaled.drop("total")
+    sized = checkpoint(
+        per_shard(searches, position_sizes, "watchlist_id long, symbol string, size double")
+    )
+    totals = sized.groupBy("watchlist_id").agg(
+        F.count("*").alias("members"), F.sum("size").alias("total")
+    )
+    weight = F.try_divide("size", "total").alias("weight")
+    return sized.join(totals, "watchlist_id").select(*_MEMBER, "members", weight)
 
 
 def _unit_returns(members: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -136,14 +149,14 @@ def _unit_returns(members: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _holdings(units: np.ndarray, portfolio: np.ndarray) -> np.ndarray:
-    """The amount ``h`` of each member that adds one unit of risk: ``h * (shared + own * h) = 1``."""
+    """Each member's amount ``h`` that adds one unit of risk: ``h * (shared + own * h) = 1``."""
     shared, own = CROSS_WEIGHT * (units @ portfolio), 1 - CROSS_WEIGHT
     root = np.sqrt(shared**2 + 4 * own) + np.abs(shared)
     return np.where(shared > 0, 2 / root, root / (2 * own))
 
 
 def _member_sums(units: np.ndarray, portfolio: np.ndarray) -> np.ndarray:
-    """The portfolio that the holdings add up to, on top of the matrix of its negated derivatives."""
+    """The portfolio that the holdings add up to, stacked on its negated derivatives."""
     holdings = _holdings(units, portfolio)
     sensitivity = CROSS_WEIGHT / (1 - CROSS_WEIGHT + holdings**-2)
     return np.vstack([holdings @ units, (units.T * sensitivity) @ units])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlab import schemas
+from barlab.functions.numbers import or_zero
 from barlab.functions.parsing import parse_date, parse_decimal, parse_integer
 from barlab.scaling.ranking import first_per_group
 from barlab.schemas import BAR_KEY, BAR_VALUES, PRICES
@@ -96,43 +97,36 @@ def bar_versions(raw: DataFrame) -> DataFrame:
     A version is a stretch of deliveries with equal values. Stretches are first formed within each
     hour and then joined up, so the deliveries of a much-requested bar never meet in one task.
     """
+    hour = F.unix_date(F.to_date("fetched_at")) * 24 + F.hour("fetched_at")
     deliveries = (
         parse_bars(raw)
         .where(F.col("date").isNotNull())
         .select(*schemas.TRACKED_BARS.names)
         .distinct()
-        .select(
-            *BAR_KEY,
-            *BAR_VALUES,
-            F.struct(*DELIVERY_ORDER).alias("first"),
-            F.lit(1).alias("deliveries"),
-            (F.unix_date(F.to_date("fetched_at")) * 24 + F.hour("fetched_at")).alias("hour"),
-        )
+        .withColumns({"deliveries": F.lit(1), "hour": hour})
     )
     versions = _merge_repeats(_merge_repeats(deliveries, [*BAR_KEY, "hour"]), BAR_KEY)
-    valid_from = F.col("first.fetched_at")
-    valid_to = F.lead(valid_from).over(Window.partitionBy(*BAR_KEY).orderBy("version"))
+    in_time = Window.partitionBy(*BAR_KEY).orderBy(*DELIVERY_ORDER)
     return versions.select(
         *BAR_KEY,
-        "version",
+        F.row_number().over(in_time).cast("long").alias("version"),
         *BAR_VALUES,
         "deliveries",
-        valid_from.alias("valid_from"),
-        valid_to.alias("valid_to"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_time).alias("valid_to"),
     )
 
 
-def _merge_repeats(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge neighbouring stretches of equal values, numbering the results as ``version``."""
-    in_time = Window.partitionBy(*keys).orderBy("first")
+def _merge_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the first row of each stretch of equal values, with the stretch's ``deliveries``."""
+    in_time = Window.partitionBy(*keys).orderBy(*DELIVERY_ORDER)
+    all_rows = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     values = F.struct(*BAR_VALUES)
-    return (
-        stretches.withColumn("differs", ~values.eqNullSafe(F.lag(values).over(in_time)))
-        .withColumn("version", F.count_if("differs").over(in_time))
-        .groupBy(*keys, "version")
-        .agg(
-            *(F.first(name).alias(name) for name in BAR_VALUES),
-            F.min("first").alias("first"),
-            F.sum("deliveries").alias("deliveries"),
-        )
-    )
+    context = {
+        "differs": ~values.eqNullSafe(F.lag(values).over(in_time)),
+        "earlier": F.sum("deliveries").over(in_time.rowsBetween(Window.unboundedPreceding, -1)),
+        "total": F.sum("deliveries").over(all_rows),
+    }
+    until_next = F.coalesce(F.lead("earlier").over(in_time), "total") - or_zero("earlier")
+    firsts = rows.withColumns(context).where("differs")
+    return firsts.withColumn("deliveries", until_next).drop(*context)

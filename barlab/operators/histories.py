@@ -7,7 +7,7 @@ blocks that cannot hold its answer. It is exact, stays in the JVM and needs no s
 A packed row has one bar per date, so the calendar bounds it: about 400 KB for twenty years.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from barlab.functions.numbers import at_least, at_most
 from barlab.settings import BUY
 
-BLOCK = 32
+BLOCK = 16
+
+# Most trades end within this many blocks, which are therefore tried before all the others.
+_NEAR_BLOCKS = 16
+
+# Steps of a binary search over as many bars as there are dates.
+_HALVING_STEPS = "array({})".format(", ".join(str(2**power) for power in reversed(range(22))))
 
 
 def pack_bars(
@@ -29,8 +35,10 @@ def pack_bars(
 def pack_analysis(
     analysis: DataFrame, extra: Sequence[str] = (), keys: Sequence[str] = ("symbol",)
 ) -> DataFrame:
-    """Pack analysed bars, adding the fields that open a trade: ``buy`` and ``atr``."""
-    return pack_bars(analysis, [(F.col("signal") == BUY).alias("buy"), "atr", *extra], keys)
+    """Pack analysed bars with the fields ``buy`` and ``atr``, and list the ``buy_numbers``."""
+    packed = pack_bars(analysis, [(F.col("signal") == BUY).alias("buy"), "atr", *extra], keys)
+    numbers = F.filter(F.sequence(F.lit(1), F.size("bars")), lambda number: bar_at(number)["buy"])
+    return packed.withColumn("buy_numbers", numbers)
 
 
 def bar_at(number: Column) -> Column:
@@ -50,13 +58,13 @@ def with_blocks(histories: DataFrame) -> DataFrame:
 
 
 def bars_through(date: Column) -> Column:
-    """How many bars of a history with blocks are dated on or before the date."""
-    begun = F.filter("blocks", lambda block: bar_at(block["start"])["date"] <= date)
+    """How many of the packed bars are dated on or before the date; 0 if that is null."""
 
-    def count_from(start: Column) -> Column:
-        return start - 1 + F.size(F.filter(_block(start), lambda bar: bar["date"] <= date))
+    def advance(count: Column, step: Column) -> Column:
+        fits = F.try_element_at("bars", count + step)["date"] <= date
+        return F.when(fits, count + step).otherwise(count)
 
-    return F.aggregate(begun, F.lit(1), lambda _, block: block["start"], count_from)
+    return F.aggregate(F.expr(_HALVING_STEPS), F.lit(0), advance)
 
 
 def first_touch(after: Column, target: Column, stop_loss: Column) -> Column:
@@ -65,12 +73,16 @@ def first_touch(after: Column, target: Column, stop_loss: Column) -> Column:
     def touches(span: Column) -> Column:
         return at_least(span["high"], target) | at_most(span["low"], stop_loss)
 
-    def scan(start: Column) -> Column:
-        hits = F.transform(_block(start), lambda bar, offset: F.when(touches(bar), start + offset))
-        return F.array_min(hits)
+    def touching_bar(start: Column) -> Column:
+        numbers = F.sequence(start, F.least(start + (BLOCK - 1), F.size("bars")))
+        return _first(numbers, lambda number: F.when(touches(bar_at(number)), number))
+
+    def touching_block(blocks: Column) -> Column:
+        return _first(blocks, lambda it: F.when((it["start"] > after) & touches(it), it["start"]))
 
-    later = F.filter("blocks", lambda block: (block["start"] > after) & touches(block))
-    return F.coalesce(scan(after + 1), scan(F.get(later, 0)["start"]))
+    near = F.slice("blocks", F.ceil(after / BLOCK).cast("int") + 1, _NEAR_BLOCKS)
+    later_start = F.coalesce(touching_block(near), touching_block(F.col("blocks")))
+    return F.coalesce(touching_bar(after + 1), touching_bar(later_start))
 
 
 def with_trailing_blocks(histories: DataFrame) -> DataFrame:
@@ -127,6 +139,12 @@ def first_fall(after: Column, peak: Column, depth: Column) -> Column:
     return F.aggregate(spans, state(F.lit(None), peak), step, pinpoint)
 
 
+def _first(items: Column, number_of: Callable[[Column], Column]) -> Column:
+    """The first number that is not null. Unlike a filter, it evaluates no item after that."""
+    nothing = F.lit(None).cast("int")
+    return F.aggregate(items, nothing, lambda found, item: F.coalesce(found, number_of(item)))
+
+
 def _block(start: Column) -> Column:
     return F.slice("bars", start, BLOCK)
 

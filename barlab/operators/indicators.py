@@ -5,7 +5,7 @@ can be chained at the cost of one shuffle and one sort.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,30 +19,14 @@ SMA_PERIODS = (STANDARD.short_period, STANDARD.long_period)
 
 _CHUNK = 10
 
+# A variance below this share of the mean square is rounding noise.
+_NOISE = 2e-15
 
-def sma(df: DataFrame, periods: Sequence[int] = SMA_PERIODS) -> DataFrame:
-    """Add ``sma_<n>``, the mean close of the last ``n`` rows, for each period.
 
-    Spark adds up a sliding frame anew for every row. Summing ten rows once and then adding every
-    tenth of those sums gives the same mean with a fraction of the work. Unlike a difference of
-    running totals, it does not let one absurd price blur all later rows.
-    """
-    window = by_date()
-    parts = {}
-    for rows in sorted({_CHUNK, *(period % _CHUNK for period in periods)} - {0}):
-        frame = trailing(rows)
-        parts[f"close_sum_{rows}"] = or_zero(F.sum("close").over(frame))
-        parts[f"close_count_{rows}"] = F.count("close").over(frame)
-
-    def total(kind: str, period: int) -> Column:
-        pieces = (
-            F.lag(f"close_{kind}_{min(_CHUNK, period - back)}", back, 0).over(window)
-            for back in range(0, period, _CHUNK)
-        )
-        return reduce(operator.add, pieces)
-
-    means = {f"sma_{n}": F.try_divide(total("sum", n), total("count", n)) for n in periods}
-    return df.withColumns(parts).withColumns(means).drop(*parts)
+def sma(df: DataFrame, periods: Sequence[int] = SMA_PERIODS) -> DataFrame:
+    """Add ``sma_<n>``, the mean close of the last ``n`` rows, for each period."""
+    totals = [F.sum("close"), F.count("close")]
+    return _from_trailing_totals(df, "sma", periods, totals, F.try_divide)
 
 
 def daily_return(df: DataFrame) -> DataFrame:
@@ -102,6 +86,42 @@ def close_rising(df: DataFrame) -> DataFrame:
 
 def rolling_volatility(df: DataFrame, periods: Sequence[int] = SMA_PERIODS) -> DataFrame:
     """Add ``volatility_<n>``: the sample deviation of the last ``n`` filled returns, in percent."""
-    return pct_return(df).withColumns(
-        {f"volatility_{n}": 100 * F.stddev_samp("pct_return").over(trailing(n)) for n in periods}
-    )
+
+    def deviation(count: Column, total: Column, squares: Column) -> Column:
+        spread = squares - total * total / count
+        varies = spread > _NOISE * squares
+        return F.when(count > 1, F.when(varies, 100 * F.sqrt(spread / (count - 1))).otherwise(0.0))
+
+    move = F.col("pct_return")
+    totals = [F.count(move), F.sum(move), F.sum(move * move)]
+    return _from_trailing_totals(pct_return(df), "volatility", periods, totals, deviation)
+
+
+def _from_trailing_totals(
+    df: DataFrame,
+    name: str,
+    periods: Sequence[int],
+    totals: Sequence[Column],
+    combine: Callable[..., Column],
+) -> DataFrame:
+    """Add ``<name>_<n>`` for each period: ``combine`` of sums or counts over the last ``n`` rows.
+
+    Spark adds up a sliding frame anew for every row. Summing ten rows once and then adding every
+    tenth of those sums gives the same total with a fraction of the work. Unlike a difference of
+    running totals, it does not let one absurd price blur all later rows.
+    """
+    window = by_date()
+    chunks = {n: [(min(_CHUNK, n - back), back) for back in range(0, n, _CHUNK)] for n in periods}
+    frames = {rows: trailing(rows) for rows in {rows for n in periods for rows, _ in chunks[n]}}
+    short, long = {}, {}
+    for index, total in enumerate(totals):
+        for rows, frame in frames.items():
+            short[f"chunk_{index}_{rows}"] = or_zero(total.over(frame))
+        for n in periods:
+            parts = (F.lag(f"chunk_{index}_{rows}", back, 0) for rows, back in chunks[n])
+            long[f"total_{index}_{n}"] = reduce(operator.add, (part.over(window) for part in parts))
+    results = {
+        f"{name}_{n}": combine(*(F.col(f"total_{index}_{n}") for index in range(len(totals))))
+        for n in periods
+    }
+    return df.withColumns(short).withColumns(long).withColumns(results).drop(*short, *long)

@@ -5,14 +5,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlab import schemas
 from barlab.functions.numbers import above, or_zero
 from barlab.functions.periods import local_time
 from barlab.functions.series import following, previous
 from barlab.operators.analysis import analyze
 from barlab.operators.bars import clean_bars, parse_bars
 from barlab.operators.summary import symbol_catalog
+from barlab.scaling.skew import MAX_SHARDS
 from barlab.schemas import BAR_KEY, PRICES
-from barlab.sources.scratch import checkpoint
+from barlab.sources.scratch import checkpoint, stage
 
 JUMP_RATIO = 1.4
 
@@ -28,25 +30,24 @@ def value_rules() -> dict[str, Column]:
     }
 
 
-def validate_bars(raw: DataFrame, tickers: DataFrame, trading_days: DataFrame) -> DataFrame:
-    """Every distinct delivered row, as text and typed, with the ``reasons`` to set it aside."""
-    listed = tickers.select("symbol", F.lit(True).alias("listed"))
+def validate_bars(
+    raw: DataFrame, tickers: DataFrame, trading_days: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct delivered rows that pass every rule, typed, and the others with ``reasons``."""
     sessions = trading_days.select(F.col("session_date").alias("date"), F.lit(True).alias("traded"))
+    # The calendar does not grow, so it can always be broadcast.
+    rows = _flag_unlisted(parse_bars(raw), tickers).join(F.broadcast(sessions), "date", "left")
     rules = {
         "bad_date": F.isnull("date"),
         "not_a_session": F.isnotnull("date") & F.isnull("traded"),
-        "unknown_symbol": F.isnull("listed"),
+        "unknown_symbol": F.isnotnull("unlisted"),
         **value_rules(),
     }
+    fails = F.greatest(*rules.values())
     reasons = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
     return (
-        parse_bars(raw.distinct())
-        # The calendar does not grow. The tickers do: Spark broadcasts them only while they are
-        # small, and otherwise splits the hot symbol's partition of the join.
-        .join(F.broadcast(sessions), "date", "left")
-        .join(listed, "symbol", "left")
-        .withColumn("reasons", reasons)
-        .drop("traded", "listed")
+        rows.where(~fails).select(*schemas.TRACKED_BARS.names).distinct(),
+        rows.where(fails).select(*raw.columns, reasons.alias("reasons")).distinct(),
     )
 
 
@@ -140,6 +141,19 @@ def unexplained_jumps(closes: DataFrame, ratio: float = JUMP_RATIO) -> DataFrame
     )
 
 
+def _flag_unlisted(raw: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Add ``unlisted``, which is null for the symbols of the ticker list.
+
+    Joining the rows to the tickers would send a hot symbol to one task. The unlisted symbols are
+    found first instead. They are usually so few that Spark, seeing their size, broadcasts them;
+    if not, the salt spreads the join.
+    """
+    key = ["symbol", "salt"]
+    salted = raw.withColumn("salt", F.pmod(F.xxhash64("fetch_id"), F.lit(MAX_SHARDS)))
+    unlisted = stage(salted.select(key).distinct().join(tickers, "symbol", "left_anti"), "unlisted")
+    return salted.join(unlisted.withColumn("unlisted", F.lit(True)), key, "left").drop("salt")
+
+
 def _place_in_calendar(
     df: DataFrame, trading_days: DataFrame, dates: dict[str, Column]
 ) -> DataFrame:

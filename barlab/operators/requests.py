@@ -68,7 +68,7 @@ def requested_backtests(
     packed = histories.with_blocks(histories.pack_analysis(analysis))
     dealt, copies = _deal(checked_multipliers(requests), packed, per_shard)
     start, end = F.col("start_date"), F.col("end_date")
-    skipped = or_zero(histories.bars_through(F.date_sub(start, 1)))
+    skipped = histories.bars_through(F.date_sub(start, 1))
     last = F.when(end.isNull(), F.array_size("bars")).otherwise(histories.bars_through(end))
     placed = (
         dealt.join(copies, _SHARD, "left")

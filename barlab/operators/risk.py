@@ -41,7 +41,7 @@ def yearly_performance(closes: DataFrame, benchmark: str = BENCHMARK) -> DataFra
         .select("symbol", "year", "bars", start.alias("start_close"), "end_close")
         .withColumn("return_pct", 100 * change("end_close", "start_close"))
     )
-    fund = filter_symbol(years, benchmark).select("year", F.col("return_pct").alias("benchmark_pct"))
+    fund = filter_symbol(years, benchmark).selectExpr("year", "return_pct AS benchmark_pct")
     # The fund has one row per year.
     return years.join(F.broadcast(fund), "year", "left").select(*years.columns, "benchmark_pct")
 

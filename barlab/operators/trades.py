@@ -36,13 +36,10 @@ def per_entry(
 
     Those are the Buy bars from number ``first`` on, short of the ``last`` bar, which has no future.
     """
-    first = F.lit(1) if first is None else first
+    first = 1 if first is None else first
     last = F.size("bars") if last is None else last
-    candidates = F.slice("bars", first, F.greatest(last - first, F.lit(0)))
-    built = F.transform(
-        candidates, lambda bar, offset: F.when(bar["buy"], build(first + offset, bar))
-    )
-    return F.filter(built, lambda item: item.isNotNull())
+    numbers = F.filter("buy_numbers", lambda number: (number >= first) & (number < last))
+    return F.transform(numbers, lambda number: build(number, histories.bar_at(number)))
 
 
 def played_trades(

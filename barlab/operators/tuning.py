@@ -7,7 +7,7 @@ totals back to Spark; trades by settings never exist as rows.
 """
 
 import itertools
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ from barlab.operators import histories
 from barlab.operators.analysis import is_buy, is_sell, with_indicators
 from barlab.operators.backtest import outcome_counts, win_rate
 from barlab.operators.trades import played_trades, unpack_trades
-from barlab.settings import STOP_MULT, TARGET_MULT, Setup
+from barlab.settings import BUY, STOP_MULT, TARGET_MULT, Setup
 from barlab.sources.scratch import stage
 
 RANKING_DECIMALS = 8
@@ -80,7 +80,8 @@ def best_multipliers(analysis: DataFrame, grid: Grid = COARSE_GRID) -> DataFrame
     default multipliers, which the grid must hold.
     """
     best = F.col("best")
-    return _tuned(analysis, grid, ["symbol"]).select(
+    played = _traded_histories(analysis, ["symbol"]).withColumn("results", _results("bars", grid))
+    return played.withColumn("best", _best_index("results")).select(
         "symbol",
         *_multipliers(best, grid),
         *(F.get("results", best)[name].alias(name) for name in ("total_return", *_COUNTS)),
@@ -93,19 +94,24 @@ def walk_forward(analysis: DataFrame, grid: Grid = COARSE_GRID) -> DataFrame:
 
     A year's trades see only that year's bars, so the test year never affects the choice.
     """
-    years = _tuned(analysis.withColumn("year", F.year("date")), grid, ["symbol", "year"])
-    best_return = F.get("results", F.col("best"))["total_return"].alias("total_return")
-    by_year = Window.partitionBy("symbol").orderBy("year")
-    trained = years.withColumn("train", F.lag(F.struct("year", "best", best_return)).over(by_year))
-    tested = F.get("results", F.col("train.best"))
-    return trained.where(F.col("train.year") == F.col("year") - 1).select(
-        "symbol",
-        F.col("year").alias("test_year"),
-        *_multipliers(F.col("train.best"), grid),
-        F.col("train.total_return").alias("train_return"),
-        sum(tested[name] for name in _COUNTS).alias("test_trades"),
-        tested["total_return"].alias("test_return"),
-        _default_return(grid),
+    year_before = Window.partitionBy("symbol").orderBy("year").rangeBetween(-1, -1)
+    best = F.col("best")
+    tested = F.get("results", best)
+    return (
+        _traded_histories(analysis.withColumn("year", F.year("date")), ["symbol", "year"])
+        .withColumn("train_bars", F.first("bars").over(year_before))
+        .where(F.isnotnull("train_bars"))
+        .withColumns({"trained": _results("train_bars", grid), "results": _results("bars", grid)})
+        .withColumn("best", _best_index("trained"))
+        .select(
+            "symbol",
+            F.col("year").alias("test_year"),
+            *_multipliers(best, grid),
+            F.get("trained", best)["total_return"].alias("train_return"),
+            sum(tested[name] for name in _COUNTS).alias("test_trades"),
+            tested["total_return"].alias("test_return"),
+            _default_return(grid),
+        )
     )
 
 
@@ -123,7 +129,7 @@ def sma_period_sweep(
     if len(pairs) > 63:
         raise ValueError("a sweep takes at most 63 pairs of periods")
 
-    def mask(condition) -> Column:
+    def mask(condition: Callable[[Setup], Column]) -> Column:
         bits = (F.when(condition(Setup(*pair)), 1 << bit) for bit, pair in enumerate(pairs))
         return sum(bit.otherwise(0) for bit in bits).cast("long")
 
@@ -134,7 +140,8 @@ def sma_period_sweep(
         ),
         "period-signals",
     )
-    packed = histories.pack_bars(flagged, [(F.col("buys") > 0).alias("buy"), "atr", "buys"])
+    bought_by_any = flagged.withColumn("signal", F.when(F.col("buys") > 0, BUY))
+    packed = histories.pack_analysis(bought_by_any, extra=["buys"])
     trades = (
         unpack_trades(histories.with_blocks(packed), played_trades())
         .groupBy(F.col("entry_bar.buys").alias("buys"))
@@ -170,8 +177,8 @@ def _traded_histories(analysis: DataFrame, keys: Sequence[str]) -> DataFrame:
     return packed.where(first_buy.between(1, F.size("bars") - 1))
 
 
-def _tuned(analysis: DataFrame, grid: Grid, keys: Sequence[str]) -> DataFrame:
-    """Per history with a trade: the ``results`` of all settings and the index of the ``best``."""
+def _results(bars: str, grid: Grid) -> Column:
+    """A packed history's totals at each of the grid's settings."""
 
     @F.arrow_udf(f"array<struct<{_TOTALS_SCHEMA}>>")
     def play(packed: pa.Array) -> pa.Array:
@@ -180,10 +187,12 @@ def _tuned(analysis: DataFrame, grid: Grid, keys: Sequence[str]) -> DataFrame:
         results = pa.record_batch(_named_totals(totals)).to_struct_array()
         return pa.ListArray.from_arrays(offsets, results)
 
-    ranked = F.transform("results", lambda row: F.round(row["total_return"], RANKING_DECIMALS))
-    best = (F.array_position(ranked, F.array_max(ranked)) - 1).cast("int")
-    played = _traded_histories(analysis, keys).select(*keys, play("bars").alias("results"))
-    return played.withColumn("best", best)
+    return play(bars)
+
+
+def _best_index(results: str) -> Column:
+    ranked = F.transform(results, lambda row: F.round(row["total_return"], RANKING_DECIMALS))
+    return (F.array_position(ranked, F.array_max(ranked)) - 1).cast("int")
 
 
 def _multipliers(index: Column, grid: Grid) -> list[Column]:

@@ -5,7 +5,8 @@ WITH runs AS MATERIALIZED (
         FROM (SELECT *, unnest(range(1, 11))::DOUBLE AS target_mult FROM spans))),
 -- repeats: range_trades
 SELECT *, max(total_return) FILTER (target_mult = 10 AND stop_mult = 5) OVER span AS default_return,
-       row_number() OVER (span ORDER BY round(total_return, 8) DESC, target_mult, stop_mult) AS place
+       row_number() OVER (span ORDER BY round(total_return, 8) DESC, target_mult, stop_mult)
+         AS place
 FROM (
   SELECT symbol, start_date, target_mult, stop_mult, coalesce(sum(trade_return), 0) AS total_return,
          count(*) FILTER (outcome = 1) AS win_trades, count(*) FILTER (outcome = -1) AS loss_trades,

@@ -28,7 +28,8 @@ TRAINING_CUT = dt.date(LAST_FULL_YEAR, 1, 1)
 
 def trade_win_model(spark: SparkSession, data_dir: str, cut: dt.date = TRAINING_CUT) -> DataFrame:
     """Learn and store how likely a Buy is to reach its published target, and score each trade."""
-    return train_win_model(spark, store_analysis(spark, data_dir), scratch_path(spark, "model"), cut)
+    analysis_path = store_analysis(spark, data_dir)
+    return train_win_model(spark, analysis_path, scratch_path(spark, "model"), cut)
 
 
 def range_forecast(spark: SparkSession, data_dir: str, cut: dt.date = TRAINING_CUT) -> DataFrame:

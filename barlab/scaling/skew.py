@@ -21,6 +21,11 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def fixed_partitions(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys into the usual number of partitions, which are not merged if small."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def shard_by_demand(
     requests: DataFrame, rows: DataFrame, request_key: str, per_shard: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -34,11 +39,9 @@ def shard_by_demand(
     demand = requests.groupBy("symbol").agg(wanted.alias("shards"))
     dealt = requests.join(demand, "symbol").withColumn("shard", one_of("shards", request_key))
     copied = rows.join(demand, "symbol").withColumn("shard", each_of("shards"))
-    # A fixed number of partitions keeps adaptive execution from merging the small shards again.
-    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        dealt.drop("shards").repartition(tasks, "symbol", "shard"),
-        copied.drop("shards").repartition(tasks, "symbol", "shard"),
+        fixed_partitions(dealt.drop("shards"), "symbol", "shard"),
+        fixed_partitions(copied.drop("shards"), "symbol", "shard"),
     )
 
 
@@ -71,7 +74,8 @@ def compare_in_tiles(
         each_of("tiles_down").alias("tile_row"),
         one_of("tiles_across", "symbol").alias("tile_column"),
     )
-    return apply_to_matches(left_tiles, right_tiles, [*keys, "tile_row", "tile_column"], compare, schema)
+    tile = [*keys, "tile_row", "tile_column"]
+    return apply_to_matches(left_tiles, right_tiles, tile, compare, schema)
 
 
 def apply_to_matches(

@@ -6,7 +6,18 @@ from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression dominates the time to build a plan.
+    # Checkpoint files go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A century of daily bars fits a window's plain buffer, which is faster than the spilling one.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
+    # Bars compress well and cost much per row, so even small inputs are worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs and stream batches repeat the same stages: let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression doubles the calls that build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

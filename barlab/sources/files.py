@@ -22,13 +22,21 @@ class Folder:
         """The subfolder of that name."""
         return Folder(self.spark, posixpath.join(self.path, name))
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._files.exists(self._handle)
+
     def is_file(self) -> bool:
         """Whether the path turns out to name a plain file."""
         return self._files.isFile(self._handle)
 
     def has(self, pattern: str) -> bool:
         """Whether an entry matches the glob pattern."""
-        return len(self._matches(pattern)) > 0
+        return self.count(pattern) > 0
+
+    def count(self, pattern: str) -> int:
+        """How many entries match the glob pattern."""
+        return len(self._matches(pattern))
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match the glob pattern."""
@@ -47,7 +55,7 @@ class Folder:
         return self._handle.suffix(f"/{name}")
 
     def _matches(self, pattern: str):
-        if not self._files.exists(self._handle):
+        if not self.exists():
             return []
         wanted = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
         return self._files.listStatus(self._handle, wanted)

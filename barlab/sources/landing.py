@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from barlab import schemas
 from barlab.scaling.ranking import first_per_group
-from barlab.scaling.skew import use_all_cores
+from barlab.scaling.skew import fixed_partitions, use_all_cores
 from barlab.sources.files import Folder
-from barlab.sources.tables import scan
+from barlab.sources.tables import empty_table, scan
+
+_SYMBOL_FOLDERS = "symbol=*"
+_LANDED_COLUMNS = ("fetch_id", "symbol", "fetched_at", "payload")
 
 
 def land_payloads(payloads: DataFrame, path: str) -> None:
@@ -22,7 +25,9 @@ def land_payloads(payloads: DataFrame, path: str) -> None:
         raise FileExistsError(f"{path} already holds a download run")
     newest = first_per_group(payloads, ["symbol"], [F.desc("fetched_at"), F.desc("fetch_id")])
     answered = newest.where(F.col("payload").isNotNull())
-    answered.select("symbol", "payload").write.mode("append").partitionBy("symbol").text(path)
+    # Creating a file costs more than its bytes suggest, so the tasks must not be merged by size.
+    files = fixed_partitions(answered.select("symbol", "payload"), "symbol")
+    files.write.mode("append").partitionBy("symbol").text(path)
 
 
 def scan_payloads(spark: SparkSession, path: str) -> DataFrame:
@@ -31,6 +36,11 @@ def scan_payloads(spark: SparkSession, path: str) -> DataFrame:
     A file's modification time stands in for the time of its download, so the newest file wins
     should a symbol have several.
     """
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise FileNotFoundError(path)
+    if not folder.has(_SYMBOL_FOLDERS):
+        return empty_table(spark, schemas.QUOTE_PAYLOADS).select(*_LANDED_COLUMNS)
     files = spark.read.schema("value string, symbol string").text(path, wholetext=True)
     return files.select(
         F.xxhash64("_metadata.file_path").alias("fetch_id"),
@@ -46,6 +56,6 @@ def scan_responses(spark: SparkSession, path: str) -> DataFrame:
 
     Documents compress so well that a day's table can be one partition that is slow to decode.
     """
-    if Folder(spark, path).has("symbol=*"):
+    if Folder(spark, path).has(_SYMBOL_FOLDERS):
         return scan_payloads(spark, path)
     return use_all_cores(scan(spark, path, schemas.QUOTE_PAYLOADS), "fetch_id")

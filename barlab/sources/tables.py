@@ -13,7 +13,7 @@ from barlab.sources.files import Folder
 FILES_PER_BATCH = 10_000
 
 # What Spark leaves in a table's folder, after a finished write or an interrupted one.
-_TABLE_ENTRIES = "{_SUCCESS,_temporary,part-*,.*.crc,.spark-staging-*,*=*}"
+_TABLE_ENTRIES = "{_*,part-*,.*.crc,.spark-staging-*,year=*,batch=*}"
 
 
 def scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -29,7 +29,7 @@ def scan_stream(
         # The file source insists on a folder or a pattern.
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, f"{{{name}}}")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=files_per_batch)
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -68,8 +68,9 @@ def replace_table(df: DataFrame, path: str, **options: str) -> DataFrame:
     A folder that holds something other than a table is refused, as the path is then a mistake.
     """
     spark = df.sparkSession
-    if Folder(spark, path).has("*") and not table_exists(spark, path):
-        raise FileExistsError(f"{path} is neither empty nor a table")
+    folder = Folder(spark, path)
+    if folder.count("*") > folder.count(_TABLE_ENTRIES):
+        raise FileExistsError(f"{path} holds something other than a table")
     df.write.mode("overwrite").options(**options).parquet(path)
     return scan(spark, path, df.schema)
 
@@ -95,6 +96,17 @@ def write_analysis(analysis: DataFrame, path: str) -> DataFrame:
     return scan_analysis(analysis.sparkSession, path)
 
 
+def save_bucketed(df: DataFrame, table: str, buckets: int) -> DataFrame:
+    """Create a catalog table of bars or analysis rows, bucketed by symbol, and return it.
+
+    Where there is a metastore, this is the layout for repeated use: indicators, overviews and
+    backtests then read the table without shuffling it.
+    """
+    writer = df.repartition(buckets, "symbol").write.format("parquet")
+    writer.bucketBy(buckets, "symbol").sortBy(*schemas.BAR_KEY).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def dataset_size(spark: SparkSession, path: str) -> DataFrame:
     """One row with ``size_mb``, the size of a table's data files. Their content is not read."""
     files = spark.read.format("binaryFile").load(path)

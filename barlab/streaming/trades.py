@@ -16,7 +16,9 @@ from barlab.sources.tables import FILES_PER_BATCH, scan_stream
 from barlab.sources.upserts import KeyedTable, Layout
 from barlab.streaming.batches import for_each_batch, with_staging
 
-TRADES = Layout(schemas.MONITORED_TRADES, ["symbol", "entry_date"], partition_sql="year(entry_date)")
+TRADES = Layout(
+    schemas.MONITORED_TRADES, key=["symbol", "entry_date"], partition_sql="year(entry_date)"
+)
 
 
 def keep_trades(
@@ -43,7 +45,8 @@ def keep_trades(
 
         start = F.col("changed_from")
         starts = merge.revised.groupBy("symbol").agg(F.min("date").alias("changed_from"))
-        unsettled = table.read().join(starts, "symbol").where(F.coalesce("exit_date", start) >= start)
+        touched = table.read().join(starts, "symbol")
+        unsettled = touched.where(F.isnull("exit_date") | (F.col("exit_date") >= start))
         carried = unsettled.where(F.col("entry_date") < start).select(*ENTRY_COLUMNS)
         entries = carried.union(as_entries(filter_signal(renewed, BUY)))
 
@@ -61,5 +64,6 @@ def trade_statuses(entries: DataFrame, bars: DataFrame) -> DataFrame:
     return trade_outcomes(first_touch_exit(entries, bars)).select(
         *ENTRY_COLUMNS,
         status.alias("status"),
-        *(F.when(outcome != OPEN, F.col(name)).alias(name) for name in ("exit_date", "trade_return")),
+        F.when(outcome != OPEN, F.col("exit_date")).alias("exit_date"),
+        F.when(outcome != OPEN, F.col("trade_return")).alias("trade_return"),
     )

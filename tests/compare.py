@@ -2,11 +2,12 @@
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barlab.plans.catalog import sql_for
-from barlab.schemas import INPUTS
+from barlab.schemas import BAR_KEY, INPUTS
 from barlab.sources.tables import input_path
 
 
@@ -32,6 +33,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert ours.equals(theirs), f"values differ in {name}"
 
 
+def in_key_order(rows: DataFrame | pa.Table, *key: str) -> pd.DataFrame:
+    """The rows in pandas, sorted by the key, which is symbol and date unless given."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return table.to_pandas().sort_values(list(key or BAR_KEY), ignore_index=True)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 

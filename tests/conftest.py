@@ -1,4 +1,4 @@
-"""The shared session, and the folder of sample data."""
+"""The shared session and data folders."""
 
 import os
 from pathlib import Path
@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from barlab.session import build_session
+from tests.odd_market import write_empty_market, write_odd_market
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,48 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def samples():
-    """The folder that holds the sample data folders, one per size."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def markets(tmp_path_factory):
+    """Data folders by name: realistic sample data, a market full of oddities, and no rows."""
+    folders = {
+        "sample": Path(os.environ["TEST_DATA_DIR"]) / "sf0.01",
+        "odd": write_odd_market(tmp_path_factory.mktemp("odd")),
+        "empty": write_empty_market(tmp_path_factory.mktemp("empty")),
+    }
+    return {name: str(folder) for name, folder in folders.items()}
+
+
+@pytest.fixture(params=["sample", "odd"])
+def folder(request, markets):
+    """Each data folder that has rows."""
+    return markets[request.param]
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes a session setting for one test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def fail_next(monkeypatch):
+    """Makes the next calls of a function or method raise ``InterruptedError``, as a stop would."""
+
+    def arrange(owner, name, times=1):
+        original, failures = getattr(owner, name), iter(range(times))
+
+        def unreliable(*args, **kwargs):
+            if next(failures, None) is not None:
+                raise InterruptedError("stopped by the test")
+            return original(*args, **kwargs)
+
+        monkeypatch.setattr(owner, name, unreliable)
+
+    return arrange
