@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlab.operators.listings import with_sector
-from barlab.scaling.skew import fixed_partitions, one_of
+from barlab.scaling.skew import fixed_partitions, large_groups, one_of
 from barlab.sources.scratch import checkpoint
 
 RESAMPLES = 2000
@@ -46,8 +46,8 @@ def bootstrap_trade_return(
     sectors = symbols.groupBy("sector").agg(
         F.count("*").alias("symbols"), F.sum("trades").alias("trades"), mean
     )
-    shards = sectors.select("sector", F.ceil(F.col("symbols") / shard_symbols).alias("shards"))
-    sharded = symbols.join(shards, "sector").withColumn("shard", one_of("shards", "symbol"))
+    large = large_groups(symbols, ["sector"], shard_symbols, "shards")
+    sharded = symbols.join(large, "sector", "left").withColumn("shard", one_of("shards", "symbol"))
     means = (
         fixed_partitions(sharded, "sector", "shard")
         .groupBy("sector", "shard")

@@ -16,8 +16,15 @@ from pyspark.sql import functions as F
 
 from barlab.functions.vectors import YEAR_DAYS, from_cells, to_cells, year_matrix, year_vector
 from barlab.operators.risk import known_returns
-from barlab.scaling.skew import TileFunction, apply_to_matches, each_of, one_of, shard_by_demand
-from barlab.sources.scratch import checkpoint, stage
+from barlab.scaling.skew import (
+    TileFunction,
+    apply_to_matches,
+    each_of,
+    large_groups,
+    one_of,
+    shard_by_demand,
+)
+from barlab.sources.scratch import checkpoint
 
 MIN_RETURNS = 60
 CROSS_WEIGHT = 0.9
@@ -68,14 +75,13 @@ def risk_parity_weights(
         .drop("moves")
     )
     listed = watchlists.select("watchlist_id", "symbol").distinct()
-    shards = F.ceil(F.count("*") / task_members).alias("shards")
-    sized = stage(listed.join(listed.groupBy("watchlist_id").agg(shards), "watchlist_id"), "lists")
-    ordinary, huge = sized.where(F.col("shards") == 1), sized.where(F.col("shards") > 1)
+    huge = large_groups(listed, ["watchlist_id"], task_members, "shards")
     if huge.isEmpty():
-        return _solve_in_tasks(_with_returns(ordinary, vectors))
+        return _solve_in_tasks(_with_returns(listed, vectors))
     vectors = checkpoint(vectors)
-    weights = _solve_in_tasks(_with_returns(ordinary, vectors))
-    return weights.unionByName(_solve_in_shards(_with_returns(huge, vectors)))
+    whole = _with_returns(listed.join(huge, "watchlist_id", "left_anti"), vectors)
+    split = _with_returns(listed.join(huge, "watchlist_id"), vectors)
+    return _solve_in_tasks(whole).unionByName(_solve_in_shards(split))
 
 
 def _with_returns(members: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -138,7 +144,8 @@ def _solve_in_shards(members: DataFrame) -> DataFrame:
         F.count("*").alias("members"), F.sum("size").alias("total")
     )
     weight = F.try_divide("size", "total").alias("weight")
-    return sized.join(totals, "watchlist_id").select(*_MEMBER, "members", weight)
+    # One row per split list, of which there is a bounded number.
+    return sized.join(F.broadcast(totals), "watchlist_id").select(*_MEMBER, "members", weight)
 
 
 def _unit_returns(members: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -77,7 +77,8 @@ def correlation_groups(
     schema = "year int, node string, other string, links long"
     edges = checkpoint(_compare_peers(symbol_years, tile_symbols, summarise_tile, schema))
     roots = smallest_connected(edges, ["year"]).toDF("year", "symbol", "root")
-    followers = roots.groupBy("year", F.col("root").alias("group_symbol")).count()
+    # Stored, so that Spark can split a large group's partition of the last join.
+    followers = checkpoint(roots.groupBy("year", F.col("root").alias("group_symbol")).count())
     links = edges.groupBy("year", F.col("node").alias("symbol")).agg(F.sum("links").alias("links"))
     return (
         symbol_years.join(roots, ["symbol", "year"], "left")

@@ -12,12 +12,13 @@ from barlab.functions.series import following, previous
 from barlab.operators.analysis import analyze
 from barlab.operators.bars import clean_bars, parse_bars
 from barlab.operators.summary import symbol_catalog
-from barlab.scaling.skew import MAX_SHARDS
 from barlab.schemas import BAR_KEY, PRICES
 from barlab.sources.scratch import checkpoint, stage
 
 JUMP_RATIO = 1.4
 
+_SALTS = 4096
+
 
 def value_rules() -> dict[str, Column]:
     """The fixed rules on a typed bar's numbers, by name. True means that the rule is broken."""
@@ -149,7 +150,7 @@ def _flag_unlisted(raw: DataFrame, tickers: DataFrame) -> DataFrame:
     if not, the salt spreads the join.
     """
     key = ["symbol", "salt"]
-    salted = raw.withColumn("salt", F.pmod(F.xxhash64("fetch_id"), F.lit(MAX_SHARDS)))
+    salted = raw.withColumn("salt", F.pmod(F.xxhash64("fetch_id"), F.lit(_SALTS)))
     unlisted = stage(salted.select(key).distinct().join(tickers, "symbol", "left_anti"), "unlisted")
     return salted.join(unlisted.withColumn("unlisted", F.lit(True)), key, "left").drop("salt")
 

@@ -120,8 +120,7 @@ def _deal(requests: DataFrame, rows: DataFrame, per_shard: int) -> tuple[DataFra
 
 def _requested_rows(analysis: DataFrame, requests: DataFrame, per_shard: int) -> DataFrame:
     """Each request with the bars in its range. Returns come from the symbol's whole history."""
-    asked_for = analysis.join(requests.select("symbol").distinct(), "symbol", "left_semi")
-    dealt, bars = _deal(requests, pct_return(asked_for), per_shard)
+    dealt, bars = _deal(requests, pct_return(analysis), per_shard)
     in_range = within(F.col("date"), F.col("start_date"), F.col("end_date"))
     return dealt.join(bars, _SHARD).where(in_range)
 

@@ -11,9 +11,11 @@ from barlab.functions.numbers import or_zero, percent
 from barlab.functions.series import by_date, whole_history
 from barlab.operators.indicators import pct_return
 from barlab.operators.selection import filter_signal
+from barlab.scaling.skew import shard_by_demand
 from barlab.settings import BUY, SIGNALS
 
 RANKING_DECIMALS = 6
+LISTS_PER_SHARD = 50_000
 
 
 def record_count(df: DataFrame) -> DataFrame:
@@ -123,8 +125,10 @@ def overview(analysis: DataFrame, size: DataFrame | None = None) -> DataFrame:
 def watchlist_overview(analysis: DataFrame, watchlists: DataFrame) -> DataFrame:
     """The overview of each watchlist's distinct symbols, and how many of them have no bars."""
     members = watchlists.select("watchlist_id", "symbol").distinct()
+    performance = symbol_performance(analysis)
+    dealt, copies = shard_by_demand(members, performance, "watchlist_id", LISTS_PER_SHARD)
     return (
-        members.join(symbol_performance(analysis), "symbol", "left")
+        dealt.join(copies, ["symbol", "shard"], "left")
         .groupBy("watchlist_id")
         .agg(
             F.count("*").alias("symbols"),

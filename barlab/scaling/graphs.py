@@ -69,7 +69,8 @@ def _downhill(edges: DataFrame, keys: list[str], one: str, another: str) -> Data
 
 
 def _lowest_neighbours(edges: DataFrame, keys: list[str]) -> DataFrame:
-    return edges.groupBy(*keys, "node").agg(F.min("other").alias("lowest"))
+    """Stored, as Spark splits a hub's partition of a join only if neither side is an aggregate."""
+    return checkpoint(edges.groupBy(*keys, "node").agg(F.min("other").alias("lowest")))
 
 
 def _only_stars(edges: DataFrame, keys: list[str]) -> bool:

@@ -1,7 +1,8 @@
-"""Spreading work whose cost does not show in its input size.
+"""Splitting hot groups over many tasks.
 
-Adaptive execution splits a join partition that holds many bytes. It cannot see that a small row
-will fan out into thousands, or be compared with every other row of its group; these helpers can.
+Adaptive execution splits a join partition that holds many bytes, but not next to an aggregate, and
+it cannot see that a small row will fan out into thousands or be compared with its whole group.
+Here groups are counted first, and only the large ones are salted, each by as much as it needs.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +11,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_SHARDS = 4096
+# A group is split only if it holds more than one in this many rows, so there are fewer than this
+# many split groups, whatever the size of the table.
+MAX_SPLIT_GROUPS = 200_000
+
+# The most copies that are made of the rows that a hot symbol's requests look up.
+MAX_COPIES = 4096
 
 TileFunction = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
 
@@ -26,23 +32,45 @@ def fixed_partitions(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def large_groups(df: DataFrame, keys: Sequence[str], part_rows: int, parts: str) -> DataFrame:
+    """The groups to split, each with its number of ``parts`` of about ``part_rows`` rows.
+
+    ``MAX_SPLIT_GROUPS`` bounds the result, which is marked for broadcast: left-join it, and pass
+    the column to :func:`one_of` or :func:`each_of`. All other groups stay whole.
+    """
+    sizes, size = df.groupBy(*keys).count(), F.col("count")
+    total = sizes.agg(F.sum(size)).scalar()
+    large = sizes.where((size > part_rows) & (size * MAX_SPLIT_GROUPS > total))
+    return F.broadcast(large.select(*keys, F.ceil(size / part_rows).alias(parts)))
+
+
+def one_of(parts: str, key: str) -> Column:
+    """A salt below the column ``parts``: a hash, so that a rerun task gives a row the same one."""
+    return F.pmod(F.xxhash64(key), F.coalesce(parts, F.lit(1)))
+
+
+def each_of(parts: str) -> Column:
+    """Repeat a row for every salt that :func:`one_of` can give."""
+    return F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1))
+
+
 def shard_by_demand(
     requests: DataFrame, rows: DataFrame, request_key: str, per_shard: int
 ) -> tuple[DataFrame, DataFrame]:
     """Prepare requests and the rows of their symbols to meet on ``symbol`` and ``shard``.
 
     A symbol's requests are dealt into shards of about ``per_shard``, and each shard gets a copy of
-    the symbol's rows. A rarely requested symbol has one shard, a popular one is spread over up to
-    ``MAX_SHARDS`` tasks, and the rows of symbols that nobody asked for are left out.
+    the symbol's rows. A rarely requested symbol has one shard, and one that nobody asked for none.
     """
-    wanted = F.least(F.ceil(F.count("*") / per_shard), F.lit(MAX_SHARDS))
-    demand = requests.groupBy("symbol").agg(wanted.alias("shards"))
-    dealt = requests.join(demand, "symbol").withColumn("shard", one_of("shards", request_key))
-    copied = rows.join(demand, "symbol").withColumn("shard", each_of("shards"))
-    return (
-        fixed_partitions(dealt.drop("shards"), "symbol", "shard"),
-        fixed_partitions(copied.drop("shards"), "symbol", "shard"),
-    )
+    popular = large_groups(requests, ["symbol"], per_shard, "copies")
+    popular = popular.withColumn("copies", F.least("copies", F.lit(MAX_COPIES)))
+
+    def deal(df: DataFrame, shard: Column) -> DataFrame:
+        sharded = df.join(popular, "symbol", "left").withColumn("shard", shard).drop("copies")
+        return fixed_partitions(sharded, "symbol", "shard")
+
+    asked_for = rows.join(requests.select("symbol").distinct(), "symbol", "left_semi")
+    return deal(requests, one_of("copies", request_key)), deal(asked_for, each_of("copies"))
 
 
 def compare_in_tiles(
@@ -59,23 +87,20 @@ def compare_in_tiles(
     score a tile with a matrix product and return only the best matches, so pairs never become rows
     and no task holds a whole group. Both frames are read twice.
     """
-    keys = list(keys)
-    parts = F.ceil(F.count("*") / tile_rows)
-    down = left.groupBy(*keys).agg(parts.alias("tiles_down"))
-    across = right.groupBy(*keys).agg(parts.alias("tiles_across"))
-    grid = down.join(across, keys)
-    left_tiles = left.join(grid, keys).select(
-        *left.columns,
-        one_of("tiles_down", "symbol").alias("tile_row"),
-        each_of("tiles_across").alias("tile_column"),
+    down = large_groups(left, keys, tile_rows, "down")
+    across = large_groups(right, keys, tile_rows, "across")
+
+    def place(df: DataFrame, row: Column, column: Column) -> DataFrame:
+        gridded = df.join(down, list(keys), "left").join(across, list(keys), "left")
+        return gridded.select(*df.columns, row.alias("tile_row"), column.alias("tile_column"))
+
+    return apply_to_matches(
+        place(left, one_of("down", "symbol"), each_of("across")),
+        place(right, each_of("down"), one_of("across", "symbol")),
+        [*keys, "tile_row", "tile_column"],
+        compare,
+        schema,
     )
-    right_tiles = right.join(grid, keys).select(
-        *right.columns,
-        each_of("tiles_down").alias("tile_row"),
-        one_of("tiles_across", "symbol").alias("tile_column"),
-    )
-    tile = [*keys, "tile_row", "tile_column"]
-    return apply_to_matches(left_tiles, right_tiles, tile, compare, schema)
 
 
 def apply_to_matches(
@@ -89,13 +114,3 @@ def apply_to_matches(
     # A cogroup rejects frames that share columns by descent; renaming gives them new identities.
     unrelated = right.toDF(*right.columns)
     return left.groupBy(*keys).cogroup(unrelated.groupBy(*keys)).applyInPandas(if_matched, schema)
-
-
-def one_of(parts: str, key: str) -> Column:
-    """A salt below the column ``parts``: a hash, so that a rerun task gives a row the same one."""
-    return F.pmod(F.xxhash64(key), F.col(parts))
-
-
-def each_of(parts: str) -> Column:
-    """Repeat a row for every salt that :func:`one_of` can give."""
-    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
