@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barlab import schemas
 from barlab.operators import bars
-from barlab.operators.analysis import analyze, renew_analysis
+from barlab.operators.analysis import analyze, renew_analysis, years_to_renew
 from barlab.operators.ingest import ingest_tracked
 from barlab.sources import upserts
 from barlab.sources.landing import scan_responses
@@ -18,6 +18,8 @@ from barlab.sources.scratch import Hold, checkpoint
 from barlab.sources.tables import scan
 from barlab.sources.upserts import KeyedTable
 
+BROADCAST_SYMBOLS_PER_YEAR = 50_000
+
 # Ids of different download runs do not compare, so a stored bar yields only to a later fetch.
 _STRICTLY_LATER = ("fetched_at",)
 
@@ -37,6 +39,7 @@ class BarMerge:
         hold: Hold = checkpoint,
     ) -> None:
         self.table = open_bars(incoming.sparkSession, bars_path)
+        self._hold = hold
         overlapping = []
         if not self.table.is_empty():
             incoming = hold(incoming)
@@ -48,14 +51,34 @@ class BarMerge:
         """The changes that add a bar or alter its values."""
         return self.changes.where(F.col("action") != bars.CONFIRMED)
 
-    def merged(self, years: Sequence[int] | None = None) -> DataFrame:
-        """The bars as the commit will leave them; complete only in ``years``, if given."""
-        return bars.apply_changes(self.table.read(years), self.changes)
+    def merged(self, years: Sequence[int]) -> DataFrame:
+        """The bars as the commit will leave them, complete in those years."""
+        return bars.apply_changes(self.table.read(years), self.revised)
+
+    def renewed_analysis(self) -> DataFrame:
+        """The analysis rows that the changes affect, as they will be after the commit."""
+        return renew_analysis(bars.apply_changes(self._within_reach(), self.revised), self.revised)
 
     def commit(self) -> None:
         """Store the changes."""
         self.table.upsert(self.changes)
 
+    def _within_reach(self) -> DataFrame:
+        """The stored bars that renewing needs, and perhaps more, picked without shuffling any.
+
+        A day's bars touch every symbol, but only its last year or two. Such years are read whole,
+        those that only a few corrections reach are filtered in the scan, and the rest are skipped.
+        """
+        if self.table.is_empty():
+            return self.table.read()
+        needed = self._hold(years_to_renew(self.table.read(), self.revised))
+        demand = dict(needed.groupBy("year").count().collect())
+        quiet = [year for year, symbols in demand.items() if symbols <= BROADCAST_SYMBOLS_PER_YEAR]
+        wanted = F.broadcast(needed.where(F.col("year").isin(quiet)))
+        dated = self.table.read(quiet).withColumn("year", F.year("date"))
+        picked = dated.join(wanted, ["symbol", "year"], "left_semi").drop("year")
+        return picked.unionByName(self.table.read(sorted(demand.keys() - quiet)))
+
 
 def open_bars(spark: SparkSession, path: str) -> KeyedTable:
     """Open the table of merged bars."""
@@ -100,7 +123,7 @@ def merge_and_renew(
 
 def commit_with_analysis(merge: BarMerge, analysis_path: str, hold: Hold = checkpoint) -> DataFrame:
     """Renew the analysis rows that a merge affects, commit the merge, and return those rows."""
-    renewed = hold(renew_analysis(merge.merged(), merge.revised))
+    renewed = hold(merge.renewed_analysis())
     open_analysis(renewed.sparkSession, analysis_path).upsert(renewed)
     merge.commit()
     return renewed

@@ -6,15 +6,12 @@ bars of the whole market. A bar's ``score`` is the rarity of its oddest feature
 3 means that one normal bar in a thousand looks as odd.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlab.functions.numbers import or_zero
 from barlab.functions.series import following, previous
-from barlab.operators.quality import value_rules
+from barlab.operators.quality import breaks_value_rule
 from barlab.schemas import BAR_KEY, PRICES
 from barlab.sources.scratch import stage
 
@@ -51,7 +48,7 @@ def oddities(adjusted: DataFrame) -> DataFrame:
     )
     return adjusted.withColumn("usual_range", usual_range).select(
         *BAR_KEY,
-        reduce(operator.or_, value_rules().values()).alias("breaks_rules"),
+        breaks_value_rule().alias("breaks_rules"),
         *(F.log1p(size).alias(name) for name, size in zip(FEATURES, sizes)),
     )
 

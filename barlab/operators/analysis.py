@@ -4,11 +4,11 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlab import schemas
-from barlab.functions.numbers import above, below
+from barlab.functions.numbers import above, below, or_zero
 from barlab.functions.series import following, previous
 from barlab.operators import indicators
 from barlab.settings import BUY, HOLD, SELL, STANDARD, Setup
@@ -103,16 +103,38 @@ def analyze(bars: DataFrame, setup: Setup = STANDARD) -> DataFrame:
     return project_analysis(with_signals(bars, setup), setup)
 
 
+def earliest_changes(changed: DataFrame) -> DataFrame:
+    """Each changed symbol's ``renewed_from``: the date from which its analysis may be outdated."""
+    return changed.groupBy("symbol").agg(F.min("date").alias("renewed_from"))
+
+
+def years_to_renew(bars: DataFrame, changed: DataFrame) -> DataFrame:
+    """The symbols and years that hold the bars which :func:`renew_analysis` needs.
+
+    Going back from the year of a symbol's earliest change, years are needed until enough bars for
+    its windows lie in between. Only counts per symbol and year are shuffled.
+    """
+    sizes = bars.groupBy("symbol", F.year("date").alias("year")).count()
+    earlier_bars = F.when(F.col("year") < F.year("renewed_from"), F.col("count"))
+    backwards = Window.partitionBy("symbol").orderBy(F.desc("year"))
+    in_between = F.sum(earlier_bars).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        sizes.join(earliest_changes(changed), "symbol")
+        .withColumn("in_between", or_zero(in_between))
+        .where(F.col("in_between") < STANDARD.lookback)
+        .select("symbol", "year")
+    )
+
+
 def renew_analysis(bars: DataFrame, changed: DataFrame) -> DataFrame:
     """The analysis rows that changed bars can affect, with their symbol's ``renewed_from``.
 
-    ``bars`` is the whole history with the changes in it. A symbol is renewed from its earliest
-    change on; of the bars before that, only the few that its windows reach are analysed again.
+    ``bars`` is the history with the changes in it. A symbol is renewed from its earliest change
+    on; of the bars before that, only the few that its windows reach are analysed again.
     """
-    starts = changed.groupBy("symbol").agg(F.min("date").alias("renewed_from"))
     renewed_from, last_reached = F.col("renewed_from"), F.col("last_reached")
     needed = (
-        bars.join(starts, "symbol")
+        bars.join(earliest_changes(changed), "symbol")
         .withColumn("last_reached", following("date", STANDARD.lookback))
         .where(last_reached.isNull() | (last_reached >= renewed_from))
     )

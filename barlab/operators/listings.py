@@ -52,9 +52,9 @@ def split_adjusted_bars(bars: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
-def adjusted_closes(bars: DataFrame, notices: DataFrame) -> DataFrame:
-    """The positive split-adjusted closes: the series that long-run returns are measured on."""
-    return split_adjusted_bars(bars, notices).where(F.col("close") > 0).select(*BAR_KEY, "close")
+def positive_closes(adjusted: DataFrame) -> DataFrame:
+    """The positive closes of adjusted bars: the series that long-run returns are measured on."""
+    return adjusted.where(F.col("close") > 0).select(*BAR_KEY, "close")
 
 
 def stitch_renamed_symbols(bars: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlab import schemas
@@ -11,6 +11,7 @@ from barlab.functions.periods import local_time
 from barlab.functions.series import following, previous
 from barlab.operators.analysis import analyze
 from barlab.operators.bars import clean_bars, parse_bars
+from barlab.operators.sessions import place_in_calendar
 from barlab.operators.summary import symbol_catalog
 from barlab.schemas import BAR_KEY, PRICES
 from barlab.sources.scratch import checkpoint, stage
@@ -31,6 +32,11 @@ def value_rules() -> dict[str, Column]:
     }
 
 
+def breaks_value_rule() -> Column:
+    """Whether a typed bar breaks any of the :func:`value_rules`. Never null."""
+    return F.greatest(*value_rules().values())
+
+
 def validate_bars(
     raw: DataFrame, tickers: DataFrame, trading_days: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -54,7 +60,7 @@ def validate_bars(
 
 def missing_sessions(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     """The stretches of sessions without a bar between each symbol's first and last date."""
-    placed = _place_in_calendar(bars.select(*BAR_KEY), trading_days, {"here": F.col("date")})
+    placed = place_in_calendar(bars.select(*BAR_KEY), trading_days, {"here": F.col("date")})
     is_session = F.col("here.through") > F.col("here.before")
     at_either_end = previous("date").isNull() | following("date").isNull()
     # A bar dated on a closed day does not interrupt a gap, but it can still bound the history.
@@ -71,13 +77,13 @@ def missing_sessions(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
 def universe_coverage(bars: DataFrame, tickers: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Whether each symbol is current, stale, never loaded or not listed, and how far behind.
 
-    A symbol is due up to the latest date of any bar, or up to its delisting if that is earlier.
+    A symbol's ``due_date`` is the latest date of any bar, or its delisting if that is earlier.
     """
     catalog = checkpoint(symbol_catalog(bars))
     (newest,) = catalog.agg(F.max("max_date").cast("string")).first()
     listed = tickers.select("symbol", "delisted_on", F.lit(True).alias("listed"))
     dates = {"last": F.col("max_date"), "due": F.least("delisted_on", F.lit(newest).cast("date"))}
-    symbols = _place_in_calendar(catalog.join(listed, "symbol", "full"), trading_days, dates)
+    symbols = place_in_calendar(catalog.join(listed, "symbol", "full"), trading_days, dates)
     lag = F.greatest(F.col("due.through") - F.col("last.through"), F.lit(0))
     behind = F.when(F.isnotnull("bars"), lag)
     status = (
@@ -92,6 +98,7 @@ def universe_coverage(bars: DataFrame, tickers: DataFrame, trading_days: DataFra
         or_zero("bars").alias("bars"),
         F.col("max_date").alias("last_date"),
         behind.alias("sessions_behind"),
+        dates["due"].alias("due_date"),
     )
 
 
@@ -119,7 +126,10 @@ def most_fetched_symbols(raw: DataFrame, one_in: int = 1000) -> DataFrame:
 
 
 def unexplained_jumps(closes: DataFrame, ratio: float = JUMP_RATIO) -> DataFrame:
-    """Large moves in split-adjusted closes, and whether the next close ``reverted`` them."""
+    """Large moves in positive adjusted closes, and whether the next close ``reverted`` them.
+
+    Columns other than the close are kept.
+    """
 
     def far_from_previous(close: Column) -> Column:
         before = F.col("prev_close")
@@ -134,7 +144,7 @@ def unexplained_jumps(closes: DataFrame, ratio: float = JUMP_RATIO) -> DataFrame
         closes.withColumns(neighbours)
         .where(far_from_previous(F.col("close")))
         .select(
-            *BAR_KEY,
+            *closes.drop("close").columns,
             "prev_date",
             F.try_divide("close", "prev_close").alias("ratio"),
             (~far_from_previous(F.col("next_close"))).alias("reverted"),
@@ -153,35 +163,3 @@ def _flag_unlisted(raw: DataFrame, tickers: DataFrame) -> DataFrame:
     salted = raw.withColumn("salt", F.pmod(F.xxhash64("fetch_id"), F.lit(_SALTS)))
     unlisted = stage(salted.select(key).distinct().join(tickers, "symbol", "left_anti"), "unlisted")
     return salted.join(unlisted.withColumn("unlisted", F.lit(True)), key, "left").drop("salt")
-
-
-def _place_in_calendar(
-    df: DataFrame, trading_days: DataFrame, dates: dict[str, Column]
-) -> DataFrame:
-    """Add, for each named date, a struct that places it among the sessions.
-
-    ``before`` and ``through`` count the sessions up to the date, without and with it;
-    ``last_session`` and ``next_session`` are the nearest ones strictly before and after it. The
-    lookup has a row per calendar day, which bounds its broadcast and avoids a range join. Dates
-    outside the calendar behave like the day just outside it.
-    """
-    session, day = F.col("session_date"), F.col("day")
-    span = trading_days.agg(F.date_sub(F.min(session), 1), F.date_add(F.max(session), 1))
-    span = span.toDF("first_day", "last_day")
-    days = span.select(F.explode(F.sequence("first_day", "last_day")).alias("day"))
-    earlier = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
-    place = F.struct(
-        F.count(session).over(earlier).alias("before"),
-        F.count(session).over(Window.orderBy(day)).alias("through"),
-        F.max(session).over(earlier).alias("last_session"),
-        F.min(session).over(later).alias("next_session"),
-    )
-    calendar = days.join(trading_days, day == session, "left")
-    bounds = span.select(*(F.col(name).cast("string") for name in span.columns)).first()
-    first_day, last_day = (F.lit(bound).cast("date") for bound in bounds)
-    for name, date in dates.items():
-        lookup = F.broadcast(calendar.select(day, place.alias(name)))
-        df = df.join(lookup, F.least(F.greatest(date, first_day), last_day) == day, "left")
-        df = df.drop("day")
-    return df

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlab.jobs.refresh import run_analysis
 from barlab.operators.analysis import analyze
 from barlab.operators.bars import clean_bars
-from barlab.operators.listings import adjusted_closes
+from barlab.operators.listings import positive_closes, split_adjusted_bars
 from barlab.sources.landing import scan_responses
 from barlab.sources.scratch import scratch_path, stage
 from barlab.sources.tables import input_path, scan_analysis, scan_input
@@ -21,9 +21,15 @@ def bars_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(scan_input(spark, data_dir, "raw_bars"))
 
 
+def adjusted_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history adjusted for splits."""
+    notices = scan_input(spark, data_dir, "stock_splits")
+    return split_adjusted_bars(bars_of(spark, data_dir), notices)
+
+
 def closes_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's positive closes, adjusted for splits."""
-    return adjusted_closes(bars_of(spark, data_dir), scan_input(spark, data_dir, "stock_splits"))
+    return positive_closes(adjusted_of(spark, data_dir))
 
 
 def analysis_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,8 @@ from barlab.models import (
     regimes,
     risk_parity,
 )
-from barlab.operators.listings import split_adjusted_bars
 from barlab.operators.trades import backtest_trades
-from barlab.plans.inputs import analysis_of, bars_of, store_analysis, tradable_of
+from barlab.plans.inputs import adjusted_of, analysis_of, bars_of, store_analysis, tradable_of
 from barlab.sources.scratch import scratch_path
 from barlab.sources.tables import scan_input
 
@@ -84,5 +83,4 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_print_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every bar for being a data error, also where it passes the fixed rules."""
-    notices = scan_input(spark, data_dir, "stock_splits")
-    return bad_prints.bad_print_scores(split_adjusted_bars(bars_of(spark, data_dir), notices))
+    return bad_prints.bad_print_scores(adjusted_of(spark, data_dir))

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlab.operators import correlation, listings, market, risk
-from barlab.plans.inputs import analysis_of, bars_of, closes_of
+from barlab.plans.inputs import adjusted_of, analysis_of, bars_of, closes_of
 from barlab.sources.tables import scan_input
 
 
 def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate past prices and volumes in today's shares."""
-    notices = scan_input(spark, data_dir, "stock_splits")
-    return listings.split_adjusted_bars(bars_of(spark, data_dir), notices)
+    return adjusted_of(spark, data_dir)
 
 
 def stitch_renamed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlab.jobs import publish
-from barlab.operators import bars, quality
-from barlab.plans.inputs import bars_of, closes_of
-from barlab.sources.scratch import scratch_path
+from barlab.operators import bars, quality, repairs
+from barlab.plans.inputs import adjusted_of, bars_of, closes_of
+from barlab.sources.scratch import scratch_path, stage
 from barlab.sources.tables import input_path, scan_input
 
 MID_YEAR = dt.datetime(2024, 7, 1)
@@ -40,7 +40,7 @@ def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         bars_of(spark, data_dir),
         scan_input(spark, data_dir, "tickers"),
         scan_input(spark, data_dir, "trading_days"),
-    )
+    ).drop("due_date")
 
 
 def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,17 @@ def most_fetched_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def unexplained_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find price jumps that no split explains, and tell bad prints from lasting shifts."""
     return quality.unexplained_jumps(closes_of(spark, data_dir))
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the symbols to download again, and whether a compact response will mend them."""
+    return repairs.refetch_plan(
+        stage(bars_of(spark, data_dir), "bars"),
+        scan_input(spark, data_dir, "tickers"),
+        scan_input(spark, data_dir, "trading_days"),
+    )
+
+
+def suspected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the split notices that seem to be missing, from lasting jumps by a usual ratio."""
+    return repairs.suspected_splits(adjusted_of(spark, data_dir))

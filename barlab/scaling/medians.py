@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barlab.sources.scratch import checkpoint
 
 CELLS = 4096
-SORTABLE_VALUES = 500_000
+SORTABLE_VALUES = 50_000
 BROADCAST_SEARCHES = 200_000
 
 

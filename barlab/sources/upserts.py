@@ -99,7 +99,9 @@ class KeyedTable:
 
     def _apply(self, entry: Folder) -> None:
         rows = self._saved_rows(entry)
-        self._overwrite_partitions(rows)
+        # Ranges spread a large partition over many tasks, yet leave it in few, ordered files.
+        ranges = [F.expr(self.layout.partition_sql), *self.layout.key]
+        self._overwrite_partitions(rows.repartitionByRange(*ranges))
         # A dynamic overwrite passes over the partitions for which it has no rows.
         for marker in entry.names(f"{_EMPTIED}*"):
             name = f"{self.layout.partition}={marker.removeprefix(_EMPTIED)}"
@@ -110,8 +112,6 @@ class KeyedTable:
         layout = self.layout
         (
             rows.select(*layout.schema.names, F.expr(layout.partition_sql).alias(layout.partition))
-            # Unlike a repartition, a rebalance splits a large partition over many tasks.
-            .hint("rebalance", layout.partition)
             .sortWithinPartitions(layout.partition, *layout.key)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barlab import schemas
 from barlab.jobs.merge import BarMerge
-from barlab.operators.analysis import renew_analysis
+from barlab.operators.analysis import earliest_changes
 from barlab.operators.bars import tracked_bars
 from barlab.operators.selection import filter_signal
 from barlab.operators.trades import ENTRY_COLUMNS, as_entries, first_touch_exit, trade_outcomes
@@ -41,11 +41,10 @@ def keep_trades(
         merge = BarMerge(tracked_bars(batch), bars_path, hold=hold)
         table = KeyedTable(batch.sparkSession, trades_path, TRADES)
         needed = [*schemas.BAR_KEY, "high", "low", "close", "signal", "target", "stop_loss"]
-        renewed = hold(renew_analysis(merge.merged(), merge.revised).select(needed))
+        renewed = hold(merge.renewed_analysis().select(needed))
 
-        start = F.col("changed_from")
-        starts = merge.revised.groupBy("symbol").agg(F.min("date").alias("changed_from"))
-        touched = table.read().join(starts, "symbol")
+        start = F.col("renewed_from")
+        touched = table.read().join(earliest_changes(merge.revised), "symbol")
         unsettled = touched.where(F.isnull("exit_date") | (F.col("exit_date") >= start))
         carried = unsettled.where(F.col("entry_date") < start).select(*ENTRY_COLUMNS)
         entries = carried.union(as_entries(filter_signal(renewed, BUY)))

@@ -11,7 +11,7 @@ from barlab.operators import analysis, indicators, signal_studies
 from barlab.plans.inputs import bars_of
 from barlab.settings import Setup
 from barlab.sources.scratch import checkpoint
-from tests.builders import bars_frame, day, frame, values
+from tests.builders import bar_rows, bars_frame, day, frame, values
 from tests.compare import assert_same_rows
 
 
@@ -125,6 +125,17 @@ def test_renewed_rows_equal_the_full_analysis_to_the_last_bit(odd_bars):
     assert renewed.count() < full.count()
 
 
+def test_renewing_reaches_back_only_as_many_years_as_it_must(spark):
+    dense = bar_rows("DENSE", [1.0] * 1200, start=-1100)
+    sparse = [row | {"symbol": "SPARSE"} for row in dense[::7]]
+    stored = frame(spark, [*dense, *sparse, *bar_rows("UNTOUCHED", [1.0])], schemas.BARS)
+    changed = bars_frame(spark, {"DENSE": [2.0], "SPARSE": [2.0]})
+    assert sorted(analysis.years_to_renew(stored, changed).collect()) == [
+        *(("DENSE", year) for year in (2023, 2024)),
+        *(("SPARSE", year) for year in (2022, 2023, 2024)),
+    ]
+
+
 def test_other_periods_name_their_columns(spark):
     setup = Setup(short_period=2, long_period=3)
     analysed = analysis.analyze(bars_frame(spark, {"A": [9.0, 6.0, 3.0]}), setup)

@@ -65,7 +65,8 @@ def test_merging_again_touches_no_file(spark, odd, stored, tmp_path):
     assert sorted(tmp_path.rglob("*.parquet")) == files
 
 
-def test_renewed_analysis_equals_a_full_one_even_after_a_stop(spark, odd, stored, fail_next):
+def test_a_stopped_renewal_ends_as_a_full_analysis(spark, odd, stored, fail_next, monkeypatch):
+    monkeypatch.setattr(merge, "BROADCAST_SYMBOLS_PER_YEAR", 12)
     merge.load_history(spark, odd("raw_bars"), *stored)
     fail_next(merge.BarMerge, "commit")
     with pytest.raises(InterruptedError):
