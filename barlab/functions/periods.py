@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 DAILY = "daily"
 WEEKLY = "weekly"
 MONTHLY = "monthly"
-TIMEFRAMES = (DAILY, WEEKLY, MONTHLY)
 
 
 def week_end(date: Column | str) -> Column:

@@ -101,7 +101,12 @@ def load_history(
     else:
         BarMerge(history, bars_path).commit()
     if analysis_path is not None:
-        open_analysis(spark, analysis_path).upsert(analyze(table.read()))
+        analyze_all(spark, bars_path, analysis_path)
+
+
+def analyze_all(spark: SparkSession, bars_path: str, analysis_path: str) -> None:
+    """Store the analysis of all merged bars, in the layout that later merges renew."""
+    open_analysis(spark, analysis_path).upsert(analyze(open_bars(spark, bars_path).read()))
 
 
 def merge_responses(spark: SparkSession, responses_path: str, bars_path: str) -> DataFrame:

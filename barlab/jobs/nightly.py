@@ -6,8 +6,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from barlab import schemas
-from barlab.jobs.merge import load_history, merge_responses, open_bars
-from barlab.operators.analysis import analyze
+from barlab.jobs import merge
 from barlab.operators.backtest import backtest
 from barlab.operators.selection import recent_buys
 from barlab.sources import tables
@@ -25,16 +24,21 @@ def nightly_run(
 ) -> DataFrame:
     """Merge, analyse, backtest and report, storing a table for each under ``warehouse``.
 
-    ``raw_path`` is the text history to start from, needed only the first time. The merge can be
-    repeated and every later stage replaces its table, so after a stop simply run the job again.
+    The first run starts from the text history at ``raw_path``, if given, and analyses everything.
+    Later runs renew only what their responses affect. After a stop, simply run the job again.
     """
     bars_path, analysis_path, metrics_path, report_path = (
         posixpath.join(warehouse, name) for name in OUTPUTS
     )
-    if raw_path is not None:
-        load_history(spark, raw_path, bars_path)
-    merge_responses(spark, responses_path, bars_path)
-    analysis = tables.write_analysis(analyze(open_bars(spark, bars_path).read()), analysis_path)
+    # Metrics are only ever written after a complete analysis.
+    if tables.table_exists(spark, metrics_path):
+        merge.merge_and_renew(spark, responses_path, bars_path, analysis_path)
+    else:
+        if raw_path is not None:
+            merge.load_history(spark, raw_path, bars_path)
+        merge.merge_responses(spark, responses_path, bars_path)
+        merge.analyze_all(spark, bars_path, analysis_path)
+    analysis = merge.open_analysis(spark, analysis_path).read()
     metrics = tables.replace_table(backtest(analysis), metrics_path)
     tickers = tables.scan(spark, tickers_path, schemas.TICKERS)
     return tables.replace_table(buy_report(analysis, metrics, tickers, as_of), report_path)

@@ -12,6 +12,7 @@ from barlab.operators.bars import clean_bars
 from barlab.operators.quality import validate_bars
 from barlab.operators.selection import filter_date_range, number_bars
 from barlab.operators.signal_studies import estimate_symbols, monthly_symbol_sketches
+from barlab.scaling.skew import use_all_cores
 from barlab.sources.scratch import checkpoint
 from barlab.sources.tables import replace_table, scan, scan_analysis
 
@@ -29,7 +30,7 @@ def quarantine_bars(
     Rows that pass are stored typed. The others keep their raw text and gain their ``reasons``.
     """
     passed, failed = validate_bars(
-        scan(spark, raw_path, schemas.RAW_BARS),
+        use_all_cores(scan(spark, raw_path, schemas.RAW_BARS), "fetch_id"),
         scan(spark, tickers_path, schemas.TICKERS),
         scan(spark, calendar_path, schemas.TRADING_DAYS),
     )

@@ -96,7 +96,7 @@ def _solve_in_tasks(members: DataFrame) -> DataFrame:
 def _solve_list(members: pd.DataFrame) -> pd.DataFrame:
     units, risks = _unit_returns(members)
     # Only the angles between the members matter, so a short list needs few dimensions.
-    units = np.linalg.qr(units.T, mode="r").T
+    units = np.linalg.qr(units[:, units.any(axis=0)].T, mode="r").T
     search = _Search(np.zeros(units.shape[1]), np.zeros(units.shape[1]))
     while not search.done:
         search = search.advance(_member_sums(units, search.portfolio))

@@ -103,6 +103,17 @@ def analyze(bars: DataFrame, setup: Setup = STANDARD) -> DataFrame:
     return project_analysis(with_signals(bars, setup), setup)
 
 
+def signals_since(bars: DataFrame, start: Column, setup: Setup = STANDARD) -> DataFrame:
+    """The rows of :func:`with_signals` from a date on, which may differ between symbols.
+
+    Of the bars before it, only the few that the windows reach are analysed.
+    """
+    last_reached = F.col("last_reached")
+    reaching = bars.withColumn("last_reached", following("date", setup.lookback))
+    needed = reaching.where(last_reached.isNull() | (last_reached >= start)).drop("last_reached")
+    return with_signals(needed, setup).where(F.col("date") >= start)
+
+
 def earliest_changes(changed: DataFrame) -> DataFrame:
     """Each changed symbol's ``renewed_from``: the date from which its analysis may be outdated."""
     return changed.groupBy("symbol").agg(F.min("date").alias("renewed_from"))
@@ -129,14 +140,8 @@ def years_to_renew(bars: DataFrame, changed: DataFrame) -> DataFrame:
 def renew_analysis(bars: DataFrame, changed: DataFrame) -> DataFrame:
     """The analysis rows that changed bars can affect, with their symbol's ``renewed_from``.
 
-    ``bars`` is the history with the changes in it. A symbol is renewed from its earliest change
-    on; of the bars before that, only the few that its windows reach are analysed again.
+    ``bars`` is the history with the changes in it.
     """
-    renewed_from, last_reached = F.col("renewed_from"), F.col("last_reached")
-    needed = (
-        bars.join(earliest_changes(changed), "symbol")
-        .withColumn("last_reached", following("date", STANDARD.lookback))
-        .where(last_reached.isNull() | (last_reached >= renewed_from))
-    )
-    renewed = with_signals(needed).where(F.col("date") >= renewed_from)
+    touched = bars.join(earliest_changes(changed), "symbol")
+    renewed = signals_since(touched, F.col("renewed_from"))
     return renewed.select(*schemas.ANALYSIS.names, "renewed_from")

@@ -4,10 +4,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlab.functions.periods import first_recent_date, local_time
 from barlab.jobs import pages
 from barlab.operators import requests, resample, selection, summary
+from barlab.operators.analysis import signals_since
 from barlab.operators.indicators import pct_return
 from barlab.plans.inputs import analysis_of, bars_of, store_analysis, stored_analysis_of
+from barlab.settings import RECENT_DAYS
 from barlab.sources.tables import scan_input
 
 YEAR_END = dt.datetime(2024, 12, 31, 18)
@@ -80,7 +83,8 @@ def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_buys(spark: SparkSession, data_dir: str, as_of: dt.datetime = YEAR_END) -> DataFrame:
     """List every Buy signal of the last 15 days, with its price levels."""
-    return selection.recent_buys(analysis_of(spark, data_dir), as_of)
+    start = first_recent_date(local_time(as_of), RECENT_DAYS)
+    return selection.recent_buys(signals_since(bars_of(spark, data_dir), start), as_of)
 
 
 def latest_buys(spark: SparkSession, data_dir: str, as_of: dt.datetime = YEAR_END) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from barlab.sources.scratch import checkpoint
 
+# Spark numbers the files it writes with five digits; with more slices their names would not sort.
+MAX_SLICES = 100_000
+
 
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
@@ -35,8 +38,10 @@ def rank_in_large_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str
     one another in that order.
     """
     columns = [*keys, *order]
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = [MAX_SLICES] if usual > MAX_SLICES else []
     rows = checkpoint(
-        df.repartitionByRange(*columns)
+        df.repartitionByRange(*limit, *columns)
         .sortWithinPartitions(*columns)
         .withColumns({"slice": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
     )

@@ -26,7 +26,7 @@ def land_payloads(payloads: DataFrame, path: str) -> None:
     newest = first_per_group(payloads, ["symbol"], [F.desc("fetched_at"), F.desc("fetch_id")])
     answered = newest.where(F.col("payload").isNotNull())
     # Creating a file costs more than its bytes suggest, so the tasks must not be merged by size.
-    files = fixed_partitions(answered.select("symbol", "payload"), "symbol")
+    files = fixed_partitions(answered, "fetch_id").select("symbol", "payload")
     files.write.mode("append").partitionBy("symbol").text(path)
 
 

@@ -14,6 +14,8 @@ from barlab.sources.tables import input_path
 from tests.builders import quoted, response, values, write
 from tests.compare import assert_same_rows, by_sql
 
+NIGHT = dt.datetime(2025, 1, 10, 23)
+
 
 @pytest.fixture
 def stored(tmp_path):
@@ -79,11 +81,10 @@ def test_a_stopped_renewal_ends_as_a_full_analysis(spark, odd, stored, fail_next
 
 def test_nightly_run_restarts_after_a_stop_at_any_stage(spark, markets, odd, tmp_path, fail_next):
     def run():
-        as_of = dt.datetime(2025, 1, 10, 23)
         inputs = odd("quote_payloads"), odd("tickers")
-        return nightly.nightly_run(spark, *inputs, str(tmp_path), as_of, odd("raw_bars"))
+        return nightly.nightly_run(spark, *inputs, str(tmp_path), NIGHT, odd("raw_bars"))
 
-    later_stages = [(nightly, name) for name in ("analyze", "backtest", "buy_report")]
+    later_stages = [(merge, "analyze"), (nightly, "backtest"), (nightly, "buy_report")]
     for stage in [(merge.BarMerge, "commit"), *later_stages]:
         fail_next(*stage)
         with pytest.raises(InterruptedError):
@@ -94,6 +95,17 @@ def test_nightly_run_restarts_after_a_stop_at_any_stage(spark, markets, odd, tmp
     assert {folder.name for folder in tmp_path.iterdir()} == set(nightly.OUTPUTS)
 
 
+def test_a_second_night_ends_like_one_run_over_both(spark, markets, odd, land, tmp_path):
+    landed = pq.read_table(odd("quote_payloads")).to_pylist()
+    for year in (2024, 2025):
+        responses = land(*(row for row in landed if row["fetched_at"].year == year))
+        inputs = responses, odd("tickers"), str(tmp_path), NIGHT, odd("raw_bars")
+        report = nightly.nightly_run(spark, *inputs)
+    assert_same_rows(report, by_sql("nightly_run", markets["odd"]))
+    full = analyze(tables.scan_bars(spark, str(tmp_path / "bars")))
+    assert_same_rows(tables.scan_analysis(spark, str(tmp_path / "analysis")), full)
+
+
 def test_every_distinct_row_is_either_passed_or_quarantined(spark, odd, tmp_path):
     outputs = str(tmp_path / "passed"), str(tmp_path / "quarantine")
     publish.quarantine_bars(spark, odd("raw_bars"), odd("tickers"), odd("trading_days"), *outputs)
