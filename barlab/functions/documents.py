@@ -14,9 +14,14 @@ QUOTE_FIELDS = {
     "volume": "5. volume",
 }
 
-# Entries stay text at first, so that one entry of the wrong shape cannot spoil its neighbours.
-DOCUMENT = T.StructType([T.StructField(SERIES_KEY, T.MapType(T.StringType(), T.StringType()))])
 ENTRY = T.StructType([T.StructField(key, T.StringType()) for key in QUOTE_FIELDS.values()])
+DOCUMENT = T.StructType(
+    [
+        T.StructField(SERIES_KEY, T.MapType(T.StringType(), ENTRY)),
+        # Spark fills this in if some part of the document has another shape.
+        T.StructField("misfit", T.StringType()),
+    ]
+)
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "barlab: end of document"
@@ -34,16 +39,19 @@ def is_valid_json(text: Column) -> Column:
 
 
 def time_series(payload: Column) -> Column:
-    """The series as a map from date text to entry text; null if there is no usable series.
+    """The series as a map from date text to entry; null if the document has no usable series.
 
-    A repeated date key appears once per occurrence, in document order.
+    Fields are text, whether or not they were quoted. A repeated date key appears once per
+    occurrence, in document order.
     """
-    return F.when(is_valid_json(payload), F.from_json(payload, DOCUMENT, _STRICT)[SERIES_KEY])
 
+    def series_of(document: Column) -> Column:
+        fits = document["misfit"].isNull()
+        return F.when(fits, document[SERIES_KEY]).otherwise(_entry_by_entry(payload))
 
-def entry_fields(entry: Column) -> Column:
-    """One entry's five fields as text, whether or not they were quoted."""
-    return F.from_json(entry, ENTRY, _STRICT)
+    decoded = F.from_json(payload, DOCUMENT, {**_STRICT, "columnNameOfCorruptRecord": "misfit"})
+    # Passing the document through a lambda keeps it from being decoded once per use.
+    return F.when(is_valid_json(payload), F.transform(F.array(decoded), series_of)[0])
 
 
 def response_status(payload: Column, series: Column) -> Column:
@@ -55,3 +63,14 @@ def response_status(payload: Column, series: Column) -> Column:
         .when(is_valid_json(payload), "no_series")
         .otherwise("malformed")
     )
+
+
+def _entry_by_entry(payload: Column) -> Column:
+    """The slower way to the series, on which an entry of the wrong shape spoils only itself."""
+
+    def series_as(kind: T.DataType) -> Column:
+        return F.from_json(payload, T.StructType().add(SERIES_KEY, kind), _STRICT)[SERIES_KEY]
+
+    texts = series_as(T.MapType(T.StringType(), T.StringType()))
+    entries = F.transform_values(texts, lambda _, text: F.from_json(text, ENTRY, _STRICT))
+    return F.when(series_as(T.StringType()).startswith("{"), entries)

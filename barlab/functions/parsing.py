@@ -4,7 +4,7 @@ Spark's casts alone are too lenient: they accept ``NaN``, ``12d``, hexadecimal n
 dates such as ``2024``. A pattern rules out foreign characters and the cast checks the rest.
 """
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +16,9 @@ _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number; sign, point, exponent and outer spaces are allowed."""
-    number = text.try_cast("double")
-    return F.when((F.abs(number) <= sys.float_info.max) & text.rlike(_DECIMAL_CHARACTERS), number)
+    number = F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))
+    # The remainder keeps a finite number and turns an overflow into NaN, without a second cast.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_integer(text: Column) -> Column:

@@ -5,7 +5,7 @@ can be chained at the cost of one shuffle and one sort.
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +25,9 @@ _NOISE = 2e-15
 
 def sma(df: DataFrame, periods: Sequence[int] = SMA_PERIODS) -> DataFrame:
     """Add ``sma_<n>``, the mean close of the last ``n`` rows, for each period."""
-    totals = [F.sum("close"), F.count("close")]
-    return _from_trailing_totals(df, "sma", periods, totals, F.try_divide)
+    totalled, totals = _with_trailing_totals(df, "close", periods)
+    means = {f"sma_{n}": F.try_divide(f"sum_of_{n}", f"count_of_{n}") for n in periods}
+    return totalled.withColumns(means).drop(*totals)
 
 
 def daily_return(df: DataFrame) -> DataFrame:
@@ -63,13 +64,14 @@ def gain_loss(df: DataFrame) -> DataFrame:
 
 
 def relative_strength(gain: Column, loss: Column) -> Column:
-    """The index from 0 to 100 for a mean gain and a mean loss; null if there was no loss."""
+    """The index from 0 to 100 for the gains and losses of a span; null if there was no loss."""
     return 100 - 100 / (1 + F.try_divide(gain, loss))
 
 
 def rsi(df: DataFrame, period: int = STANDARD.rsi_period) -> DataFrame:
-    """Add ``rsi``, from the simple means of the columns that :func:`gain_loss` adds."""
-    gain, loss = (F.avg(name).over(trailing(period)) for name in ("gain", "loss"))
+    """Add ``rsi`` from the columns that :func:`gain_loss` adds, weighting the rows equally."""
+    frame = trailing(period)
+    gain, loss = F.sum("gain").over(frame), F.sum("loss").over(frame)
     return df.withColumn("rsi", relative_strength(gain, loss))
 
 
@@ -87,41 +89,42 @@ def close_rising(df: DataFrame) -> DataFrame:
 def rolling_volatility(df: DataFrame, periods: Sequence[int] = SMA_PERIODS) -> DataFrame:
     """Add ``volatility_<n>``: the sample deviation of the last ``n`` filled returns, in percent."""
 
-    def deviation(count: Column, total: Column, squares: Column) -> Column:
+    def deviation(period: int) -> Column:
+        count, total, squares = (F.col(f"{of}_of_{period}") for of in ("count", "sum", "squares"))
         spread = squares - total * total / count
         varies = spread > _NOISE * squares
         return F.when(count > 1, F.when(varies, 100 * F.sqrt(spread / (count - 1))).otherwise(0.0))
 
-    move = F.col("pct_return")
-    totals = [F.count(move), F.sum(move), F.sum(move * move)]
-    return _from_trailing_totals(pct_return(df), "volatility", periods, totals, deviation)
+    totalled, totals = _with_trailing_totals(pct_return(df), "pct_return", periods, squares=True)
+    return totalled.withColumns({f"volatility_{n}": deviation(n) for n in periods}).drop(*totals)
 
 
-def _from_trailing_totals(
-    df: DataFrame,
-    name: str,
-    periods: Sequence[int],
-    totals: Sequence[Column],
-    combine: Callable[..., Column],
-) -> DataFrame:
-    """Add ``<name>_<n>`` for each period: ``combine`` of sums or counts over the last ``n`` rows.
+def _with_trailing_totals(
+    df: DataFrame, column: str, periods: Sequence[int], squares: bool = False
+) -> tuple[DataFrame, list[str]]:
+    """Add ``count_of_<n>``, ``sum_of_<n>`` and perhaps ``squares_of_<n>`` of the last ``n`` rows.
 
     Spark adds up a sliding frame anew for every row. Summing ten rows once and then adding every
-    tenth of those sums gives the same total with a fraction of the work. Unlike a difference of
-    running totals, it does not let one absurd price blur all later rows.
+    tenth of those sums gives the same total with a fraction of the work. Only the counts are
+    differences of running totals; for sums, that would let one absurd price blur all later rows.
+    Also returns the names of all the columns added.
     """
-    window = by_date()
-    chunks = {n: [(min(_CHUNK, n - back), back) for back in range(0, n, _CHUNK)] for n in periods}
-    frames = {rows: trailing(rows) for rows in {rows for n in periods for rows, _ in chunks[n]}}
-    short, long = {}, {}
-    for index, total in enumerate(totals):
-        for rows, frame in frames.items():
-            short[f"chunk_{index}_{rows}"] = or_zero(total.over(frame))
-        for n in periods:
-            parts = (F.lag(f"chunk_{index}_{rows}", back, 0) for rows, back in chunks[n])
-            long[f"total_{index}_{n}"] = reduce(operator.add, (part.over(window) for part in parts))
-    results = {
-        f"{name}_{n}": combine(*(F.col(f"total_{index}_{n}") for index in range(len(totals))))
-        for n in periods
-    }
-    return df.withColumns(short).withColumns(long).withColumns(results).drop(*short, *long)
+    window, value = by_date(), F.col(column)
+    summands = {"sum": value, "squares": value * value} if squares else {"sum": value}
+
+    def earlier(name: str, rows: int) -> Column:
+        return F.lag(name, rows, 0).over(window) if rows else F.col(name)
+
+    chunks, totals = {"count_so_far": F.count(value).over(so_far())}, {}
+    for n in periods:
+        totals[f"count_of_{n}"] = F.col("count_so_far") - earlier("count_so_far", n)
+        for name, summand in summands.items():
+            parts = []
+            for back in range(0, n, _CHUNK):
+                rows = min(_CHUNK, n - back)
+                chunk = f"{name}_of_chunk_{rows}"
+                if chunk not in chunks:
+                    chunks[chunk] = or_zero(F.sum(summand).over(trailing(rows)))
+                parts.append(earlier(chunk, back))
+            totals[f"{name}_of_{n}"] = reduce(operator.add, parts)
+    return df.withColumns(chunks).withColumns(totals), [*chunks, *totals]

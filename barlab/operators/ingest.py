@@ -22,7 +22,7 @@ def explode_time_series(payloads: DataFrame) -> DataFrame:
     """
     entries = F.posexplode(documents.time_series(F.col("payload")))
     rows = payloads.select("*", entries.alias("entry_number", "date_text", "fields"))
-    return rows.drop("payload").withColumn("fields", documents.entry_fields(F.col("fields")))
+    return rows.drop("payload")
 
 
 def rename_quote_fields(entries: DataFrame) -> DataFrame:
@@ -61,11 +61,8 @@ def with_status(payloads: DataFrame) -> DataFrame:
 def audit_payloads(payloads: DataFrame) -> DataFrame:
     """One row per response: its status, its entries, and how many of them are unusable."""
     response = ["fetch_id", "symbol", "status"]
-    entries = (
-        with_status(payloads)
-        .select(*response, F.posexplode_outer("series").alias("number", "date_text", "fields"))
-        .withColumn("fields", documents.entry_fields(F.col("fields")))
-    )
+    each_entry = F.posexplode_outer("series").alias("number", "date_text", "fields")
+    entries = with_status(payloads).select(*response, each_entry)
     lacks_value = F.greatest(*(F.isnull(name) for name in schemas.BAR_VALUES))
     last_of_each_key = (
         parse_bars(rename_quote_fields(entries))

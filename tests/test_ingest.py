@@ -1,10 +1,15 @@
 """Decoding responses and landing folders. The broken documents are made up for the tests."""
 
+import contextlib
 import datetime as dt
+import json
+import random
+import re
 
 import pytest
 
 from barlab import schemas
+from barlab.functions.documents import SERIES_KEY
 from barlab.operators import ingest
 from barlab.sources import landing
 from tests.builders import NOON, day, frame, quoted, response, values
@@ -17,8 +22,11 @@ STATUSES = {
         *("", " ", "<html></html>", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "\t"}'),
         *(GOOD[:-1], GOOD + "}", GOOD + "]", GOOD + " x", GOOD + GOOD, f"{GOOD},{GOOD}"),
     ],
-    "no_series": ["{}", "null", "7", f"[{GOOD}]", f"{{{SERIES}: []}}", f'{{"inner": {GOOD}}}'],
-    "empty_series": [f"{{{SERIES}: {{}}}}"],
+    "no_series": [
+        *("{}", "null", "7", f"[{GOOD}]", f"{{{SERIES}: []}}", f'{{{SERIES}: "{{}}"}}'),
+        *(f'{{"inner": {GOOD}}}', f"{GOOD[:-1]}, {SERIES}: 5}}"),
+    ],
+    "empty_series": [f"{{{SERIES}: {{}}}}", f"{GOOD[:-1]}, {SERIES}: {{}}}}"],
     "ok": [GOOD, f"\n {GOOD}\n", f'{{{SERIES}: {{"total": 1}}}}'],
 }
 
@@ -58,6 +66,47 @@ def test_odd_entries_do_not_spoil_their_neighbours(spark):
     assert ingest.audit_payloads(given.union(given)).first()[3:] == (6, 1, 5, day(0), day(4))
 
 
+def decode_plainly(body):
+    """The status and the closes by date, by way of Python's own JSON parser."""
+    try:
+        document = json.loads(body, parse_constant=int, parse_float=str, parse_int=str)
+    except ValueError:
+        return "malformed", {}
+    series = document.get(SERIES_KEY) if isinstance(document, dict) else None
+    if not isinstance(series, dict):
+        return "no_series", {}
+    closes = {}
+    for key, entry in series.items():
+        with contextlib.suppress(ValueError, TypeError, KeyError):
+            if re.fullmatch(r"\d{4}-\d\d-\d\d", key):
+                date = dt.date.fromisoformat(key)
+                closes[date] = None
+                closes[date] = float(entry["4. close"])
+    return "ok" if series else "empty_series", closes
+
+
+def test_randomly_damaged_documents_decode_as_in_python(spark):
+    entries = '"2024-01-02": {"4. close": "1.5"},\n"2024-01-03": {"x": [1, {}], "4. close": 2}'
+    pieces = [*'{}[],:"\\ 23-.e', "", "", "", "null", '"2024-01-02": 7,', f"{SERIES}: 1,"]
+    chance = random.Random(1)
+
+    def damaged():
+        body = f'{{"About": {{"a": null}}, {SERIES}:\n {{{entries}}}, "z": true}}'
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randint(0, len(body))
+            body = body[:at] + chance.choice(pieces) + body[at + chance.randint(0, 1) :]
+        return body
+
+    bodies = {str(number): damaged() for number in range(5000)}
+    expected = {symbol: decode_plainly(body) for symbol, body in bodies.items()}
+    rows = [response(symbol, body, int(symbol)) for symbol, body in bodies.items()]
+    given = frame(spark, rows, schemas.QUOTE_PAYLOADS)
+    decoded = {row.symbol: (row.status, {}) for row in ingest.audit_payloads(given).collect()}
+    for bar in ingest.ingest(given).collect():
+        decoded[bar.symbol][1][bar.date] = bar.close
+    assert [bodies[symbol] for symbol in bodies if decoded[symbol] != expected[symbol]] == []
+
+
 def test_symbols_survive_the_landing_folder_exactly(spark, tmp_path):
     symbols = ["007", "1e3", "A.B", "a.b", " A", "A\u00a0", "A/B", "A=B", "50%25", "_A", "null", ""]
     rows = [quoted(symbol, {0: number}, number) for number, symbol in enumerate(symbols)]

@@ -68,9 +68,11 @@ def test_repeated_deliveries_are_dropped_before_the_first_shuffle(spark, markets
     assert "close_text" in before_shuffle and "open_text" not in before_shuffle
 
 
-def test_a_document_is_decoded_once_per_step(spark, markets, plan_of):
+def test_a_document_is_validated_once_and_decoded_once(spark, markets, plan_of):
     plan = plan_of(QUERIES["rename_quote_fields"](spark, markets["odd"]))
-    assert plan.count("from_json") == len(["validity", "series", "entry"])
+    (decoding,) = (line for line in plan.splitlines() if "from_json" in line)
+    assert decoding.count("from_json(ArrayType") == 1
+    assert decoding.count("columnNameOfCorruptRecord") == 1
 
 
 @pytest.mark.parametrize(
