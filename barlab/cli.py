@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from barlab.jobs import merge, nightly, pages, publish, refresh
 from barlab.plans.catalog import all_queries
 from barlab.session import build_session
-from barlab.sources.tables import replace_table
 from barlab.streaming import alerts, quotes, responses, trades
 
 _READERS = {dt.date: dt.date.fromisoformat, dt.datetime: dt.datetime.fromisoformat}
@@ -63,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
-    parser.add_argument("--output", help="store the result as Parquet here instead of showing it")
+    parser.add_argument("--output", help="a new Parquet folder for the result, which is else shown")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
@@ -84,7 +83,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result is not None and output:
-        replace_table(result, output)
+        result.write.parquet(output)
     elif result is not None:
         result.show(rows, truncate=False)
 

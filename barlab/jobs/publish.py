@@ -30,7 +30,7 @@ def quarantine_bars(
     Rows that pass are stored typed. The others keep their raw text and gain their ``reasons``.
     """
     passed, failed = validate_bars(
-        use_all_cores(scan(spark, raw_path, schemas.RAW_BARS), "fetch_id"),
+        use_all_cores(scan(spark, raw_path, schemas.RAW_BARS)),
         scan(spark, tickers_path, schemas.TICKERS),
         scan(spark, calendar_path, schemas.TRADING_DAYS),
     )

@@ -23,27 +23,37 @@ def return_autoregression(bars: DataFrame, min_observations: int = MIN_OBSERVATI
     """
     history = whole_history()
     y, x1, x2 = F.col("daily_return"), F.col("x1"), F.col("x2")
-    observations = (
-        daily_return(bars)
-        .withColumns({"x1": previous(y), "x2": previous(y, 2)})
-        .withColumns({"next_x1": F.last(y).over(history), "next_x2": F.last(x1).over(history)})
-        .dropna(subset=["daily_return", "x1", "x2"])
+    lagged = daily_return(bars).withColumns({"x1": previous(y), "x2": previous(y, 2)})
+    observed = y.isNotNull() & x1.isNotNull() & x2.isNotNull()
+    # Rows that are no observation stay, blanked, since the forecast starts from the last row.
+    blanked = lagged.withColumns(
+        {
+            "newest": F.struct(y.alias("x1"), x1.alias("x2")),
+            **{name: F.when(observed, F.col(name)) for name in ("daily_return", "x1", "x2")},
+        }
     )
-    pairs = [(x1, x1), (x2, x2), (x1, x2), (x1, y), (x2, y)]
-    s11, s22, s12, s1y, s2y = (F.covar_pop(*pair).over(history) for pair in pairs)
+    pairs = {"s11": (x1, x1), "s22": (x2, x2), "s12": (x1, x2), "s1y": (x1, y), "s2y": (x2, y)}
+    moments = {
+        **{name: F.covar_pop(*pair) for name, pair in pairs.items()},
+        "mean_y": F.avg(y),
+        "mean_x1": F.avg(x1),
+        "mean_x2": F.avg(x2),
+        "upcoming": F.last("newest"),
+    }
+    s11, s22, s12, s1y, s2y, mean_y, mean_x1, mean_x2, upcoming = map(F.col, moments)
     determinant = s11 * s22 - s12 * s12
     divisor = F.when(determinant > COLLINEAR * s11 * s22, determinant)
     lag_1, lag_2, intercept = F.col("lag_1"), F.col("lag_2"), F.col("intercept")
-    fitted = observations.withColumns(
-        {
-            "lag_1": F.try_divide(s22 * s1y - s12 * s2y, divisor),
-            "lag_2": F.try_divide(s11 * s2y - s12 * s1y, divisor),
-        }
-    ).withColumn("intercept", F.avg(y - lag_1 * x1 - lag_2 * x2).over(history))
+    fitted = (
+        blanked.withColumns({name: moment.over(history) for name, moment in moments.items()})
+        .withColumn("lag_1", F.try_divide(s22 * s1y - s12 * s2y, divisor))
+        .withColumn("lag_2", F.try_divide(s11 * s2y - s12 * s1y, divisor))
+        .withColumn("intercept", mean_y - lag_1 * mean_x1 - lag_2 * mean_x2)
+    )
     residual = y - intercept - lag_1 * x1 - lag_2 * x2
-    forecast = intercept + lag_1 * F.col("next_x1") + lag_2 * F.col("next_x2")
+    forecast = intercept + lag_1 * upcoming["x1"] + lag_2 * upcoming["x2"]
     models = fitted.groupBy("symbol").agg(
-        F.count("*").alias("n"),
+        F.count(y).alias("n"),
         *(F.first(name).alias(name) for name in ("intercept", "lag_1", "lag_2")),
         F.sqrt(F.avg(residual * residual)).alias("rmse"),
         F.first(forecast).alias("next_return"),

@@ -24,6 +24,7 @@ from barlab.scaling.skew import (
     one_of,
     shard_by_demand,
 )
+from barlab.scaling.small_groups import map_whole_groups
 from barlab.sources.scratch import checkpoint
 
 MIN_RETURNS = 60
@@ -90,18 +91,25 @@ def _with_returns(members: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _solve_in_tasks(members: DataFrame) -> DataFrame:
-    return members.groupBy("watchlist_id").applyInPandas(_solve_list, _WEIGHTS)
+    return map_whole_groups(members, "watchlist_id", ["symbol"], _solve_lists, _WEIGHTS)
 
 
-def _solve_list(members: pd.DataFrame) -> pd.DataFrame:
-    units, risks = _unit_returns(members)
+def _solve_lists(rows: pd.DataFrame) -> pd.DataFrame:
+    units, risks = _unit_returns(rows)
+    members, weights = np.zeros(len(rows), dtype=np.int64), np.zeros(len(rows))
+    for own in rows.groupby("watchlist_id").indices.values():
+        sizes = _balanced_holdings(units[own]) / risks[own]
+        members[own], weights[own] = len(own), sizes / sizes.sum()
+    return rows[_MEMBER].assign(members=members, weight=weights)
+
+
+def _balanced_holdings(units: np.ndarray) -> np.ndarray:
     # Only the angles between the members matter, so a short list needs few dimensions.
     units = np.linalg.qr(units[:, units.any(axis=0)].T, mode="r").T
     search = _Search(np.zeros(units.shape[1]), np.zeros(units.shape[1]))
     while not search.done:
         search = search.advance(_member_sums(units, search.portfolio))
-    sizes = _holdings(units, search.portfolio) / risks
-    return members[_MEMBER].assign(members=len(members), weight=sizes / sizes.sum())
+    return _holdings(units, search.portfolio)
 
 
 def _solve_in_shards(members: DataFrame) -> DataFrame:

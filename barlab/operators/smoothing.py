@@ -1,11 +1,10 @@
 """Recursively smoothed indicators.
 
 Each value depends on the one before, which no window function can express, so the recursion runs
-in pandas. Spark sorts the bars by symbol and date and streams them through in batches of many
-symbols, which spares the cost of a call per symbol.
+in pandas, on batches of symbols that Spark has partitioned and sorted.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barlab.functions.numbers import above, below
 from barlab.operators import indicators
+from barlab.scaling.small_groups import map_whole_groups
 from barlab.schemas import BAR_KEY
 from barlab.settings import STANDARD
 
@@ -71,27 +71,8 @@ def _smooth(df: DataFrame, smoothers: dict[str, Smoother]) -> DataFrame:
         series = (rows["symbol"] != rows["symbol"].shift()).cumsum()
         return rows.assign(**{name: smoothers[name](rows[name], series) for name in smoothers})
 
-    def smooth_partition(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(smooth_symbols, _whole_symbols(batches))
-
     # Dates cross over as day numbers, since pandas would make an object of each.
-    rows = (
-        df.repartition("symbol")
-        .sortWithinPartitions(*BAR_KEY)
-        .select("symbol", F.unix_date("date").alias("date"), *smoothers)
-    )
-    smoothed = rows.mapInPandas(smooth_partition, rows.schema.simpleString())
+    rows = df.select("symbol", F.unix_date("date").alias("date"), *smoothers)
+    schema = rows.schema.simpleString()
+    smoothed = map_whole_groups(rows, "symbol", ["date"], smooth_symbols, schema)
     return smoothed.withColumn("date", F.date_from_unix_date("date"))
-
-
-def _whole_symbols(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Recut batches sorted by symbol so that no symbol is split between two of them."""
-    unfinished = None
-    for batch in batches:
-        rows = pd.concat([unfinished, batch], ignore_index=True)
-        is_last_symbol = rows["symbol"] == rows["symbol"].iloc[-1]
-        unfinished = rows[is_last_symbol]
-        if not is_last_symbol.all():
-            yield rows[~is_last_symbol]
-    if unfinished is not None:
-        yield unfinished

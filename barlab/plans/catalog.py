@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _ROOT = Path(__file__).parent
-_USES = re.compile("-- uses: (.*)")
-_REPEATS = re.compile("-- repeats: (.*)")
+_USES = re.compile(r"-- uses: ([\w ]+)")
+_REPEATS = re.compile(r"-- repeats: ([\w ]+)")
 
 
 def all_queries() -> dict[str, Query]:

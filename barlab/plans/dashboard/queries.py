@@ -73,7 +73,8 @@ def resample_all_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll daily bars up into weekly and monthly candles."""
-    return resample.period_candles(bars_of(spark, data_dir))
+    # Cleaning scatters a period's bars, so they are better gathered once than once per timeframe.
+    return resample.period_candles(bars_of(spark, data_dir).repartition("symbol"))
 
 
 def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 -- uses: upsert_bars
 WITH clean_bars AS (SELECT * FROM upsert_bars),
--- repeats: indicator_inputs analyze_bars trade_entries first_touch_exit
-,
+-- repeats: indicator_inputs analyze_bars trade_entries first_touch_exit,
 -- repeats: backtest_trades backtest_ledger backtest_summary
 SELECT symbol, date, company_name, sector, close, target, stop_loss,
        total_trades, win_rate, total_return

@@ -21,10 +21,10 @@ MAX_COPIES = 4096
 TileFunction = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
 
 
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has too few partitions to occupy the cluster. Larger scans stay put."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def fixed_partitions(df: DataFrame, *keys: str) -> DataFrame:

@@ -58,4 +58,4 @@ def scan_responses(spark: SparkSession, path: str) -> DataFrame:
     """
     if Folder(spark, path).has(_SYMBOL_FOLDERS):
         return scan_payloads(spark, path)
-    return use_all_cores(scan(spark, path, schemas.QUOTE_PAYLOADS), "fetch_id")
+    return use_all_cores(scan(spark, path, schemas.QUOTE_PAYLOADS))

@@ -13,7 +13,8 @@ from barlab.sources.files import Folder
 FILES_PER_BATCH = 10_000
 
 # What Spark leaves in a table's folder, after a finished write or an interrupted one.
-_TABLE_ENTRIES = "{_*,part-*,.*.crc,.spark-staging-*,year=*,batch=*}"
+_DATA_ENTRIES = "{part-*.parquet,year=*,batch=*}"
+_TABLE_ENTRIES = f"{{{_DATA_ENTRIES},_SUCCESS,_temporary,_journal,.*.crc,.spark-staging-*}}"
 
 
 def scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -65,12 +66,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def replace_table(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace the table at the path and return its rows as stored. Safe to repeat after a stop.
 
-    A folder that holds something other than a table is refused, as the path is then a mistake.
+    Only an earlier table with the same columns is ever replaced. Anything else at the path, such
+    as the job's own input, means that the path is a mistake.
     """
     spark = df.sparkSession
     folder = Folder(spark, path)
     if folder.count("*") > folder.count(_TABLE_ENTRIES):
         raise FileExistsError(f"{path} holds something other than a table")
+    if folder.has(_DATA_ENTRIES):
+        stored = spark.read.parquet(path, recursiveFileLookup=True).columns
+        if stored != df.columns:
+            raise FileExistsError(f"{path} holds another table, with columns {stored}")
     df.write.mode("overwrite").options(**options).parquet(path)
     return scan(spark, path, df.schema)
 

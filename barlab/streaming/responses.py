@@ -32,7 +32,7 @@ def keep_bars(
 
     @with_staging
     def apply(batch: DataFrame, hold: Hold) -> None:
-        BarMerge(ingest_tracked(use_all_cores(batch, "fetch_id")), bars_path, hold=hold).commit()
+        BarMerge(ingest_tracked(use_all_cores(batch)), bars_path, hold=hold).commit()
 
     responses = scan_stream(spark, responses_path, schemas.QUOTE_PAYLOADS, files_per_batch)
     return for_each_batch(responses, apply, checkpoint_path, interval)

@@ -68,6 +68,29 @@ def test_repeated_deliveries_are_dropped_before_the_first_shuffle(spark, markets
     assert "close_text" in before_shuffle and "open_text" not in before_shuffle
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "benchmark_beta",
+        "return_quantiles",
+        "risk_parity_weights",
+        "sector_backtest_rollup",
+        "signal_share",
+        "signals_as_of",
+        "split_adjusted_bars",
+        "stitch_renamed_symbols",
+        "symbol_screener",
+        "watchlist_overview",
+    ],
+)
+def test_no_join_by_symbol_sinks_to_the_raw_rows(spark, markets, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, markets["odd"]))
+    above_scans = re.split(r"FileScan parquet \[fetch_id", plan)[:-1]
+    assert above_scans and not re.search("Cartesian|NestedLoop", plan)
+    for above in above_scans:
+        assert re.match(r"hashpartitioning\(symbol#\d+, date_text", above.split("Exchange ")[-1])
+
+
 def test_a_document_is_validated_once_and_decoded_once(spark, markets, plan_of):
     plan = plan_of(QUERIES["rename_quote_fields"](spark, markets["odd"]))
     (decoding,) = (line for line in plan.splitlines() if "from_json" in line)

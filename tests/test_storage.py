@@ -43,6 +43,14 @@ def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path, names):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_table_with_other_columns_is_not_replaced(spark, table, tmp_path):
+    with pytest.raises(FileExistsError):
+        tables.replace_table(table.read().select("symbol"), str(tmp_path / "bars"))
+    assert table.read().count() == 4
+    replaced = tables.replace_table(bars_frame(spark, {"B": [1.0]}), str(tmp_path / "bars"))
+    assert values(replaced, "symbol") == ["B"]
+
+
 def test_size_is_that_of_the_data_files(spark, table, tmp_path):
     on_disk = sum(file.stat().st_size for file in tmp_path.glob("bars/year=*/*.parquet"))
     assert tables.dataset_size(spark, str(tmp_path / "bars")).first()[0] == on_disk / 2**20
