@@ -11,9 +11,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A group is split only if it holds more than one in this many rows, so there are fewer than this
-# many split groups, whatever the size of the table.
-MAX_SPLIT_GROUPS = 200_000
+from barlab.sources.scratch import checkpoint
+
+# Rows of a few short values up to which a table is sent to every executor.
+BROADCAST_ROWS = 200_000
 
 # The most copies that are made of the rows that a hot symbol's requests look up.
 MAX_COPIES = 4096
@@ -32,16 +33,23 @@ def fixed_partitions(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def broadcast_if_small(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count stored rows and mark them for broadcast if they are few.
+
+    Otherwise they are joined by a shuffle, whose hot partitions adaptive execution splits.
+    """
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def large_groups(df: DataFrame, keys: Sequence[str], part_rows: int, parts: str) -> DataFrame:
     """The groups to split, each with its number of ``parts`` of about ``part_rows`` rows.
 
-    ``MAX_SPLIT_GROUPS`` bounds the result, which is marked for broadcast: left-join it, and pass
-    the column to :func:`one_of` or :func:`each_of`. All other groups stay whole.
+    Left-join the result, and pass the column to :func:`one_of` or :func:`each_of`. All other groups
+    fit into one part and stay whole.
     """
-    sizes, size = df.groupBy(*keys).count(), F.col("count")
-    total = sizes.agg(F.sum(size)).scalar()
-    large = sizes.where((size > part_rows) & (size * MAX_SPLIT_GROUPS > total))
-    return F.broadcast(large.select(*keys, F.ceil(size / part_rows).alias(parts)))
+    size = F.col("count")
+    large = df.groupBy(*keys).count().where(size > part_rows)
+    return broadcast_if_small(checkpoint(large.select(*keys, F.ceil(size / part_rows).alias(parts))))
 
 
 def one_of(parts: str, key: str) -> Column:
@@ -80,10 +88,11 @@ def compare_in_tiles(
     tile_rows: int,
     compare: TileFunction,
     schema: str,
+    item: str = "symbol",
 ) -> DataFrame:
-    """Apply ``compare`` to two frames of symbols in tiles of about ``tile_rows`` on each side.
+    """Apply ``compare`` to two frames of items in tiles of about ``tile_rows`` on each side.
 
-    Every left symbol meets every right symbol of its group in exactly one tile. ``compare`` can
+    Every left item meets every right item of its group in exactly one tile. ``compare`` can
     score a tile with a matrix product and return only the best matches, so pairs never become rows
     and no task holds a whole group. Both frames are read twice.
     """
@@ -95,8 +104,8 @@ def compare_in_tiles(
         return gridded.select(*df.columns, row.alias("tile_row"), column.alias("tile_column"))
 
     return apply_to_matches(
-        place(left, one_of("down", "symbol"), each_of("across")),
-        place(right, each_of("down"), one_of("across", "symbol")),
+        place(left, one_of("down", item), each_of("across")),
+        place(right, each_of("down"), one_of("across", item)),
         [*keys, "tile_row", "tile_column"],
         compare,
         schema,

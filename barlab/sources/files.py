@@ -26,6 +26,10 @@ class Folder:
         """Whether there is anything at the path."""
         return self._files.exists(self._handle)
 
+    def uri(self) -> str:
+        """The full address of the folder, which must exist, for tasks that open files themselves."""
+        return self._files.resolvePath(self._handle).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         """Whether the path turns out to name a plain file."""
         return self._files.isFile(self._handle)

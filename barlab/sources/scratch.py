@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlab.sources.files import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Computes a frame once and returns its stored rows.
 Hold = Callable[[DataFrame], DataFrame]
@@ -58,8 +59,15 @@ def staging(spark: SparkSession, label: str) -> Iterator[Hold]:
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Once the rows are stored, the shuffle files behind them are of no use and Spark frees them."""
+    spark = df.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        df.write.mode("append").parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _until_exit(parent: Folder, label: str) -> str:
