@@ -6,17 +6,20 @@ sources and lengths, and a filter on any of them can skip most files by their st
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlab.llm.columns import text_key, unused_name
+from barlab.llm.columns import bind, text_key, unused_name
 from barlab.llm.ranges import equal_ranges, long_array
 from barlab.sources.scratch import staging
 
 DIMENSIONS = ("lang", "source", "n_chars")
 
+# A cube has 2 ** dimensions corners, and with more than this a curve keeps nothing close anyway.
+_MAX_DIMENSIONS = 10
+
+_CUBE = "struct<index: long, entry: long, turn: int>"
+
 
 def assign_shards(
     docs: DataFrame, shards: int, dimensions: Sequence[str] = DIMENSIONS, bits: int = 8
@@ -29,8 +32,8 @@ def assign_shards(
     another by ``doc_id``; repeated rows get slots of their own. The three columns replace any of
     their names, and others pass through. The texts are shuffled once, in ranges of equal size.
     """
-    if shards < 1 or not 1 <= bits * len(dimensions) <= 63:
-        raise ValueError("there must be a shard, and from 1 to 63 bits over all dimensions")
+    if shards < 1 or len(dimensions) > _MAX_DIMENSIONS or not 1 <= bits * len(dimensions) <= 63:
+        raise ValueError(f"needs a shard, and 1 to 63 bits over up to {_MAX_DIMENSIONS} dimensions")
     spark = docs.sparkSession
     point = F.struct(*[F.struct(docs[name]).alias(f"d{i}") for i, name in enumerate(dimensions)])
     axes = range(len(dimensions))
@@ -46,7 +49,7 @@ def assign_shards(
                 ]
                 for i, scale in enumerate(scales)
             ]
-            return _curve_index(cells, bits).alias("curve")
+            return hilbert_index(cells, bits).alias("curve")
 
         order = F.struct("curve", "text_key", "doc_id")
         slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -75,33 +78,36 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
-def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
-    """The place on the Hilbert curve of each column of a matrix with one row per dimension.
+def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
+    """The place on the Hilbert curve of a point whose coordinates lie below ``2 ** bits``.
 
-    This is the transform of Skilling, "Programming the Hilbert curve" (2004).
+    Each bit, from the highest, picks a corner of the current cube. The curve visits the corners in
+    Gray code order, reflected to start at its ``entry`` and rotated by ``turn`` axes, and each
+    corner's own cube has a new orientation. See Hamilton, "Compact Hilbert indices" (2006).
     """
-    cells = cells.astype(np.int64)
-    for level in range(bits - 1, 0, -1):
-        below = (1 << level) - 1
-        for axis in cells:
-            upper_half = (axis >> level) & 1 == 1
-            swapped = np.where(upper_half, 0, (cells[0] ^ axis) & below)
-            cells[0] ^= np.where(upper_half, below, swapped)
-            axis ^= swapped
-
-    # The interleaved bits are a Gray code, in which a binary digit is the parity of all up to it.
-    index = np.zeros(cells.shape[1], np.int64)
-    for level in range(bits - 1, -1, -1):
-        for axis in cells:
-            index = index << 1 | ((axis >> level) ^ index) & 1
-    return index
-
-
-def _curve_index(cells: list[Column], bits: int) -> Column:
-    dimensions = len(cells)
-
-    @F.arrow_udf("long")
-    def index(points: pa.Array) -> pa.Array:
-        return pa.array(hilbert_index(points.flatten().to_numpy().reshape(-1, dimensions).T, bits))
-
-    return index(F.array(*cells))
+    axes = len(cells)
+    gray = [rank ^ rank >> 1 for rank in range(1 << axes)]
+    ranks = long_array(sorted(range(len(gray)), key=gray.__getitem__))
+    # For each cube in visiting order, the corner by which it is entered and its change of axis.
+    steps = [(rank - 1) | 1 for rank in range(1, len(gray))]
+    entries = long_array([0, *(gray[step - 1] for step in steps)])
+    turns = long_array([1, *((step ^ (step + 1)).bit_length() for step in steps)])
+
+    def rotate(corner: Column, places: Column) -> Column:
+        shifted = F.call_function("shiftleft", corner, places)
+        return (shifted % len(gray)).bitwiseOR(F.shiftright(shifted, axes))
+
+    def walk(point: Column) -> Column:
+        def descend(cube: Column, level: Column) -> Column:
+            corner = sum(F.bit_get(point[i], level).cast("long") * (1 << i) for i in range(axes))
+            rank = ranks[rotate(corner.bitwiseXOR(cube["entry"]), axes - cube["turn"])]
+            return F.struct(
+                F.shiftleft(cube["index"], axes) + rank,
+                cube["entry"].bitwiseXOR(rotate(entries[rank], cube["turn"])),
+                (cube["turn"] + turns[rank]) % axes,
+            ).cast(_CUBE)
+
+        whole = F.struct(F.lit(0), F.lit(0), F.lit(0)).cast(_CUBE)
+        return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), whole, descend)["index"]
+
+    return bind(F.array(*cells), walk)

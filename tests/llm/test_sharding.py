@@ -2,11 +2,11 @@
 
 import random
 from collections import defaultdict
-from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barlab.llm.sharding import assign_shards, hilbert_index, write_shards
 from tests.llm.corpus import DOCUMENTS, documents, in_any_order, table, with_clashes
@@ -24,9 +24,11 @@ def assert_even_runs(rows, shards):
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 4), (2, 1), (2, 5), (3, 4), (4, 3)])
-def test_the_curve_visits_every_cell_once_by_single_steps(dimensions, bits):
-    cells = np.array(list(product(range(1 << bits), repeat=dimensions)))
-    index = hilbert_index(cells.T, bits)
+def test_the_curve_visits_every_cell_once_by_single_steps(spark, dimensions, bits):
+    point = [F.shiftright("id", axis * bits) % (1 << bits) for axis in range(dimensions)]
+    grid = spark.range(1 << bits * dimensions).select(hilbert_index(point, bits), *point)
+    rows = np.array(grid.collect())
+    index, cells = rows[:, 0], rows[:, 1:]
     assert sorted(index) == list(range(len(cells)))
     assert (np.abs(np.diff(cells[np.argsort(index)], axis=0)).sum(axis=1) == 1).all()
 
