@@ -78,9 +78,11 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, unchanged."""
-    rejected = judge_quality(docs, rules).where("not kept")
-    return docs.join(rejected, same_document(docs, rejected), "left_anti")
+    """The rows that :func:`judge_quality` keeps, unchanged, with any further columns."""
+    verdicts = judge_quality(docs, rules).where("not kept")
+    rejected = broadcast_if_small(verdicts.select("doc_id", "text_key", "lang", "source"))
+    same_peers = [docs[name].eqNullSafe(rejected[name]) for name in ("lang", "source")]
+    return docs.join(rejected, [same_document(docs, rejected), *same_peers], "left_anti")
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
