@@ -39,6 +39,9 @@ _SPANS = "doc_id long, text_key long, start long, end long"
 # The words [start, end) of a document as ``context``, of which ``lead`` come before the anchor.
 _OCCURRENCES = f"{_SPANS}, seed long, lead long, context binary"
 
+# Texts are joined to one short row each, so hashing those rows saves sorting and spilling the texts.
+_UNSORTED = "shuffle_hash"
+
 
 @dataclass(frozen=True)
 class RepeatSearch:
@@ -66,7 +69,7 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     with staging(docs.sparkSession, "seeds") as hold:
-        seeded = texts.join(_seeds_by_document(texts, search, hold), "doc_id")
+        seeded = texts.join(_seeds_by_document(texts, search, hold).hint(_UNSORTED), "doc_id")
         matches = (
             seeded.select("*", text_key())
             .mapInArrow(partial(_occurrences, search), _OCCURRENCES)
@@ -86,7 +89,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     """
     name = unused_name(docs, "repeats")
     spans = F.collect_list(F.struct("start", "end")).alias(name)
-    repeats = find_repeats(docs, search).groupBy(*_ROW).agg(spans)
+    repeats = find_repeats(docs, search).groupBy(*_ROW).agg(spans).hint(_UNSORTED)
     docs = docs.withColumns(dict.fromkeys(["n_words", "n_removed"], F.lit(0).cast("long")))
     marked = docs.join(repeats, same_document(docs, repeats), "left").select(docs["*"], name)
     return marked.mapInArrow(partial(_cut, name), docs.schema)
