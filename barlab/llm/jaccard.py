@@ -43,7 +43,7 @@ from barlab.llm.shingles import (
 )
 from barlab.scaling.graphs import smallest_connected
 from barlab.scaling.ranking import first_per_group, top_per_group
-from barlab.scaling.skew import compare_in_tiles
+from barlab.scaling.skew import broadcast_if_small, compare_in_tiles
 from barlab.sources.scratch import Hold, stage, staging
 
 # Documents that a task compares at once. A long one counts once for so many of its shingles.
@@ -96,17 +96,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that share this id, one stays. Rows with a null id all stay.
     """
-    rows = similar_groups(docs, similarity).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    identity = ["doc_id", F.when(F.isnull("doc_id"), F.col("text_key")).alias("unnamed")]
-    winners = rows.groupBy(*identity).agg(
-        F.min("text_key").alias("text_key"), (F.count("doc_id") > 1).alias("repeated")
-    )
-    winners = stage(winners, "winners")
-    single, repeated = winners.where("not repeated"), winners.where("repeated")
-    kept = docs.join(single, same_document(docs, single), "left_semi")
+    rows = similar_groups(docs, similarity).dropna(subset="doc_id")
+    ids = rows.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("first")).count()
+    affected = stage(ids.where("not first or count > 1"), "duplicates")
+    affected = broadcast_if_small(affected.select("doc_id", "first"))
+    same_id, repeated = docs["doc_id"] == affected["doc_id"], affected.where("first")
+    kept = docs.join(affected, same_id, "left_anti")
     if repeated.isEmpty():
         return kept
-    tied = docs.join(repeated, same_document(docs, repeated), "left_semi")
+    tied = docs.join(repeated, same_id, "left_semi")
     tied = tied.select("doc_id", F.struct("*").alias("row"))
     return kept.union(first_per_group(tied, ["doc_id"], [F.to_json("row")]).select("row.*"))
 
