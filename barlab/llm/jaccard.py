@@ -127,8 +127,8 @@ class _Join:
         copies = usable.join(originals, "fingerprint").select(F.col("doc_id").alias("node"), "other")
 
         members = self._shingle_regions(distinct, hold)
-        wanted = distinct.join(members, "doc_id", "left_semi")
-        candidates = texts.join(wanted, ["doc_id", "text_key"], "left_semi")
+        wanted = hold(distinct.join(members, "doc_id", "left_semi").select("doc_id", "text_key"))
+        candidates = texts.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
         sets = hold(first_per_group(self._sets(candidates), ["fingerprint"], ["doc_id"]))
         links = reduce(DataFrame.union, self._links(sets, members, hold))
         links = links.withColumn("is_copy", F.lit(False)).union(copies.select("*", F.lit(True)))
