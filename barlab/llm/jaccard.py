@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlab.llm.batches import Batches, groups, offsets_of, portions
-from barlab.llm.columns import bind, same_document, text_key
+from barlab.llm.columns import bind, text_key
 from barlab.llm.shingles import (
     REACH,
     Pairs,
@@ -179,15 +179,19 @@ class _Join:
 
     def _links(self, sets: DataFrame, members: DataFrame, hold: Hold) -> Iterator[DataFrame]:
         """Join the regions that fit a task, and divide the others until they do."""
+
+        def sets_of(chosen: DataFrame, how: str = "inner") -> DataFrame:
+            return sets.join(broadcast_if_small(chosen), "doc_id", how)
+
         fits = F.col("load") <= self.region_docs
-        yield self._join_each(sets.join(members.where(fits), "doc_id"))
+        yield self._join_each(sets_of(members.where(fits)))
         if members.where(~fits).isEmpty():
             return
-        crowded = sets.join(members.where(~fits), "doc_id", "left_semi")
+        crowded = hold(sets_of(members.where(~fits), "left_semi"))
         members = self._shingle_regions(self._windows(crowded, 1), hold)
-        yield self._join_each(sets.join(members.where(fits), "doc_id"))
+        yield self._join_each(sets_of(members.where(fits)))
 
-        large = sets.join(members.where(~fits), "doc_id")
+        large = sets_of(members.where(~fits))
         while not large.isEmpty():
             parts = _with_load(hold(self._voronoi_regions(large, hold)), hold)
             shrunk = F.col("load") <= _PROGRESS * F.col("parent_load")
