@@ -37,8 +37,9 @@ def oddities(adjusted: DataFrame) -> DataFrame:
     def in_ranges(distance: Column) -> Column:
         return F.abs(distance) / F.greatest("usual_range", F.lit(_SMALLEST_RANGE))
 
-    # An open is judged against the close before it, unless that close is itself the odd one.
-    gap = F.least(F.abs(opening - previous(close)), F.abs(opening - previous(close, 2)))
+    # An open is odd if it is far from the closes on both sides, so a gap that lasts is not. The
+    # close before last stands in where the previous one is itself the odd one.
+    gap = F.least(*(F.abs(opening - near) for near in (previous(close, 2), previous(close), close)))
     sizes = (
         in_ranges(spike(close)),
         in_ranges(gap),

@@ -1,8 +1,8 @@
 """Confidence intervals for each sector's mean trade return.
 
 A symbol's trades overlap and are far from independent, so whole symbols are resampled. A large
-sector is cut by hash into shards that are resampled apart. Random shards of thousands of symbols
-hardly differ, so this changes the variance by less than one part in the size of a shard.
+sector is cut by hash into shards. One multinomial draw tells how many of a resample's symbols come
+from each shard, and the shard then draws that many, so every symbol is equally likely in each draw.
 """
 
 import zlib
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlab.operators.listings import with_sector
-from barlab.scaling.skew import fixed_partitions, large_groups, one_of
+from barlab.scaling.skew import apply_to_matches, large_groups, one_of
 from barlab.sources.scratch import checkpoint
 
 RESAMPLES = 2000
@@ -29,12 +29,22 @@ def bootstrap_trade_return(
 ) -> DataFrame:
     """Per sector: the mean trade return and its percentile interval, the same in every run."""
 
-    def resample(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("symbol")
-        random = np.random.default_rng(zlib.crc32(shard["symbol"].iloc[0].encode()))
-        drawn = random.integers(len(shard), size=(resamples, len(shard)))
-        sums = {name: shard[name].to_numpy()[drawn].sum(axis=1) for name in ("total", "trades")}
-        return pd.DataFrame({"sector": shard["sector"].iloc[0], "draw": range(resamples), **sums})
+    def allot(shards: pd.DataFrame) -> pd.DataFrame:
+        shards = shards.sort_values("shard")
+        sizes = shards.pop("count").to_numpy()
+        random = _generator(shards["sector"].iloc[0], 0)
+        draws = random.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+        return shards.assign(draws=list(draws.T.copy()))
+
+    def resample(shard: pd.DataFrame, allotted: pd.DataFrame) -> pd.DataFrame:
+        shard, (sector, number, draws) = shard.sort_values("symbol"), allotted.iloc[0]
+        drawn = _generator(sector, 1 + number).integers(len(shard), size=draws.sum())
+        owner = np.repeat(np.arange(resamples), draws)
+        sums = {
+            name: np.bincount(owner, shard[name].to_numpy()[drawn], resamples)
+            for name in ("total", "trades")
+        }
+        return pd.DataFrame({"sector": sector, "draw": range(resamples), **sums})
 
     per_symbol = (
         trades.where(F.isnotnull("trade_return"))
@@ -48,10 +58,12 @@ def bootstrap_trade_return(
     )
     large = large_groups(symbols, ["sector"], shard_symbols, "shards")
     sharded = symbols.join(large, "sector", "left").withColumn("shard", one_of("shards", "symbol"))
+    keys = ["sector", "shard"]
+    sizes = sharded.groupBy(*keys).count().groupBy("sector")
+    allotted = checkpoint(sizes.applyInPandas(allot, "sector string, shard long, draws array<long>"))
+    sums = "sector string, draw long, total double, trades double"
     means = (
-        fixed_partitions(sharded, "sector", "shard")
-        .groupBy("sector", "shard")
-        .applyInPandas(resample, "sector string, draw long, total double, trades long")
+        apply_to_matches(sharded, allotted, keys, resample, sums)
         .groupBy("sector", "draw")
         .agg(mean)
     )
@@ -61,3 +73,7 @@ def bootstrap_trade_return(
         ordered[tail].alias("ci_low"), ordered[resamples - 1 - tail].alias("ci_high")
     )
     return sectors.join(intervals, "sector")
+
+
+def _generator(sector: str, stream: int) -> np.random.Generator:
+    return np.random.default_rng([zlib.crc32(sector.encode()), stream])

@@ -23,8 +23,7 @@ from barlab.sources.scratch import checkpoint
 CHART_BARS = 80
 RECALL = 0.97
 
-# At most 21 MB of pivots are broadcast, and a tile's similarities take 72 MB.
-MAX_CELLS = 65_536
+# A tile's similarities take 72 MB.
 TILE_CHARTS = 3000
 MIN_CELL_CHARTS = 100
 CALIBRATION_CHARTS = 500
@@ -61,7 +60,8 @@ def similar_charts(
 
     charts = checkpoint(chart_shapes(bars))
     total = charts.count()
-    cells = min(math.ceil(total / MIN_CELL_CHARTS), 4 * math.isqrt(total), MAX_CELLS)
+    # Pivots grow with the root of the market: a billion charts would have 40 MB of them.
+    cells = min(math.ceil(total / MIN_CELL_CHARTS), 4 * math.isqrt(total))
     distinct_pivots = np.unique(_shapes(_sample(charts, cells, seed=1)), axis=0)
     pivots = bars.sparkSession.sparkContext.broadcast(distinct_pivots)
 

@@ -19,6 +19,7 @@ from barlab.operators.risk import known_returns
 from barlab.scaling.skew import (
     TileFunction,
     apply_to_matches,
+    broadcast_if_small,
     each_of,
     large_groups,
     one_of,
@@ -54,8 +55,10 @@ class _Search:
         """Move on, given :func:`_member_sums` at the current point, or retreat by half a step."""
         residual = self.portfolio - sums[0]
         error = np.linalg.norm(residual)
-        if error <= _PRECISION * (1 + np.linalg.norm(self.portfolio)) or self.step < _SMALLEST_STEP:
+        if error <= _PRECISION * (1 + np.linalg.norm(self.portfolio)):
             return replace(self, done=True)
+        if self.step < _SMALLEST_STEP:
+            raise ArithmeticError(f"the weights do not converge: an error of {error:.3g} remains")
         if not error < (1 - self.step / 10) * self.best_error:
             half = self.step / 2
             return replace(self, portfolio=self.portfolio - half * self.direction, step=half)
@@ -152,8 +155,8 @@ def _solve_in_shards(members: DataFrame) -> DataFrame:
         F.count("*").alias("members"), F.sum("size").alias("total")
     )
     weight = F.try_divide("size", "total").alias("weight")
-    # One row per split list, of which there is a bounded number.
-    return sized.join(F.broadcast(totals), "watchlist_id").select(*_MEMBER, "members", weight)
+    totals = broadcast_if_small(checkpoint(totals))
+    return sized.join(totals, "watchlist_id").select(*_MEMBER, "members", weight)
 
 
 def _unit_returns(members: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -16,9 +16,6 @@ from barlab.sources.scratch import checkpoint
 # Rows of a few short values up to which a table is sent to every executor.
 BROADCAST_ROWS = 200_000
 
-# The most copies that are made of the rows that a hot symbol's requests look up.
-MAX_COPIES = 4096
-
 TileFunction = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
 
 
@@ -71,7 +68,6 @@ def shard_by_demand(
     the symbol's rows. A rarely requested symbol has one shard, and one that nobody asked for none.
     """
     popular = large_groups(requests, ["symbol"], per_shard, "copies")
-    popular = popular.withColumn("copies", F.least("copies", F.lit(MAX_COPIES)))
 
     def deal(df: DataFrame, shard: Column) -> DataFrame:
         sharded = df.join(popular, "symbol", "left").withColumn("shard", shard).drop("copies")

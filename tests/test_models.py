@@ -210,6 +210,9 @@ def test_planted_errors_that_pass_the_rules_score_highest(spark):
     bars.loc[2900, "low"] /= 10
     bars.loc[4500, "volume"] *= 1000
     bars.loc[4600, "close"] *= 10
+    # A gap that lasts and a split without a notice are real moves.
+    bars.loc[600:799, list(schemas.PRICES)] *= 1.4
+    bars.loc[1000:1199, list(schemas.PRICES)] /= 2
 
     given = frame(spark, bars.to_dict("records"), schemas.BARS)
     scores = in_key_order(bad_prints.bad_print_scores(given))
