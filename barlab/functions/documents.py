@@ -24,18 +24,34 @@ DOCUMENT = T.StructType(
 )
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "barlab: end of document"
+
+# Spark's parser refuses an unquoted number of 1,000 characters or more. The first group runs from
+# the last match over strings, short numbers and all else, so nothing inside a string can match.
+_LONG_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|[-+\d.eE]{1,999}+(?![-+\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?!\s*:)"
+)
+_ESCAPED_QUOTE = r'(?<!\\)((?:\\\\)*+)\\(?:"|u0022)'
 
 
-def is_valid_json(text: Column) -> Column:
-    """Whether the whole text is exactly one JSON value.
+def valid_json(text: Column) -> Column:
+    """The text if all of it is exactly one JSON value, else null. Huge numbers come back quoted.
 
     ``from_json`` ignores whatever follows the first value. Reading the text as the first of two
-    array items forces the parser through to the end.
+    array items forces the parser through to the end. The second is the text's own hash, which the
+    text cannot supply itself.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    items = F.from_json(wrapped, T.ArrayType(T.StringType()), _STRICT)
-    return F.get(items, 1).eqNullSafe(_END_MARK)
+
+    def is_whole(candidate: Column) -> Column:
+        mark = F.xxhash64(candidate).cast("string")
+        wrapped = F.concat(F.lit("["), candidate, F.lit(',"'), mark, F.lit('"]'))
+        return F.get(F.from_json(wrapped, T.ArrayType(T.StringType()), _STRICT), 1) == mark
+
+    def attempt(found: Column, again: Column) -> Column:
+        candidate = F.when(again, F.regexp_replace(text, _LONG_NUMBER, '$1"$2"')).otherwise(text)
+        return F.coalesce(found, F.get(F.filter(F.array(candidate), is_whole), 0))
+
+    return F.aggregate(F.lit([False, True]), F.lit(None).cast("string"), attempt)
 
 
 def time_series(payload: Column) -> Column:
@@ -45,13 +61,16 @@ def time_series(payload: Column) -> Column:
     occurrence, in document order.
     """
 
-    def series_of(document: Column) -> Column:
-        fits = document["misfit"].isNull()
-        return F.when(fits, document[SERIES_KEY]).otherwise(_entry_by_entry(payload))
+    def decode(text: Column) -> Column:
+        def series_of(document: Column) -> Column:
+            fits = document["misfit"].isNull()
+            return F.when(fits, document[SERIES_KEY]).otherwise(_entry_by_entry(text))
+
+        decoded = F.from_json(text, DOCUMENT, {**_STRICT, "columnNameOfCorruptRecord": "misfit"})
+        return F.transform(F.array(decoded), series_of)[0]
 
-    decoded = F.from_json(payload, DOCUMENT, {**_STRICT, "columnNameOfCorruptRecord": "misfit"})
-    # Passing the document through a lambda keeps it from being decoded once per use.
-    return F.when(is_valid_json(payload), F.transform(F.array(decoded), series_of)[0])
+    # Passing a value through a lambda keeps it from being computed once per use.
+    return F.transform(F.array(valid_json(payload)), decode)[0]
 
 
 def response_status(payload: Column, series: Column) -> Column:
@@ -60,13 +79,15 @@ def response_status(payload: Column, series: Column) -> Column:
         F.when(payload.isNull(), "failed")
         .when(F.size(series) > 0, "ok")
         .when(series.isNotNull(), "empty_series")
-        .when(is_valid_json(payload), "no_series")
+        .when(valid_json(payload).isNotNull(), "no_series")
         .otherwise("malformed")
     )
 
 
 def _entry_by_entry(payload: Column) -> Column:
     """The slower way to the series, on which an entry of the wrong shape spoils only itself."""
+    # Without plain quotes, a string that holds JSON cannot pass for an object.
+    payload = F.regexp_replace(payload, _ESCAPED_QUOTE, "$1\N{FULLWIDTH QUOTATION MARK}")
 
     def series_as(kind: T.DataType) -> Column:
         return F.from_json(payload, T.StructType().add(SERIES_KEY, kind), _STRICT)[SERIES_KEY]

@@ -1,2 +1,2 @@
 -- uses: latest_responses
-SELECT symbol, payload || chr(10) AS payload FROM latest_responses WHERE payload IS NOT NULL
+SELECT symbol, payload FROM latest_responses WHERE payload <> ''

@@ -26,6 +26,10 @@ class Folder:
         """Whether there is anything at the path."""
         return self._files.exists(self._handle)
 
+    def create(self) -> None:
+        """Make the folder and its parents, as far as they are missing."""
+        self._files.mkdirs(self._handle)
+
     def uri(self) -> str:
         """The full address of the folder, which must exist, for tasks that open files themselves."""
         return self._files.resolvePath(self._handle).toUri().toASCIIString()
@@ -70,7 +74,7 @@ class OwnFolder(Folder):
 
     def __init__(self, parent: Folder, label: str) -> None:
         super().__init__(parent.spark, posixpath.join(parent.path, f"{label}-{uuid.uuid4().hex}"))
-        self._files.mkdirs(self._handle)
+        self.create()
 
     def delete(self) -> None:
         """Delete the folder now."""

@@ -1,9 +1,17 @@
 """The landing folder of one download run: one JSON document file under each ``symbol=<ticker>/``.
 
-Characters that cannot stand in a folder name are percent-encoded, as in any partitioned table.
+Characters that cannot stand in a folder name are percent-encoded, and a ticker that is too long for
+one name goes on in subfolders called ``more=<rest>``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterable, Iterator
+from functools import partial
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlab import schemas
@@ -13,21 +21,27 @@ from barlab.sources.files import Folder
 from barlab.sources.tables import empty_table, scan
 
 _SYMBOL_FOLDERS = "symbol=*"
+_NAME_LENGTH, _MORE = 200, "/more="
+_SYMBOL_IN_PATH = f".*/symbol=([^/]*(?:{_MORE}[^/]*)*)/"
 _LANDED_COLUMNS = ("fetch_id", "symbol", "fetched_at", "payload")
 
 
 def land_payloads(payloads: DataFrame, path: str) -> None:
     """Lay out each symbol's latest response in a new landing folder.
 
-    A failed call leaves no file. The body is written as it came, followed by a line end.
+    A failed call leaves no file. Any other file holds exactly the bytes of the body. Spark's
+    writers cannot do that, so tasks use ``pyarrow.fs``, which must support the file system.
     """
-    if Folder(payloads.sparkSession, path).has("*"):
+    folder = Folder(payloads.sparkSession, path)
+    if folder.has("*"):
         raise FileExistsError(f"{path} already holds a download run")
     newest = first_per_group(payloads, ["symbol"], [F.desc("fetched_at"), F.desc("fetch_id")])
     answered = newest.where(F.col("payload").isNotNull())
     # Creating a file costs more than its bytes suggest, so the tasks must not be merged by size.
     files = fixed_partitions(answered, "fetch_id").select("symbol", "payload")
-    files.write.mode("append").partitionBy("symbol").text(path)
+    folder.create()
+    written = files.mapInArrow(partial(_write_documents, folder.uri()), "symbol string")
+    written.write.format("noop").mode("append").save()
 
 
 def scan_payloads(spark: SparkSession, path: str) -> DataFrame:
@@ -41,11 +55,12 @@ def scan_payloads(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(path)
     if not folder.has(_SYMBOL_FOLDERS):
         return empty_table(spark, schemas.QUOTE_PAYLOADS).select(*_LANDED_COLUMNS)
-    files = spark.read.schema("value string, symbol string").text(path, wholetext=True)
-    return files.select(
+    files = spark.read.schema("value string").text(path, wholetext=True, recursiveFileLookup=True)
+    location = _unquote(F.col("_metadata.file_path"))
+    name = F.replace(F.regexp_extract(location, _SYMBOL_IN_PATH, 1), F.lit(_MORE))
+    return files.where(F.col("_metadata.file_path").contains("/symbol=")).select(
         F.xxhash64("_metadata.file_path").alias("fetch_id"),
-        # A partition folder reads the empty string back as null.
-        F.coalesce("symbol", F.lit("")).alias("symbol"),
+        _unquote(name).alias("symbol"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
         F.col("value").alias("payload"),
     )
@@ -59,3 +74,24 @@ def scan_responses(spark: SparkSession, path: str) -> DataFrame:
     if Folder(spark, path).has(_SYMBOL_FOLDERS):
         return scan_payloads(spark, path)
     return use_all_cores(scan(spark, path, schemas.QUOTE_PAYLOADS))
+
+
+def _write_documents(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Files get their names only when complete, so a task that runs again leaves the same ones."""
+    files, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        for symbol, payload in zip(batch["symbol"].to_pylist(), batch["payload"]):
+            name = quote(symbol, safe="")
+            pieces = (name[at : at + _NAME_LENGTH] for at in range(0, len(name), _NAME_LENGTH))
+            folder = f"{root}/symbol={_MORE.join(pieces)}"
+            unfinished = f"{folder}/.{uuid.uuid4().hex}"
+            files.create_dir(folder)
+            with files.open_output_stream(unfinished) as stream:
+                stream.write(payload.as_buffer())
+            files.move(unfinished, f"{folder}/part-00000.json")
+        yield batch.select(["symbol"])
+
+
+def _unquote(text: Column) -> Column:
+    """Undo percent-encoding, in which a plus sign is itself. Text that is not encoded stays."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -21,6 +21,7 @@ STATUSES = {
     "malformed": [
         *("", " ", "<html></html>", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "\t"}'),
         *(GOOD[:-1], GOOD + "}", GOOD + "]", GOOD + " x", GOOD + GOOD, f"{GOOD},{GOOD}"),
+        *(GOOD + ',"barlab: end of document"', f'{{{"1" * 1200}: 1}}', f"[0{'1' * 1200}]"),
     ],
     "no_series": [
         *("{}", "null", "7", f"[{GOOD}]", f"{{{SERIES}: []}}", f'{{{SERIES}: "{{}}"}}'),
@@ -66,6 +67,19 @@ def test_odd_entries_do_not_spoil_their_neighbours(spark):
     assert ingest.audit_payloads(given.union(given)).first()[3:] == (6, 1, 5, day(0), day(4))
 
 
+def test_a_string_that_holds_json_is_no_entry(spark):
+    series = {"2024-01-01": json.dumps({"4. close": "7"}), "2024-01-02": {"4. close": "8"}}
+    bars = ingest.ingest(responses(spark, [json.dumps({SERIES_KEY: series})]))
+    assert values(bars, "close") == [None, 8]
+
+
+def test_a_huge_unquoted_number_spoils_only_its_field(spark):
+    digits = "0" * 1200
+    entry = f'{{"note": "a: 1{digits},", "4. close": 2.{digits}, "5. volume": 1{digits}}}'
+    bars = ingest.ingest(responses(spark, [f'{{{SERIES}: {{"2024-01-01": {entry}}}}}']))
+    assert values(bars, "close", "volume") == [(2, None)]
+
+
 def decode_plainly(body):
     """The status and the closes by date, by way of Python's own JSON parser."""
     try:
@@ -109,11 +123,13 @@ def test_randomly_damaged_documents_decode_as_in_python(spark):
 
 def test_symbols_survive_the_landing_folder_exactly(spark, tmp_path):
     symbols = ["007", "1e3", "A.B", "a.b", " A", "A\u00a0", "A/B", "A=B", "50%25", "_A", "null", ""]
+    symbols += ["__HIVE_DEFAULT_PARTITION__", "A+B", "..", "L" * 300, "é" * 99]
     rows = [quoted(symbol, {0: number}, number) for number, symbol in enumerate(symbols)]
     landing.land_payloads(frame(spark, rows, schemas.QUOTE_PAYLOADS), str(tmp_path))
     bars = ingest.ingest(landing.scan_responses(spark, str(tmp_path)))
     assert values(bars, "symbol", order=["close"]) == symbols
-    assert len(list(tmp_path.glob("symbol=*/part-*"))) == len(symbols)
+    landed = sorted(file.read_bytes() for file in tmp_path.glob("symbol=*/**/part-*"))
+    assert landed == sorted(row["payload"].encode() for row in rows)
 
 
 def test_only_the_latest_response_is_landed_even_if_it_is_bad(spark, tmp_path):
