@@ -1,6 +1,6 @@
 """Merge new bars into the stored ones, and renew only the analysis that they affect.
 
-Both tables are partitioned by year, so a night's responses rewrite only the years they reach.
+Both tables are partitioned by year and symbol bucket, and only the partitions reached are rewritten.
 """
 
 from collections.abc import Sequence
@@ -51,9 +51,9 @@ class BarMerge:
         """The changes that add a bar or alter its values."""
         return self.changes.where(F.col("action") != bars.CONFIRMED)
 
-    def merged(self, years: Sequence[int]) -> DataFrame:
-        """The bars as the commit will leave them, complete in those years."""
-        return bars.apply_changes(self.table.read(years), self.revised)
+    def merged(self, partitions: Sequence[int]) -> DataFrame:
+        """The bars as the commit will leave them, complete in those partitions."""
+        return bars.apply_changes(self.table.read(partitions), self.revised)
 
     def renewed_analysis(self) -> DataFrame:
         """The analysis rows that the changes affect, as they will be after the commit."""
@@ -71,13 +71,19 @@ class BarMerge:
         """
         if self.table.is_empty():
             return self.table.read()
-        needed = self._hold(years_to_renew(self.table.read(), self.revised))
-        demand = dict(needed.groupBy("year").count().collect())
-        quiet = [year for year, symbols in demand.items() if symbols <= BROADCAST_SYMBOLS_PER_YEAR]
-        wanted = F.broadcast(needed.where(F.col("year").isin(quiet)))
+        needed = self._hold(years_to_renew(self.table.read_buckets_of(self.revised), self.revised))
+        partitions = F.collect_set(self.table.partition_in(F.col("year")))
+        quiet_years, quiet, busy = [], [], []
+        for year, symbols, numbers in needed.groupBy("year").agg(F.count("*"), partitions).collect():
+            if symbols <= BROADCAST_SYMBOLS_PER_YEAR:
+                quiet_years.append(year)
+                quiet += numbers
+            else:
+                busy += numbers
+        wanted = F.broadcast(needed.where(F.col("year").isin(quiet_years)))
         dated = self.table.read(quiet).withColumn("year", F.year("date"))
         picked = dated.join(wanted, ["symbol", "year"], "left_semi").drop("year")
-        return picked.unionByName(self.table.read(sorted(demand.keys() - quiet)))
+        return picked.unionByName(self.table.read(busy))
 
 
 def open_bars(spark: SparkSession, path: str) -> KeyedTable:

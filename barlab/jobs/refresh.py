@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlab import schemas
 from barlab.operators.analysis import analyze
 from barlab.operators.bars import clean_bars
-from barlab.operators.ingest import delivered_bars, ingest
+from barlab.operators.ingest import ingest
 from barlab.sources import tables
 from barlab.sources.landing import scan_responses
 
@@ -24,12 +24,8 @@ def run_ingest(spark: SparkSession, responses_path: str, bars_path: str) -> Data
     Symbols without a usable response are lost; merge instead to keep them. If no bar came at all,
     the old table stays.
     """
-    responses = scan_responses(spark, responses_path)
-    bars = ingest(responses)
-    if not tables.write_bars(bars, bars_path, probe=delivered_bars(responses)):
+    if not tables.write_bars(ingest(scan_responses(spark, responses_path)), bars_path):
         _log.warning("no bars in %s; %s is left as it was", responses_path, bars_path)
-        if not tables.table_exists(spark, bars_path):
-            return bars.limit(0)
     return tables.scan_bars(spark, bars_path)
 
 

@@ -107,15 +107,12 @@ def fetch_run_report(payloads: DataFrame) -> DataFrame:
     )
 
 
-def fetch_health(
-    payloads: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
-) -> DataFrame:
-    """The provider's attempts, retries and failures in sliding windows, for a table or a stream."""
+def fetch_health(calls: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+    """The attempts, retries and failures among :func:`distinct_attempts`, in sliding windows."""
     status = F.col("status")
     attempts, delivered = F.count("*"), F.count_if(status == "ok")
     counts = (
-        distinct_attempts(payloads)
-        .groupBy(F.window("fetched_at", length, slide))
+        calls.groupBy(F.window("fetched_at", length, slide))
         .agg(
             attempts.alias("attempts"),
             F.count_if(F.col("attempt") > 1).alias("retries"),

@@ -62,6 +62,9 @@ STOCK_SPLITS = _table(
     old_shares=INT,
     announced_at=TIMESTAMP,
 )
+CASH_DIVIDENDS = _table(
+    notice_id=LONG, symbol=STRING, ex_date=DATE, amount=DOUBLE, announced_at=TIMESTAMP
+)
 BACKTEST_REQUESTS = _table(
     request_id=LONG,
     symbol=STRING,
@@ -87,6 +90,7 @@ INPUTS = {
     "tickers": TICKERS,
     "trading_days": TRADING_DAYS,
     "stock_splits": STOCK_SPLITS,
+    "cash_dividends": CASH_DIVIDENDS,
     "backtest_requests": BACKTEST_REQUESTS,
     "history_requests": HISTORY_REQUESTS,
     "watchlists": WATCHLISTS,
@@ -139,6 +143,8 @@ MONITORED_TRADES = _table(
 ALERTS = _table(
     watchlist_id=LONG, symbol=STRING, date=DATE, close=DOUBLE, target=DOUBLE, stop_loss=DOUBLE
 )
+ALERT_COVERAGE = _table(watchlist_id=LONG, symbol=STRING, since=DATE, until=DATE, batch=LONG)
+ATTEMPTS = _table(fetch_id=LONG, fetched_at=TIMESTAMP, attempt=INT, status=STRING)
 LINEAR_MODEL = _table(intercept=DOUBLE, coefficients=T.MapType(STRING, DOUBLE))
 SYMBOL_SKETCHES = _table(month=STRING, signal=STRING, bars=LONG, sketch=T.BinaryType())
 FETCH_HEALTH = _table(

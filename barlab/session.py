@@ -10,10 +10,6 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A century of daily bars fits a window's plain buffer, which is faster than the spilling one.
     "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
-    # A stream that takes rows however late never drops state, so keep that off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Bars compress well and cost much per row, so even small inputs are worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

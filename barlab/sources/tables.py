@@ -1,5 +1,6 @@
 """Reading Parquet tables with their declared schemas, and replacing tables whole."""
 
+import datetime as dt
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,19 @@ from pyspark.sql.types import StructType
 
 from barlab import schemas
 from barlab.sources.files import Folder
+from barlab.sources.scratch import checkpoint
 
 # Keeps a stream that has fallen far behind from taking its whole backlog as one batch.
 FILES_PER_BATCH = 10_000
 
+# The folder in which an upsert saves its rows, and the marker of an entry that is not yet applied.
+JOURNAL, PENDING = "_journal", "_PENDING"
+
 # What Spark leaves in a table's folder, after a finished write or an interrupted one.
 _DATA_ENTRIES = "{part-*.parquet,year=*,batch=*}"
-_TABLE_ENTRIES = f"{{{_DATA_ENTRIES},_SUCCESS,_temporary,_journal,.*.crc,.spark-staging-*}}"
+_TABLE_ENTRIES = (
+    f"{{{_DATA_ENTRIES},{JOURNAL},_BUCKETS_*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}}"
+)
 
 
 def scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -45,12 +52,27 @@ def scan_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def scan_bars(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table of typed bars."""
+    _require_settled(Folder(spark, path))
     return scan(spark, path, schemas.BARS)
 
 
-def scan_analysis(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored analysis table."""
-    return scan(spark, path, schemas.ANALYSIS)
+def scan_analysis(
+    spark: SparkSession, path: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """Read a stored analysis table, without opening the years before ``start`` or after ``end``."""
+    folder = Folder(spark, path)
+    _require_settled(folder)
+    if not ((start or end) and folder.has("year=*")):
+        return scan(spark, path, schemas.ANALYSIS)
+    rows = scan(spark, path, StructType([*schemas.ANALYSIS]).add("year", schemas.INT))
+    years = (start or dt.date.min).year, (end or dt.date.max).year
+    return rows.where(F.col("year").between(*years)).drop("year")
+
+
+def pending_entries(table: Folder) -> list[Folder]:
+    """The journal entries of upserts that stopped while they were changing the table."""
+    journal = table.child(JOURNAL)
+    return [entry for entry in map(journal.child, journal.names()) if entry.has(PENDING)]
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -63,43 +85,31 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return Folder(spark, path).has(_TABLE_ENTRIES)
 
 
-def replace_table(df: DataFrame, path: str, **options: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, by_year: bool = False, **options: str) -> DataFrame:
     """Replace the table at the path and return its rows as stored. Safe to repeat after a stop.
 
-    Only an earlier table with the same columns is ever replaced. Anything else at the path, such
-    as the job's own input, means that the path is a mistake.
+    An old table is touched only once all new rows have been computed and stored aside, so a job
+    that fails leaves it readable. Only a table with the same columns is ever replaced. Anything
+    else at the path, such as the job's own input, means that the path is a mistake.
     """
-    spark = df.sparkSession
-    folder = Folder(spark, path)
-    if folder.count("*") > folder.count(_TABLE_ENTRIES):
-        raise FileExistsError(f"{path} holds something other than a table")
-    if folder.has(_DATA_ENTRIES):
-        stored = spark.read.parquet(path, recursiveFileLookup=True).columns
-        if stored != df.columns:
-            raise FileExistsError(f"{path} holds another table, with columns {stored}")
-    df.write.mode("overwrite").options(**options).parquet(path)
-    return scan(spark, path, df.schema)
+    _replace(df, path, by_year, options)
+    return scan(df.sparkSession, path, df.schema)
 
 
-def write_bars(bars: DataFrame, path: str, probe: DataFrame | None = None) -> bool:
-    """Replace the bars table, unless there are no bars: a failed download must not erase it.
+def write_bars(bars: DataFrame, path: str) -> bool:
+    """Replace the bars table, unless that would erase it because a download brought no bars.
 
-    ``probe`` is a cheaper frame that is empty exactly when ``bars`` is, such as the bars before
-    their shuffle. Returns whether the table was replaced.
+    Returns whether the table was written.
     """
-    if (bars if probe is None else probe).isEmpty():
-        return False
-    replace_table(bars.select(*schemas.BARS.names), path)
-    return True
+    return _replace(bars.select(*schemas.BARS.names), path, False, {}, may_empty=False)
 
 
 def write_analysis(analysis: DataFrame, path: str) -> DataFrame:
-    """Replace the analysis table and return its rows as stored.
+    """Replace the analysis table, with a folder per year, and return its rows as stored.
 
-    Rows leave the analysis sorted by symbol and date, which lets readers skip row groups.
+    Files are sorted by symbol and date, which lets readers skip row groups too.
     """
-    replace_table(analysis.select(*schemas.ANALYSIS.names), path)
-    return scan_analysis(analysis.sparkSession, path)
+    return replace_table(analysis.select(*schemas.ANALYSIS.names), path, by_year=True)
 
 
 def save_bucketed(df: DataFrame, table: str, buckets: int) -> DataFrame:
@@ -117,3 +127,40 @@ def dataset_size(spark: SparkSession, path: str) -> DataFrame:
     """One row with ``size_mb``, the size of a table's data files. Their content is not read."""
     files = spark.read.format("binaryFile").load(path)
     return files.agg((F.sum("length") / 2**20).alias("size_mb"))
+
+
+def _replace(
+    df: DataFrame, path: str, by_year: bool, options: dict[str, str], may_empty: bool = True
+) -> bool:
+    spark = df.sparkSession
+    folder = Folder(spark, path)
+    if folder.count("*") > folder.count(_TABLE_ENTRIES):
+        raise FileExistsError(f"{path} holds something other than a table")
+
+    def write(rows: DataFrame) -> None:
+        if by_year:
+            dated = rows.withColumn("year", F.year("date"))
+            writer = dated.sortWithinPartitions("year", *schemas.BAR_KEY).write.partitionBy("year")
+            writer.mode("overwrite").options(partitionOverwriteMode="static", **options).parquet(path)
+            if folder.has(_DATA_ENTRIES):
+                return
+            # No rows make no year folder, yet a table needs one file that tells its columns.
+            rows = rows.limit(0)
+        rows.write.mode("overwrite").options(**options).parquet(path)
+
+    if not folder.has(_DATA_ENTRIES):
+        write(df)
+        return True
+    stored = spark.read.parquet(path, recursiveFileLookup=True).columns
+    if stored != df.columns:
+        raise FileExistsError(f"{path} holds another table, with columns {stored}")
+    complete = checkpoint(df)
+    wanted = may_empty or not complete.isEmpty()
+    if wanted:
+        write(complete)
+    return wanted
+
+
+def _require_settled(table: Folder) -> None:
+    if not table.is_file() and pending_entries(table):
+        raise RuntimeError(f"an upsert of {table.path} was stopped; run its job again to finish it")

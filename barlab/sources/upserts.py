@@ -1,5 +1,9 @@
 """Upserts into plain partitioned Parquet tables.
 
+Tables are partitioned by period and by a hash bucket, so a corrected bar costs one year of a few
+symbols. The session setting ``spark.barlab.buckets`` gives the number of buckets of a new table; by
+default there is one for every four cores of the cluster.
+
 An upsert rewrites only the partitions that it touches, with Spark's dynamic partition overwrite.
 That overwrite drops a partition before it moves the new one in, so the new content is first saved
 in a journal folder inside the table. Whoever opens the table next repeats an overwrite that was
@@ -9,28 +13,33 @@ cut short, and so a stop at any moment loses no row. A table takes one writer at
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from barlab import schemas
 from barlab.sources.files import Folder, OwnFolder
-from barlab.sources.tables import empty_table
+from barlab.sources.tables import JOURNAL, PENDING, empty_table, pending_entries
+
+BUCKETS_SETTING = "spark.barlab.buckets"
 
-_JOURNAL = "_journal"
-_PENDING = "_PENDING"
 _APPLIED = "_APPLIED"
 _EMPTIED = "_EMPTIED_"
+_BUCKETS = "_BUCKETS_"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns and key, and its partitioning: an integer SQL expression of the key."""
+    """A table's columns and key, and its partitioning, which must follow from the key.
+
+    The ``period`` is an integer SQL expression. Without ``bucket_by`` a period has one bucket.
+    """
 
     schema: StructType
     key: Sequence[str]
-    partition: str = "year"
-    partition_sql: str = "year(date)"
+    period: str = "year"
+    period_sql: str = "year(date)"
+    bucket_by: str | None = "symbol"
 
 
 TRACKED_BARS = Layout(schemas.TRACKED_BARS, schemas.BAR_KEY)
@@ -38,38 +47,39 @@ ANALYSIS = Layout(schemas.ANALYSIS, schemas.BAR_KEY)
 
 
 class KeyedTable:
-    """A table with one row per key, opened for writing. It is created by the first upsert."""
+    """A table with one row per key, opened for writing. It is created by the first upsert.
+
+    A partition goes by one number: its period times the number of buckets, plus its bucket.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark = spark
         self.layout = layout
         self._folder = Folder(spark, path)
-        self._journal = self._folder.child(_JOURNAL)
-        if self._folder.has("*.parquet"):
-            raise ValueError(f"{path} is not partitioned by {layout.partition}: cannot upsert")
-        for name in self._journal.names():
-            entry = self._journal.child(name)
-            if entry.has(_PENDING):
-                self._apply(entry)
+        self._journal = self._folder.child(JOURNAL)
+        self.buckets = self._settle_buckets()
+        for entry in pending_entries(self._folder):
+            self._apply(entry)
 
     def is_empty(self) -> bool:
         """Whether nothing has been stored yet."""
-        return not self._stored_partitions()
+        return not self._folder.has(f"{self.layout.period}=*")
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The rows as of now, of all partitions or the given ones. Read again after an upsert."""
-        schema, partition = self.layout.schema, self.layout.partition
-        if self.is_empty():
-            return empty_table(self.spark, schema)
-        on_disk = StructType([*schema, StructField(partition, schemas.INT)])
-        rows = self.spark.read.schema(on_disk).parquet(self._folder.path)
-        if partitions is not None:
-            rows = rows.where(F.col(partition).isin(list(partitions)))
-        return rows.select(*schema.names)
+        return self._read(f"{self.layout.period} * {self.buckets}L + bucket", partitions)
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """All periods of the buckets that these rows belong to."""
+        return self._read("bucket", [number % self.buckets for number in self.partitions_of(rows)])
+
+    def partition_in(self, period: Column) -> Column:
+        """The partition that holds a row's bucket in that period."""
+        return period.cast("long") * self.buckets + self._bucket()
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that rows with these keys belong to."""
-        found = rows.select(F.expr(self.layout.partition_sql)).distinct().collect()
+        found = rows.select(self.partition_in(F.expr(self.layout.period_sql))).distinct().collect()
         return [partition for (partition,) in found]
 
     def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
@@ -82,7 +92,7 @@ class KeyedTable:
         if withdrawn is not None:
             replaced = replaced.union(withdrawn.select(key))
         touched = [] if self.is_empty() else self.partitions_of(replaced)
-        at_risk = self._stored_partitions().intersection(touched)
+        at_risk = {number for number in touched if self._partition_folder(number).exists()}
         if not at_risk:
             self._overwrite_partitions(rows)
             return
@@ -93,35 +103,61 @@ class KeyedTable:
         if withdrawn is not None:
             for partition in at_risk.difference(self.partitions_of(self._saved_rows(entry))):
                 entry.mark(f"{_EMPTIED}{partition}")
-        entry.mark(_PENDING)
+        entry.mark(PENDING)
         self._apply(entry)
         entry.delete()
 
     def _apply(self, entry: Folder) -> None:
         rows = self._saved_rows(entry)
-        # Ranges spread a large partition over many tasks, yet leave it in few, ordered files.
-        ranges = [F.expr(self.layout.partition_sql), *self.layout.key]
-        self._overwrite_partitions(rows.repartitionByRange(*ranges))
+        self._overwrite_partitions(rows)
         # A dynamic overwrite passes over the partitions for which it has no rows.
         for marker in entry.names(f"{_EMPTIED}*"):
-            name = f"{self.layout.partition}={marker.removeprefix(_EMPTIED)}"
-            rows.limit(0).write.mode("overwrite").parquet(self._folder.child(name).path)
-        entry.rename(_PENDING, _APPLIED)
+            emptied = self._partition_folder(int(marker.removeprefix(_EMPTIED)))
+            rows.limit(0).write.mode("overwrite").parquet(emptied.path)
+        entry.rename(PENDING, _APPLIED)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
+        """Rows are gathered by partition, and a large one is spread over several tasks and files."""
         layout = self.layout
+        levels = {layout.period: F.expr(layout.period_sql), "bucket": self._bucket()}
         (
-            rows.select(*layout.schema.names, F.expr(layout.partition_sql).alias(layout.partition))
-            .sortWithinPartitions(layout.partition, *layout.key)
+            rows.select(*layout.schema.names)
+            .withColumns(levels)
+            .hint("rebalance", *levels)
+            .sortWithinPartitions(*levels, *layout.key)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(layout.partition)
+            .partitionBy(*levels)
             .parquet(self._folder.path)
         )
 
+    def _read(self, expression: str, wanted: Sequence[int] | None) -> DataFrame:
+        schema = self.layout.schema
+        if self.is_empty() or (wanted is not None and not wanted):
+            return empty_table(self.spark, schema)
+        levels = [StructField(name, schemas.INT) for name in (self.layout.period, "bucket")]
+        rows = self.spark.read.schema(StructType([*schema, *levels])).parquet(self._folder.path)
+        if wanted:
+            rows = rows.where(f"{expression} IN ({', '.join(map(str, set(wanted)))})")
+        return rows.select(*schema.names)
+
     def _saved_rows(self, entry: Folder) -> DataFrame:
         return self.spark.read.schema(self.layout.schema).parquet(entry.path)
 
-    def _stored_partitions(self) -> set[int]:
-        prefix = f"{self.layout.partition}="
-        return {int(name.removeprefix(prefix)) for name in self._folder.names(f"{prefix}*")}
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.layout.bucket_by or F.lit(0)), F.lit(self.buckets))
+
+    def _partition_folder(self, number: int) -> Folder:
+        period, bucket = divmod(number, self.buckets)
+        return self._folder.child(f"{self.layout.period}={period}/bucket={bucket}")
+
+    def _settle_buckets(self) -> int:
+        """The number of buckets, which a marker fixes for the life of the table."""
+        for marker in self._folder.names(f"{_BUCKETS}*"):
+            return int(marker.removeprefix(_BUCKETS))
+        if self._folder.has("*.parquet") or not self.is_empty():
+            raise ValueError(f"{self._folder.path} is not divided into buckets: cannot upsert")
+        usual = max(1, self.spark.sparkContext.defaultParallelism // 4)
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(usual))) if self.layout.bucket_by else 1
+        self._folder.mark(f"{_BUCKETS}{buckets}")
+        return buckets

@@ -1,5 +1,6 @@
 """A stream that gives each watchlist the Buy signals of the symbols added to it."""
 
+import datetime as dt
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from barlab import schemas
-from barlab.functions.periods import first_recent_date
+from barlab.functions.periods import first_recent_date, within
 from barlab.operators.selection import buy_levels
 from barlab.scaling.skew import shard_by_demand
 from barlab.settings import RECENT_DAYS
 from barlab.sources import tables
+from barlab.sources.scratch import staging
 from barlab.sources.tables import FILES_PER_BATCH, scan_stream
+from barlab.sources.upserts import KeyedTable, Layout
 from barlab.streaming.batches import for_each_batch
 
 LISTS_PER_SHARD = 1000
 
-_KEY = ["watchlist_id", "symbol", "date"]
+_KEY = ["watchlist_id", "symbol"]
+COVERAGE = Layout(schemas.ALERT_COVERAGE, _KEY, "period", period_sql="0", bucket_by="watchlist_id")
 _ON_DISK = StructType([*schemas.ALERTS, StructField("batch", schemas.LONG)])
 
 
@@ -33,27 +37,41 @@ def send_alerts(
 ) -> StreamingQuery:
     """Append the stored Buy signals of added symbols to the alerts table, each exactly once.
 
-    A batch owns one partition of the table and leaves out what the other partitions hold, so a
-    repeated batch replaces its own alerts and a repeated addition adds none.
+    A table beside the stream's checkpoint holds the date from which each list has had a symbol's
+    alerts, so a batch sends only those before it and reads no earlier alert. It owns one partition
+    of the alerts table, which it replaces if it is repeated.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        buys = buy_levels(tables.scan_analysis(spark, analysis_path))
-        sent = scan_alerts(spark, alerts_path).where(F.col("batch") != batch_id)
-        new = alerts_for(batch, buys).join(sent, _KEY, "left_anti")
-        tables.replace_table(new, posixpath.join(alerts_path, f"batch={batch_id}"))
+        session = batch.sparkSession
+        coverage = KeyedTable(session, posixpath.join(checkpoint_path, "coverage"), COVERAGE)
+        with staging(session, f"batch-{batch_id}") as hold:
+            watched = hold(watched_since(batch))
+            earlier = F.when(F.col("batch") == batch_id, F.col("until")).otherwise(F.col("since"))
+            known = coverage.read(coverage.partitions_of(watched))
+            spans = watched.join(known.select(*_KEY, earlier.alias("until")), _KEY, "left")
+            new = hold(spans.where(F.isnull("until") | (F.col("since") < F.col("until"))))
+            start = new.agg(F.min("since")).first()[0] or dt.date.max
+            buys = buy_levels(tables.scan_analysis(session, analysis_path, start))
+            own_partition = posixpath.join(alerts_path, f"batch={batch_id}")
+            tables.replace_table(alerts_for(new, buys), own_partition)
+            coverage.upsert(new.withColumn("batch", F.lit(batch_id).cast("long")))
 
     additions = scan_stream(spark, watchlists_path, schemas.WATCHLISTS, files_per_batch)
     return for_each_batch(additions, apply, checkpoint_path, interval)
 
 
-def alerts_for(additions: DataFrame, buys: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    """The Buy signals from ``days`` days before an addition on; all of them if its time is null."""
+def watched_since(additions: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
+    """Per list and symbol, ``days`` days before its first addition; ever since if a time is null."""
     since = F.coalesce(first_recent_date(F.col("added_at"), days), F.lit("0001-01-01").cast("date"))
-    watched = additions.groupBy("watchlist_id", "symbol").agg(F.min(since).alias("since"))
-    dealt, copies = shard_by_demand(watched, buys, "watchlist_id", LISTS_PER_SHARD)
-    alerts = dealt.join(copies, ["symbol", "shard"]).where(F.col("date") >= F.col("since"))
-    return alerts.select(*schemas.ALERTS.names)
+    return additions.groupBy(*_KEY).agg(F.min(since).alias("since"))
+
+
+def alerts_for(spans: DataFrame, buys: DataFrame) -> DataFrame:
+    """Each list's Buy signals of a symbol from ``since`` on, and before ``until`` if that is set."""
+    dealt, copies = shard_by_demand(spans, buys, "watchlist_id", LISTS_PER_SHARD)
+    due = within(F.col("date"), F.col("since"), F.date_sub("until", 1))
+    return dealt.join(copies, ["symbol", "shard"]).where(due).select(*schemas.ALERTS.names)
 
 
 def scan_alerts(spark: SparkSession, path: str) -> DataFrame:

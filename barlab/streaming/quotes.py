@@ -17,9 +17,7 @@ from barlab.sources.upserts import KeyedTable, Layout
 from barlab.streaming.batches import for_each_batch, with_staging
 
 CANDLES = Layout(schemas.CANDLES, schemas.BAR_KEY)
-BOARD = Layout(
-    schemas.QUOTE_BOARD, key=["symbol"], partition="bucket", partition_sql="pmod(hash(symbol), 16)"
-)
+BOARD = Layout(schemas.QUOTE_BOARD, key=["symbol"], period="period", period_sql="0")
 
 
 def keep_analysis(
@@ -60,7 +58,7 @@ def keep_weekly_candles(
     def apply(batch: DataFrame, hold: Hold) -> None:
         merge = BarMerge(tracked_bars(batch), bars_path, hold=hold)
         weeks = merge.revised.select("symbol", week_end("date").alias("week"))
-        edges = weeks.select(F.explode(F.array(F.date_sub("week", 6), "week")).alias("date"))
+        edges = weeks.withColumn("date", F.explode(F.array(F.date_sub("week", 6), "week")))
         bars = merge.merged(merge.table.partitions_of(edges)).withColumn("week", week_end("date"))
         candles = period_candles(bars.join(weeks, ["symbol", "week"], "left_semi"), [WEEKLY])
         KeyedTable(batch.sparkSession, candles_path, CANDLES).upsert(hold(candles))

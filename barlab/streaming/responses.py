@@ -1,11 +1,14 @@
 """Streams over the provider's responses: the bars table and the provider's health."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlab import schemas
 from barlab.jobs.merge import BarMerge
-from barlab.operators.ingest import fetch_health, ingest_tracked
+from barlab.operators.ingest import distinct_attempts, fetch_health, ingest_tracked
 from barlab.scaling.skew import use_all_cores
 from barlab.sources.scratch import Hold
 from barlab.sources.tables import FILES_PER_BATCH, scan_stream
@@ -15,8 +18,16 @@ from barlab.streaming.batches import for_each_batch, with_staging
 HEALTH = Layout(
     schemas.FETCH_HEALTH,
     key=["window_start"],
-    partition="month",
-    partition_sql="year(window_start) * 100 + month(window_start)",
+    period="month",
+    period_sql="year(window_start) * 100 + month(window_start)",
+    bucket_by=None,
+)
+ATTEMPTS = Layout(
+    schemas.ATTEMPTS,
+    key=["fetch_id"],
+    period="day",
+    period_sql="unix_date(date(fetched_at))",
+    bucket_by=None,
 )
 
 
@@ -48,13 +59,20 @@ def keep_fetch_health(
 ) -> StreamingQuery:
     """Keep the sliding-window counts of attempts and failures current.
 
-    Here Spark's state store does the counting. It keeps one id per attempt, since a repeat may come
-    at any time, and emits the new totals of the windows that changed.
+    A repeat may come at any time, so every attempt is kept, in a table by day beside the stream's
+    checkpoint. A batch recounts only the windows that it falls into.
     """
 
     @with_staging
-    def apply(windows: DataFrame, hold: Hold) -> None:
-        KeyedTable(windows.sparkSession, health_path, HEALTH).upsert(hold(windows))
+    def apply(batch: DataFrame, hold: Hold) -> None:
+        seen = KeyedTable(batch.sparkSession, posixpath.join(checkpoint_path, "attempts"), ATTEMPTS)
+        arrived = hold(distinct_attempts(use_all_cores(batch)))
+        seen.upsert(arrived)
+        touched = fetch_health(arrived)
+        ends = touched.select(F.explode(F.array("window_start", "window_end")).alias("fetched_at"))
+        recounted = fetch_health(seen.read(seen.partitions_of(ends)))
+        current = hold(recounted.join(touched, "window_start", "left_semi"))
+        KeyedTable(batch.sparkSession, health_path, HEALTH).upsert(current)
 
     responses = scan_stream(spark, responses_path, schemas.QUOTE_PAYLOADS, files_per_batch)
-    return for_each_batch(fetch_health(responses), apply, checkpoint_path, interval)
+    return for_each_batch(responses, apply, checkpoint_path, interval)

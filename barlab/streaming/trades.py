@@ -17,7 +17,7 @@ from barlab.sources.upserts import KeyedTable, Layout
 from barlab.streaming.batches import for_each_batch, with_staging
 
 TRADES = Layout(
-    schemas.MONITORED_TRADES, key=["symbol", "entry_date"], partition_sql="year(entry_date)"
+    schemas.MONITORED_TRADES, key=["symbol", "entry_date"], period_sql="year(entry_date)"
 )
 
 

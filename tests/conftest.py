@@ -9,6 +9,13 @@ from barlab.session import build_session
 from tests.odd_market import write_empty_market, write_odd_market
 
 
+class _Markets(dict):
+    """Looks up the sample folder only when a test asks for it."""
+
+    def __missing__(self, name):
+        return str(Path(os.environ["TEST_DATA_DIR"]) / {"sample": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -32,12 +39,10 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def markets(tmp_path_factory):
     """Data folders by name: realistic sample data, a market full of oddities, and no rows."""
-    folders = {
-        "sample": Path(os.environ["TEST_DATA_DIR"]) / "sf0.01",
-        "odd": write_odd_market(tmp_path_factory.mktemp("odd")),
-        "empty": write_empty_market(tmp_path_factory.mktemp("empty")),
-    }
-    return {name: str(folder) for name, folder in folders.items()}
+    return _Markets(
+        odd=str(write_odd_market(tmp_path_factory.mktemp("odd"))),
+        empty=str(write_empty_market(tmp_path_factory.mktemp("empty"))),
+    )
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -52,12 +57,15 @@ def setting(spark):
     before = {}
 
     def change(key, value):
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

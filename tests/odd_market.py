@@ -58,6 +58,7 @@ def write_odd_market(folder):
         "backtest_requests": _requests(symbols, chance),
         "history_requests": _requests(symbols, chance),
         "watchlists": _additions(symbols, chance),
+        "cash_dividends": _dividends(symbols),
     }
     for rows in tables.values():
         rows += chance.sample(rows, len(rows) // 10)
@@ -202,3 +203,10 @@ def _additions(symbols, chance):
         for _ in range(70)
     ]
     return [*rows, {"watchlist_id": 10, "symbol": "NOBARS"}, {"watchlist_id": 11, "symbol": "FLAT"}]
+
+
+def _dividends(symbols):
+    chance = random.Random(8)
+    amounts = [None, 0.0, -1.0, 0.1, 0.25, 0.5, 1.0, 1e6, float("nan"), float("inf")]
+    notices = _notices(symbols, chance)
+    return [notice | {"amount": chance.choice(amounts)} for notice in notices]

@@ -43,7 +43,7 @@ def test_refresh_replaces_both_tables_unless_no_bar_came(spark, land, stored):
     refresh.refresh(spark, land(quoted("B", {0: 2}), response("A", None, 2)), *stored)
     assert values(refresh.refresh(spark, nothing, *stored), "symbol", "close") == [("B", 2)]
     assert values(tables.scan_bars(spark, stored[0]), "symbol") == ["B"]
-    assert spark.read.parquet(stored[1]).schema == schemas.ANALYSIS
+    assert spark.read.parquet(stored[1], recursiveFileLookup=True).schema == schemas.ANALYSIS
 
 
 def test_refresh_tries_each_stage_once_more(spark, land, stored, fail_next):

@@ -4,10 +4,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from barlab import schemas
 from barlab.sources import scratch, tables
-from barlab.sources.upserts import KeyedTable, Layout
+from barlab.sources.upserts import BUCKETS_SETTING, KeyedTable, Layout
 from tests.builders import bars_frame, values
 
 LAYOUT = Layout(schemas.BARS, schemas.BAR_KEY)
@@ -52,18 +53,40 @@ def test_a_table_with_other_columns_is_not_replaced(spark, table, tmp_path):
 
 
 def test_size_is_that_of_the_data_files(spark, table, tmp_path):
-    on_disk = sum(file.stat().st_size for file in tmp_path.glob("bars/year=*/*.parquet"))
+    on_disk = sum(file.stat().st_size for file in tmp_path.glob("bars/year=*/*/*.parquet"))
     assert tables.dataset_size(spark, str(tmp_path / "bars")).first()[0] == on_disk / 2**20
 
 
 def test_an_upsert_rewrites_only_its_partitions(spark, table, tmp_path):
-    old_year = sorted(tmp_path.glob("bars/year=2023/*"))
+    old_year = sorted(tmp_path.glob("bars/year=2023/*/*"))
     table.upsert(bars_frame(spark, {"A": [40.0, 50.0]}, start=1))
     assert values(tables.scan_bars(spark, str(tmp_path / "bars")), "close") == [1, 2, 3, 40, 50]
-    assert sorted(tmp_path.glob("bars/year=2023/*")) == old_year
+    assert sorted(tmp_path.glob("bars/year=2023/*/*")) == old_year
     assert not list(tmp_path.glob("bars/_journal/*"))
 
 
+def test_a_correction_leaves_all_other_buckets_untouched(spark, tmp_path, setting):
+    setting(BUCKETS_SETTING, "4")
+    closes = {f"S{number:02}": [1.0, 2.0] for number in range(40)}
+    KeyedTable(spark, str(tmp_path), LAYOUT).upsert(bars_frame(spark, closes, start=-1))
+    before = set(tmp_path.glob("year=*/bucket=*/*.parquet"))
+
+    setting(BUCKETS_SETTING, "7")
+    table = KeyedTable(spark, str(tmp_path), LAYOUT)
+    table.upsert(bars_frame(spark, {"S00": [9.0]}, start=-1))
+    assert (len(before), sum(file.exists() for file in before)) == (8, 7)
+    assert values(table.read(), "close") == [9, 2] + [1, 2] * 39
+
+
+def test_a_failed_job_leaves_the_old_table_readable(spark, tmp_path):
+    tables.write_bars(bars_frame(spark, {"A": [1.0]}), str(tmp_path))
+    failing = F.when(F.col("close") > 0, F.raise_error("made-up failure")).cast("double")
+    broken = bars_frame(spark, {"B": [2.0]}).repartition(2).withColumn("close", failing)
+    with pytest.raises(Exception, match="made-up failure"):
+        tables.write_bars(broken, str(tmp_path))
+    assert values(tables.scan_bars(spark, str(tmp_path)), "symbol") == ["A"]
+
+
 def test_withdrawing_can_empty_a_partition(spark, table):
     table.upsert(bars_frame(spark, {}), withdrawn=bars_frame(spark, {"A": [0.0] * 3}, start=-2))
     assert values(table.read(), "close") == [4]
@@ -71,13 +94,16 @@ def test_withdrawing_can_empty_a_partition(spark, table):
 
 def test_a_stop_in_mid_overwrite_loses_nothing(spark, table, reopen, tmp_path, monkeypatch):
     def drop_and_stop(rows):
-        rows.limit(0).write.mode("overwrite").parquet(str(tmp_path / "bars" / "year=2024"))
+        (partition,) = tmp_path.glob("bars/year=2024/bucket=*")
+        rows.limit(0).write.mode("overwrite").parquet(str(partition))
         raise InterruptedError
 
     monkeypatch.setattr(table, "_overwrite_partitions", drop_and_stop)
     with pytest.raises(InterruptedError):
         table.upsert(bars_frame(spark, {"A": [40.0]}, start=1))
     assert values(table.read(), "close") == [1, 2]
+    with pytest.raises(RuntimeError, match="was stopped"):
+        tables.scan_bars(spark, str(tmp_path / "bars"))
 
     reopened = reopen()
     assert values(reopened.read(), "close") == [1, 2, 3, 40]
