@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from barlab.jobs import merge, nightly, pages, publish, refresh
+from barlab.jobs import merge, nightly, pages, publish, refresh, serve
 from barlab.plans.catalog import all_queries
 from barlab.session import build_session
 from barlab.streaming import alerts, quotes, responses, trades
@@ -38,6 +38,10 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery | None]] = {
     "history": pages.history_page,
     "backtest": pages.backtest_page,
     "recent": pages.recent_page,
+    "symbols": pages.catalog_page,
+    "signal-share": pages.signal_share_page,
+    "costs": pages.costs_page,
+    "serve": serve.serve_requests,
     "quarantine": publish.quarantine_bars,
     "export": publish.export_sorted_bars,
     "store-sketches": publish.store_symbol_sketches,

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlab.functions.periods import DAILY
 from barlab.operators import resample, selection, summary
-from barlab.operators.backtest import Accounting, backtest
-from barlab.settings import STOP_MULT, TARGET_MULT
+from barlab.operators.backtest import Accounting, backtest, backtest_with_costs
+from barlab.settings import COMMISSION, RECENT_DAYS, SPREAD, STOP_MULT, TARGET_MULT
 from barlab.sources.tables import dataset_size, scan_analysis
 
 
@@ -40,7 +40,7 @@ def backtest_page(
     symbol: str | None = None,
 ) -> DataFrame:
     """The backtest metrics of every symbol, or of one."""
-    analysis = scan_analysis(spark, analysis_path)
+    analysis = scan_analysis(spark, analysis_path, start, end)
     if symbol is not None:
         analysis = selection.filter_symbol(analysis, symbol)
     return backtest(analysis, start, end, target_mult, stop_mult, accounting)
@@ -48,4 +48,28 @@ def backtest_page(
 
 def recent_page(spark: SparkSession, analysis_path: str, as_of: dt.datetime) -> DataFrame:
     """The ten newest Buy signals of the 15 days before ``as_of``."""
-    return selection.latest_buys(scan_analysis(spark, analysis_path), as_of)
+    start = as_of.date() - dt.timedelta(days=RECENT_DAYS)
+    return selection.latest_buys(scan_analysis(spark, analysis_path, start), as_of)
+
+
+def catalog_page(spark: SparkSession, analysis_path: str) -> DataFrame:
+    """The symbols to choose from, each with its first and last date."""
+    return summary.symbol_catalog(scan_analysis(spark, analysis_path))
+
+
+def signal_share_page(
+    spark: SparkSession,
+    analysis_path: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """The percentage of each symbol's bars in a date range that carry each signal."""
+    analysis = scan_analysis(spark, analysis_path, start, end)
+    return summary.signal_share(selection.filter_date_range(analysis, start, end))
+
+
+def costs_page(
+    spark: SparkSession, analysis_path: str, commission: float = COMMISSION, spread: float = SPREAD
+) -> DataFrame:
+    """Every symbol's backtest after commissions and the spread."""
+    return backtest_with_costs(scan_analysis(spark, analysis_path), commission, spread)

@@ -27,7 +27,7 @@ def with_indicators(
         .transform(indicators.true_range)
         .transform(indicators.gain_loss)
         .transform(indicators.close_rising)
-        .transform(indicators.volume_above_average, setup.volume_period)
+        .transform(indicators.volume_above_average, setup.volume_period, setup.volume_margin)
         .transform(indicators.sma, sma_periods or (setup.short_period, setup.long_period))
         .transform(indicators.atr, setup.atr_period)
         .transform(indicators.rsi, setup.rsi_period)

@@ -12,12 +12,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlab.functions.numbers import or_zero, percent
+from barlab.functions.numbers import above, change, or_zero, percent
 from barlab.operators import histories
 from barlab.operators.selection import filter_date_range
 from barlab.operators.trades import played_trades, unpack_trades
 from barlab.schemas import BAR_KEY
-from barlab.settings import LOSS, OPEN, STOP_MULT, TARGET_MULT, WIN
+from barlab.settings import COMMISSION, LOSS, OPEN, SPREAD, STOP_MULT, TARGET_MULT, WIN
 
 Accounting = Literal["bar", "trade"]
 
@@ -25,6 +25,8 @@ COUNTS = ("total_trades", "win_trades", "loss_trades", "open_trades", "win_rate"
 PAYOFF = ("avg_win", "avg_loss", "profit_factor")
 RETURNS = ("total_return", "avg_return_per_trade")
 METRICS = (*COUNTS, *PAYOFF, *RETURNS)
+BOOKINGS = ("entry_price", "outcome", "trade_return")
+LEDGER = ("date", "signal", "close", *BOOKINGS)
 
 
 def backtest(
@@ -52,6 +54,58 @@ def backtest(
     return trade_metrics(trades, also=[hidden.alias("hidden_trades")])
 
 
+def backtest_with_costs(
+    analysis: DataFrame, commission: float = COMMISSION, spread: float = SPREAD
+) -> DataFrame:
+    """Every symbol's metrics by trade, after a commission on each fill and half the spread on it.
+
+    Costs change only the returns; wins and losses still go by the level reached. ``turned_trades``
+    counts the gains that costs wipe out, and ``survives`` tells whether the total stays positive.
+    """
+    if not (0 <= commission < 1 and 0 <= spread < 2):
+        raise ValueError("costs must not be negative, nor take all of a sale")
+    packed = histories.with_blocks(histories.pack_analysis(analysis))
+    trades = unpack_trades(packed, played_trades(), keep_idle=True)
+    paid = F.col("entry_price") * (1 + spread / 2) * (1 + commission)
+    received = F.col("exit_price") * (1 - spread / 2) * (1 - commission)
+    net = trades.withColumns({"gross": F.col("trade_return"), "trade_return": change(received, paid)})
+    turned = above(F.col("gross"), 0) & ~above(F.col("trade_return"), 0)
+    also = [or_zero(F.sum("gross")).alias("gross_return"), F.count_if(turned).alias("turned_trades")]
+    return trade_metrics(net, also=also).withColumn("survives", above(F.col("total_return"), 0))
+
+
+def played_ledger(
+    analysis: DataFrame,
+    target_mult: Column | float = TARGET_MULT,
+    stop_mult: Column | float = STOP_MULT,
+    keys: Sequence[str] = ("symbol",),
+) -> DataFrame:
+    """Play each key's trades and book them as :func:`backtest_ledger` does, but without a join.
+
+    Every bar joins the trades as one of no length and no entry date, over which any real one wins.
+    """
+
+    def stand_in(number: Column) -> Column:
+        levels = [F.lit(None).cast("double").alias(name) for name in ("target", "stop_loss")]
+        return F.struct(number.alias("entry"), *levels, number.alias("exit"))
+
+    packed = histories.with_blocks(histories.pack_analysis(analysis, ["signal"], keys))
+    every_bar = F.transform(F.sequence(F.lit(1), F.size("bars")), stand_in)
+    exits = unpack_trades(
+        packed.withColumn("bar_count", F.size("bars")),
+        F.concat(played_trades(target_mult, stop_mult), every_bar),
+        [*keys, "bar_count"],
+    )
+    opens = F.col("exit_bar.buy") & (F.col("exit") < F.col("bar_count"))
+    bar = {
+        "signal": F.col("exit_bar.signal"),
+        "entry_price": F.when(opens, F.col("close")),
+        "entry_date": F.when(F.col("bars_held") > 0, F.col("entry_date")),
+    }
+    booked = collapse_exits(exits.withColumns(bar), [*keys, "signal", "close", "entry_price"])
+    return _zero_where_idle(booked.withColumnRenamed("exit_date", "date")).select(*keys, *LEDGER)
+
+
 def collapse_exits(trades: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """One result per exit bar: that of the trade entered last."""
     return trades.groupBy(*keys, "exit_date").agg(
@@ -67,14 +121,7 @@ def backtest_ledger(bars: DataFrame, trades: DataFrame) -> DataFrame:
     entries = trades.select("symbol", F.col("entry_date").alias("date"), "entry_price")
     exits = collapse_exits(trades).withColumnRenamed("exit_date", "date")
     booked = bars.join(entries, list(BAR_KEY), "left").join(exits, list(BAR_KEY), "left")
-    result = F.when(F.col("outcome").isNotNull(), F.col("trade_return")).otherwise(0.0)
-    return booked.withColumns(
-        {
-            "entry_price": or_zero("entry_price"),
-            "outcome": or_zero("outcome"),
-            "trade_return": result,
-        }
-    )
+    return _zero_where_idle(booked)
 
 
 def outcome_counts() -> list[Column]:
@@ -136,3 +183,8 @@ def trade_payoff(results: DataFrame) -> DataFrame:
 def trade_returns(results: DataFrame) -> DataFrame:
     """Per symbol: the summed return, in total and per closed trade."""
     return trade_metrics(results).select("symbol", *RETURNS)
+
+
+def _zero_where_idle(booked: DataFrame) -> DataFrame:
+    result = F.when(F.col("outcome").isNotNull(), F.col("trade_return")).otherwise(0.0)
+    return booked.withColumns(dict(zip(BOOKINGS, [or_zero("entry_price"), or_zero("outcome"), result])))

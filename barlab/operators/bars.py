@@ -55,6 +55,11 @@ def clean_bars(raw: DataFrame) -> DataFrame:
     return tracked_bars(raw).select(*schemas.BARS.names)
 
 
+def delivered_dates(raw: DataFrame) -> DataFrame:
+    """The symbol and valid date of every delivery, for questions that need no bar's values."""
+    return raw.select("symbol", parse_date(F.col("date_text")).alias("date")).dropna(subset="date")
+
+
 def tag_symbol(df: DataFrame, symbol: str) -> DataFrame:
     """Label the rows of a single-symbol feed with their ticker."""
     return df.withColumn("symbol", F.lit(symbol))

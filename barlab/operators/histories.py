@@ -67,8 +67,13 @@ def bars_through(date: Column) -> Column:
     return F.aggregate(F.expr(_HALVING_STEPS), F.lit(0), advance)
 
 
-def first_touch(after: Column, target: Column, stop_loss: Column) -> Column:
-    """The number of the first bar past bar ``after`` that reaches a level; null if none does."""
+def first_touch(
+    after: Column, target: Column, stop_loss: Column, last: Column | None = None
+) -> Column:
+    """The number of the first bar past bar ``after`` that reaches a level; null if none does.
+
+    With a ``last`` bar of interest, the search may give up anywhere beyond it.
+    """
 
     def touches(span: Column) -> Column:
         return at_least(span["high"], target) | at_most(span["low"], stop_loss)
@@ -81,7 +86,8 @@ def first_touch(after: Column, target: Column, stop_loss: Column) -> Column:
         return _first(blocks, lambda it: F.when((it["start"] > after) & touches(it), it["start"]))
 
     near = F.slice("blocks", F.ceil(after / BLOCK).cast("int") + 1, _NEAR_BLOCKS)
-    later_start = F.coalesce(touching_block(near), touching_block(F.col("blocks")))
+    far = F.col("blocks") if last is None else F.slice("blocks", 1, F.ceil(last / BLOCK).cast("int"))
+    later_start = F.coalesce(touching_block(near), touching_block(far))
     return F.coalesce(touching_bar(after + 1), touching_bar(later_start))
 
 

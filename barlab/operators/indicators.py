@@ -75,10 +75,12 @@ def rsi(df: DataFrame, period: int = STANDARD.rsi_period) -> DataFrame:
     return df.withColumn("rsi", relative_strength(gain, loss))
 
 
-def volume_above_average(df: DataFrame, period: int = STANDARD.volume_period) -> DataFrame:
+def volume_above_average(
+    df: DataFrame, period: int = STANDARD.volume_period, margin: float = STANDARD.volume_margin
+) -> DataFrame:
     """Add ``avg_volume``, which includes the bar itself, and whether the volume is above it."""
     averaged = df.withColumn("avg_volume", F.avg("volume").over(trailing(period)))
-    return averaged.withColumn("volume_above", above(F.col("volume"), F.col("avg_volume")))
+    return averaged.withColumn("volume_above", F.col("volume") - F.col("avg_volume") > margin)
 
 
 def close_rising(df: DataFrame) -> DataFrame:

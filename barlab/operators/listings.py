@@ -1,9 +1,11 @@
-"""What happens to listings: sectors, stock splits and renames."""
+"""What happens to listings: sectors, stock splits, dividends and renames."""
+
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlab.functions.numbers import or_zero
+from barlab.functions.numbers import TOLERANCE, or_zero
 from barlab.functions.periods import within
 from barlab.scaling.graphs import chain_ends
 from barlab.scaling.ranking import first_per_group
@@ -23,11 +25,7 @@ def split_factors(notices: DataFrame) -> DataFrame:
 
     Only the latest notice for a symbol and date counts, and an unusable one cancels the split.
     """
-    dated = notices.where(F.col("ex_date").isNotNull())
-    newest_first = [F.desc("announced_at"), F.desc("notice_id")]
-    splits = first_per_group(dated, ["symbol", "ex_date"], newest_first).where(
-        (F.col("new_shares") > 0) & (F.col("old_shares") > 0)
-    )
+    splits = _latest(notices).where((F.col("new_shares") > 0) & (F.col("old_shares") > 0))
     backwards = Window.partitionBy("symbol").orderBy(F.desc("ex_date"))
     return splits.select(
         "symbol",
@@ -39,16 +37,40 @@ def split_factors(notices: DataFrame) -> DataFrame:
 
 def split_adjusted_bars(bars: DataFrame, notices: DataFrame) -> DataFrame:
     """Prices and volumes restated in today's shares, so that splits do not look like crashes."""
-    ranges = split_factors(notices).withColumnRenamed("symbol", "split_symbol")
-    applies = (F.col("symbol") == F.col("split_symbol")) & within(
-        F.col("date"), F.col("first_date"), F.col("last_date")
-    )
-    factor = F.coalesce("factor", F.lit(1.0))
-    return bars.join(ranges, applies, "left").select(
+    return _with_factor(bars, notices).select(
         *BAR_KEY,
-        factor.alias("factor"),
-        *(F.try_divide(name, factor).alias(name) for name in PRICES),
-        (F.col("volume") * factor).alias("volume"),
+        "factor",
+        *(F.try_divide(name, "factor").alias(name) for name in PRICES),
+        (F.col("volume") * F.col("factor")).alias("volume"),
+    )
+
+
+def total_return_bars(bars: DataFrame, splits: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Prices adjusted for splits and then for cash dividends, as if these had been reinvested.
+
+    A dividend lowers all earlier prices by its yield on the last positive close before its ex-date.
+    Only the latest notice for a date counts. One without such a close, without a positive amount or
+    with an amount of the whole price or more is no dividend. Dividends are sorted in among their
+    symbol's bars, so there is no range join.
+    """
+    paid = _latest(dividends).where((F.col("amount") > 0) & (F.col("amount") < math.inf))
+    paid = _with_factor(paid.select("symbol", F.col("ex_date").alias("date"), "amount"), splits)
+    events = split_adjusted_bars(bars, splits).unionByName(paid, allowMissingColumns=True)
+
+    is_bar, own = F.isnull("amount"), Window.partitionBy("symbol")
+    price = F.last(F.when(F.col("close") > 0, F.col("close")), ignorenulls=True)
+    rate = F.try_divide("amount", F.col("factor") * price.over(own.orderBy("date", is_bar)))
+    kept = F.when(F.col("rate") <= 1 - TOLERANCE, 1 - F.col("rate")).otherwise(1.0)
+    later = F.product(kept).over(own.orderBy(F.desc("date"), is_bar.desc()))
+    return (
+        events.withColumn("rate", rate)
+        .withColumn("dividend_factor", later)
+        .where(is_bar)
+        .select(
+            *[*BAR_KEY, F.col("factor").alias("split_factor"), "dividend_factor"],
+            *((F.col(name) * F.col("dividend_factor")).alias(name) for name in PRICES),
+            "volume",
+        )
     )
 
 
@@ -74,3 +96,18 @@ def stitch_renamed_symbols(bars: DataFrame, tickers: DataFrame) -> DataFrame:
         "volume",
     )
     return first_per_group(candidates, ["current_symbol", "date"], ["hops", "source_symbol"])
+
+
+def _latest(notices: DataFrame) -> DataFrame:
+    newest_first = [F.desc("announced_at"), F.desc("notice_id")]
+    return first_per_group(notices.dropna(subset="ex_date"), ["symbol", "ex_date"], newest_first)
+
+
+def _with_factor(dated: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add the ``factor`` of all the symbol's splits after each row's date."""
+    ranges = split_factors(splits).withColumnRenamed("symbol", "split_symbol")
+    applies = (F.col("symbol") == F.col("split_symbol")) & within(
+        F.col("date"), F.col("first_date"), F.col("last_date")
+    )
+    factor = F.coalesce("factor", F.lit(1.0)).alias("factor")
+    return dated.join(ranges, applies, "left").select(*dated.columns, factor)

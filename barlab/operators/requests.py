@@ -11,13 +11,16 @@ from barlab import schemas
 from barlab.functions.numbers import or_zero
 from barlab.functions.periods import DAILY, MONTHLY, WEEKLY, within
 from barlab.operators import histories
-from barlab.operators.backtest import METRICS, metrics_by_bar
+from barlab.operators.backtest import BOOKINGS, METRICS, metrics_by_bar, played_ledger
 from barlab.operators.indicators import pct_return
 from barlab.operators.resample import RESAMPLED_VALUES, resample
+from barlab.operators.selection import PRICE_LINES, unpivot_price_lines
+from barlab.operators.signal_studies import run_prices, signal_runs
 from barlab.operators.summary import shares_of_counts
 from barlab.operators.trades import played_trades, unpack_trades
-from barlab.scaling.skew import shard_by_demand
+from barlab.scaling.skew import fixed_partitions, large_groups, one_of
 from barlab.settings import SIGNALS, STOP_MULT, STOP_MULT_RANGE, TARGET_MULT, TARGET_MULT_RANGE
+from barlab.sources.scratch import checkpoint
 
 # Requests per shard: for those that go through all the bars in range, and for those that do not.
 SCANS_PER_SHARD = 32
@@ -25,6 +28,7 @@ LOOKUPS_PER_SHARD = 50_000
 
 _SHARD = ["symbol", "shard"]
 _REQUEST = [*_SHARD, "request_id"]
+_MULTIPLIERS = ["target_mult", "stop_mult"]
 
 
 def daily_history(
@@ -32,7 +36,7 @@ def daily_history(
 ) -> DataFrame:
     """The analysed bars of every daily request, numbered from the newest."""
     daily = requests.where(F.coalesce("timeframe", F.lit(DAILY)) == DAILY)
-    rows = _requested_rows(analysis, daily, per_shard)
+    rows = _requested_rows(pct_return(analysis), daily, per_shard)
     return rows.select("request_id", _newest_first(), *schemas.ANALYSIS.names, "pct_return")
 
 
@@ -41,64 +45,97 @@ def resampled_history(
 ) -> DataFrame:
     """The periods of every weekly or monthly request, built from the bars in its range only."""
     wanted = requests.where(F.col("timeframe").isin(WEEKLY, MONTHLY))
-    rows = resample(_requested_rows(analysis, wanted, per_shard), _REQUEST)
+    rows = resample(_requested_rows(pct_return(analysis), wanted, per_shard), _REQUEST)
     return rows.select(
         "request_id", _newest_first(), "symbol", "timeframe", "date", *RESAMPLED_VALUES
     )
 
 
+def requested_price_lines(analysis: DataFrame, requests: DataFrame) -> DataFrame:
+    """The chart lines of every history request, in long form and in the timeframe asked for."""
+    keys = ["request_id", "symbol", "timeframe", "date"]
+    daily = daily_history(analysis, requests).withColumn("timeframe", F.lit(DAILY))
+    periods = resampled_history(analysis, requests).select(*keys, *PRICE_LINES)
+    return unpivot_price_lines(periods.union(daily.select(periods.columns)), keys)
+
+
+def has_allowed_multipliers() -> Column:
+    """Whether each of a request's multipliers is either unset or within its allowed range."""
+    target, stop = _multipliers().values()
+    return target.between(*TARGET_MULT_RANGE) & stop.between(*STOP_MULT_RANGE)
+
+
 def checked_multipliers(requests: DataFrame) -> DataFrame:
     """Fill in the default multipliers, and drop the requests with one outside its allowed range."""
-    filled = requests.withColumns(
-        {
-            "target_mult": F.coalesce("target_mult", F.lit(TARGET_MULT)),
-            "stop_mult": F.coalesce("stop_mult", F.lit(STOP_MULT)),
-        }
-    )
-    return filled.where(
-        F.col("target_mult").between(*TARGET_MULT_RANGE)
-        & F.col("stop_mult").between(*STOP_MULT_RANGE)
-    )
+    return requests.where(has_allowed_multipliers()).withColumns(_multipliers())
 
 
 def requested_backtests(
     analysis: DataFrame, requests: DataFrame, per_shard: int = SCANS_PER_SHARD
 ) -> DataFrame:
-    """The metrics, counted by bar, of every request with allowed multipliers."""
-    packed = histories.with_blocks(histories.pack_analysis(analysis))
-    dealt, copies = _deal(checked_multipliers(requests), packed, per_shard)
+    """The metrics, counted by bar, of every request with allowed multipliers.
+
+    Only requested symbols are packed, and requests with equal settings are played once.
+    """
+    setting = F.struct("symbol", "start_date", "end_date", *_MULTIPLIERS).alias("setting")
+    asked = checkpoint(checked_multipliers(requests).select("request_id", setting).distinct())
+    dealt = _deal(asked.select("setting", "setting.*").distinct(), "setting", per_shard)
+    wanted = analysis.join(asked.select("setting.symbol").distinct(), "symbol", "left_semi")
+    packed = histories.with_blocks(histories.pack_analysis(wanted))
+    copies = fixed_partitions(packed.join(dealt.select(_SHARD).distinct(), "symbol"), *_SHARD)
     start, end = F.col("start_date"), F.col("end_date")
     skipped = histories.bars_through(F.date_sub(start, 1))
     last = F.when(end.isNull(), F.array_size("bars")).otherwise(histories.bars_through(end))
     placed = (
-        dealt.join(copies, _SHARD, "left")
+        fixed_partitions(dealt, *_SHARD)
+        .join(copies, _SHARD, "left")
         .withColumns({"first": skipped + 1, "last": or_zero(last)})
         .withColumn("bar_count", F.greatest(F.col("last") - F.col("first") + 1, F.lit(0)))
     )
-    settings = ["target_mult", "stop_mult"]
-    keys = [*_REQUEST, *settings, "bar_count"]
+    keys = [*_SHARD, "setting", "bar_count"]
     trades = played_trades(F.col("target_mult"), F.col("stop_mult"), F.col("first"), F.col("last"))
     metrics = metrics_by_bar(unpack_trades(placed, trades, keys, keep_idle=True), keys)
     bars = F.col("bar_count").cast("long").alias("bars")
-    return metrics.select("request_id", "symbol", *settings, bars, *METRICS)
+    multipliers = [f"setting.{name}" for name in _MULTIPLIERS]
+    # Stored, so that Spark can split the partition of a setting that very many requests share.
+    answered = asked.join(checkpoint(metrics), "setting")
+    return answered.select("request_id", "symbol", *multipliers, bars, *METRICS)
+
+
+def requested_ledgers(
+    analysis: DataFrame, requests: DataFrame, per_shard: int = SCANS_PER_SHARD
+) -> DataFrame:
+    """Every bar of every allowed backtest request, with the runs and trades of its range alone."""
+    rows = _requested_rows(analysis, checked_multipliers(requests), per_shard)
+    ledger = played_ledger(rows, *map(F.col, _MULTIPLIERS), [*_REQUEST, *_MULTIPLIERS])
+    return run_prices(signal_runs(ledger, _REQUEST), _REQUEST).select(
+        *["request_id", "symbol", "date", "signal", "close"],
+        *["signal_change", "run_id", "buy_price", "sell_price", *BOOKINGS],
+    )
 
 
 def requested_signal_shares(
     analysis: DataFrame, requests: DataFrame, per_shard: int = LOOKUPS_PER_SHARD
 ) -> DataFrame:
-    """Per request and signal: the number of bars in range, and their percentage.
+    """Per request and signal: the number of bars in range, and their percentage."""
+    return shares_of_counts(requested_signal_counts(analysis, requests, per_shard))
+
+
+def requested_signal_counts(
+    analysis: DataFrame, requests: DataFrame, per_shard: int = LOOKUPS_PER_SHARD
+) -> DataFrame:
+    """Per request, a column for each signal with its number of bars in range.
 
     A request never meets its bars. Its two ends are sorted in among them, and its counts are the
     running counts at one end less those at the other.
     """
-    dealt, bars = _deal(requests, analysis.select("symbol", "date", "signal"), per_shard)
+    dealt, bars = _with_bars(requests, analysis.select("symbol", "date", "signal"), per_shard)
 
-    def boundary(bound: str, default: str, side: int) -> Column:
-        date = F.coalesce(bound, F.lit(default).cast("date"))
+    def boundary(date: Column, side: int) -> Column:
         return F.struct(date.alias("date"), F.lit(side).alias("side"))
 
     # On equal dates a start (-1) sorts before the bar (0) and an end (1) after it.
-    ends = F.array(boundary("start_date", "0001-01-01", -1), boundary("end_date", "9999-12-31", 1))
+    ends = F.array(*map(boundary, _closed_range(), (-1, 1)))
     events = bars.withColumn("side", F.lit(0)).unionByName(
         dealt.select(*_REQUEST, F.inline(ends)), allowMissingColumns=True
     )
@@ -110,19 +147,42 @@ def requested_signal_shares(
         .groupBy(*_REQUEST)
         .agg(*(F.sum(F.col("side") * F.col(signal)).alias(signal) for signal in SIGNALS))
     )
-    return shares_of_counts(counts.select("request_id", "symbol", *SIGNALS))
+    # A reversed range comes out negative.
+    inside = (F.greatest(signal, F.lit(0)).alias(signal) for signal in SIGNALS)
+    return counts.select("request_id", "symbol", *inside)
+
+
+def _multipliers() -> dict[str, Column]:
+    defaults = zip(_MULTIPLIERS, (TARGET_MULT, STOP_MULT))
+    return {name: F.coalesce(name, F.lit(default)) for name, default in defaults}
+
+
+def _closed_range() -> list[Column]:
+    ends = {"start_date": "0001-01-01", "end_date": "9999-12-31"}
+    return [F.coalesce(name, F.lit(default).cast("date")) for name, default in ends.items()]
+
+
+def _deal(requests: DataFrame, key: str, per_shard: int) -> DataFrame:
+    """Add a ``shard`` that about ``per_shard`` of a symbol's requests share."""
+    popular = large_groups(requests, ["symbol"], per_shard, "shards")
+    return requests.join(popular, "symbol", "left").withColumn("shard", one_of("shards", key))
 
 
-def _deal(requests: DataFrame, rows: DataFrame, per_shard: int) -> tuple[DataFrame, DataFrame]:
-    distinct = requests.drop("requested_at").distinct()
-    return shard_by_demand(distinct, rows, "request_id", per_shard)
+def _with_bars(requests: DataFrame, bars: DataFrame, per_shard: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct requests in shards, and for each shard a copy of the bars that it reaches."""
+    dealt = _deal(checkpoint(requests.drop("requested_at").distinct()), "request_id", per_shard)
+    start, end = _closed_range()
+    reach = dealt.groupBy(*_SHARD).agg(F.min(start).alias("from"), F.max(end).alias("to"))
+    copies = bars.join(reach, "symbol").where(F.col("date").between(F.col("from"), F.col("to")))
+    return dealt, copies.drop("from", "to")
 
 
-def _requested_rows(analysis: DataFrame, requests: DataFrame, per_shard: int) -> DataFrame:
-    """Each request with the bars in its range. Returns come from the symbol's whole history."""
-    dealt, bars = _deal(requests, pct_return(analysis), per_shard)
+def _requested_rows(bars: DataFrame, requests: DataFrame, per_shard: int) -> DataFrame:
+    """Each request with the bars in its range."""
+    dealt, copies = _with_bars(requests, bars, per_shard)
     in_range = within(F.col("date"), F.col("start_date"), F.col("end_date"))
-    return dealt.join(bars, _SHARD).where(in_range)
+    met = fixed_partitions(dealt, *_SHARD).join(fixed_partitions(copies, *_SHARD), _SHARD)
+    return met.where(in_range)
 
 
 def _newest_first() -> Column:

@@ -4,6 +4,7 @@ Filter dates only after the indicators are computed: they need the history befor
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,6 +72,6 @@ def sort_by_date(df: DataFrame, ascending: bool = False) -> DataFrame:
     return df.orderBy(F.asc("date") if ascending else F.desc("date"), "symbol")
 
 
-def unpivot_price_lines(df: DataFrame) -> DataFrame:
+def unpivot_price_lines(df: DataFrame, keys: Sequence[str] = BAR_KEY) -> DataFrame:
     """The close and both moving averages in long form, as a line chart takes them."""
-    return df.unpivot(list(BAR_KEY), list(PRICE_LINES), "indicator", "price")
+    return df.unpivot(list(keys), list(PRICE_LINES), "indicator", "price")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlab.functions.numbers import above, below, change, percent
-from barlab.functions.series import by_date, following, previous, so_far, whole_history
+from barlab.functions.series import by_date, following, previous, whole_history
 from barlab.operators.analysis import buy_conditions, with_indicators
 from barlab.scaling.medians import exact_medians
 from barlab.schemas import BAR_KEY
@@ -27,16 +27,18 @@ def signal_prices(analysis: DataFrame) -> DataFrame:
     )
 
 
-def signal_runs(analysis: DataFrame) -> DataFrame:
-    """Add ``signal_change`` and ``run_id``, which numbers each symbol's stretches of one signal."""
-    changed = analysis.withColumn("signal_change", ~F.col("signal").eqNullSafe(previous("signal")))
-    return changed.withColumn("run_id", F.count_if("signal_change").over(so_far()))
+def signal_runs(analysis: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Add ``signal_change`` and ``run_id``, which numbers each key's stretches of one signal."""
+    in_order = Window.partitionBy(*keys).orderBy("date")
+    differs = ~F.col("signal").eqNullSafe(F.lag("signal").over(in_order))
+    runs = F.count_if("signal_change").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return analysis.withColumn("signal_change", differs).withColumn("run_id", runs)
 
 
-def run_prices(runs: DataFrame) -> DataFrame:
+def run_prices(runs: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Give every bar of a Buy run the run's first close, and of a Sell run its last close."""
     run = (
-        Window.partitionBy("symbol", "run_id")
+        Window.partitionBy(*keys, "run_id")
         .orderBy("date")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )

@@ -52,15 +52,15 @@ def played_trades(
 
     Each is a struct of the bar numbers ``entry`` and ``exit``, ``target`` and ``stop_loss``.
     """
-    last = F.size("bars") if last is None else last
+    final = F.size("bars") if last is None else last
 
     def open_trade(number: Column, bar: Column) -> Column:
         limits = levels(bar["close"], bar["atr"], target_mult, stop_mult)
         return F.struct(number.alias("entry"), *(limits[name].alias(name) for name in limits))
 
     def close_trade(trade: Column) -> Column:
-        touch = histories.first_touch(trade["entry"], trade["target"], trade["stop_loss"])
-        return trade.withField("exit", F.least(touch, last))
+        touch = histories.first_touch(trade["entry"], trade["target"], trade["stop_loss"], last)
+        return trade.withField("exit", F.least(touch, final))
 
     return F.transform(per_entry(open_trade, first, last), close_trade)
 

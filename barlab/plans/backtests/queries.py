@@ -5,17 +5,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from barlab.jobs import pages
-from barlab.operators import backtest, requests, trade_studies, trades, tuning
+from barlab.operators import backtest, portfolios, requests, trade_studies, trades, tuning
 from barlab.plans.inputs import (
     analysis_of,
     bars_of,
     store_analysis,
     stored_analysis_of,
+    total_returns_of,
     tradable_of,
 )
-from barlab.schemas import BAR_KEY
-from barlab.settings import STOP_MULT, TARGET_MULT
-from barlab.sources.scratch import checkpoint
+from barlab.settings import COMMISSION, SPREAD, STOP_MULT, TARGET_MULT
 from barlab.sources.tables import scan_input
 
 
@@ -50,9 +49,31 @@ def backtest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book the trades on the bars: entry prices on entry bars, one result per exit bar."""
-    bars = tradable_of(spark, data_dir)
-    played = checkpoint(trades.backtest_trades(bars))
-    return backtest.backtest_ledger(bars.select(*BAR_KEY, "signal", "close"), played)
+    return backtest.played_ledger(analysis_of(spark, data_dir))
+
+
+def requested_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every requested backtest its ledger: signal runs, entries and results, bar by bar."""
+    asked = scan_input(spark, data_dir, "backtest_requests")
+    return requests.requested_ledgers(stored_analysis_of(spark, data_dir), asked)
+
+
+def backtest_with_costs(
+    spark: SparkSession, data_dir: str, commission: float = COMMISSION, spread: float = SPREAD
+) -> DataFrame:
+    """Backtest every symbol with commissions and a spread, to see whether its edge survives."""
+    return backtest.backtest_with_costs(analysis_of(spark, data_dir), commission, spread)
+
+
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade every watchlist from one account with limited cash and five places."""
+    watchlists = scan_input(spark, data_dir, "watchlists")
+    return portfolios.portfolio_trades(backtest_trades(spark, data_dir), watchlists)
+
+
+def strategy_vs_holding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the strategy with holding each symbol, on prices adjusted for splits and dividends."""
+    return portfolios.strategy_vs_holding(total_returns_of(spark, data_dir))
 
 
 def multiplier_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from barlab.functions.periods import first_recent_date, local_time
-from barlab.jobs import pages
+from barlab.jobs import pages, serve
 from barlab.operators import requests, resample, selection, summary
 from barlab.operators.analysis import signals_since
 from barlab.operators.indicators import pct_return
-from barlab.plans.inputs import analysis_of, bars_of, store_analysis, stored_analysis_of
+from barlab.plans.inputs import analysis_of, bars_of, dates_of, store_analysis, stored_analysis_of
 from barlab.settings import RECENT_DAYS
-from barlab.sources.tables import scan_input
+from barlab.sources.scratch import scratch_path
+from barlab.sources.tables import input_path, scan_input
 
 YEAR_END = dt.datetime(2024, 12, 31, 18)
 
@@ -34,7 +35,7 @@ def symbol_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the symbols that have bars, with the range of dates to choose from."""
-    return summary.symbol_catalog(bars_of(spark, data_dir))
+    return summary.symbol_catalog(dates_of(spark, data_dir).distinct())
 
 
 def symbol_screener(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +67,19 @@ def resampled_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.resampled_history(stored_analysis_of(spark, data_dir), asked)
 
 
+def requested_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every history request its chart lines, daily, weekly or monthly as asked."""
+    asked = scan_input(spark, data_dir, "history_requests")
+    return requests.requested_price_lines(stored_analysis_of(spark, data_dir), asked)
+
+
+def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check and answer all requests from the stored analysis, and tell what became of each."""
+    asked = (input_path(data_dir, name) for name in ("history_requests", "backtest_requests"))
+    answers = scratch_path(spark, "answers")
+    return serve.serve_requests(spark, store_analysis(spark, data_dir), *asked, answers)
+
+
 def resample_all_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every symbol's weekly and monthly history, with no period left out."""
     return resample.resample(resample.with_timeframes(pct_return(analysis_of(spark, data_dir))))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlab.operators import correlation, listings, market, risk
-from barlab.plans.inputs import adjusted_of, analysis_of, bars_of, closes_of
+from barlab.plans.inputs import adjusted_of, analysis_of, bars_of, closes_of, total_returns_of
 from barlab.sources.tables import scan_input
 
 
@@ -12,6 +12,11 @@ def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjusted_of(spark, data_dir)
 
 
+def total_return_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjust past prices for cash dividends as well as splits."""
+    return total_returns_of(spark, data_dir)
+
+
 def stitch_renamed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the histories of renamed symbols into one series under the current symbol."""
     tickers = scan_input(spark, data_dir, "tickers")

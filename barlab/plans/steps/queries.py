@@ -15,7 +15,14 @@ from barlab.operators import (
     trades,
 )
 from barlab.plans.backtests.queries import backtest_ledger
-from barlab.plans.inputs import analysis_of, bars_of, responses_of, store_analysis, tradable_of
+from barlab.plans.inputs import (
+    analysis_of,
+    bars_of,
+    dates_of,
+    responses_of,
+    store_analysis,
+    tradable_of,
+)
 from barlab.schemas import BAR_KEY, BAR_VALUES, PRICES
 from barlab.sources import landing, tables
 from barlab.sources.scratch import scratch_path
@@ -145,7 +152,7 @@ def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of bars."""
-    return summary.record_count(bars_of(spark, data_dir))
+    return summary.record_count(dates_of(spark, data_dir).distinct())
 
 
 def dataset_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,12 +162,12 @@ def dataset_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that have bars."""
-    return summary.distinct_symbols(bars_of(spark, data_dir))
+    return summary.distinct_symbols(dates_of(spark, data_dir))
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's first and last date."""
-    return summary.date_bounds(bars_of(spark, data_dir))
+    return summary.date_bounds(dates_of(spark, data_dir))
 
 
 def cumulative_return(spark: SparkSession, data_dir: str) -> DataFrame:

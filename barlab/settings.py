@@ -18,6 +18,10 @@ STOP_MULT = 5.0
 TARGET_MULT_RANGE = (1.0, 10.0)
 STOP_MULT_RANGE = (0.5, 5.0)
 
+# Trading costs: a share of each fill, and the gap between bid and ask as a share of the price.
+COMMISSION = 0.001
+SPREAD = 0.002
+
 # How many days a Buy signal counts as recent.
 RECENT_DAYS = 15
 
@@ -30,7 +34,7 @@ class Setup:
     """The trend-following setup. Periods count bars, not calendar days.
 
     ``target_mult`` and ``stop_mult`` place the levels published with every bar; backtests choose
-    their own.
+    their own. A volume must exceed its mean by more than ``volume_margin``.
     """
 
     short_period: int = 21
@@ -41,6 +45,7 @@ class Setup:
     rsi_max: float = 70.0
     target_mult: float = 2.0
     stop_mult: float = 1.5
+    volume_margin: float = 1e-9
 
     def __post_init__(self) -> None:
         if min(self.short_period, self.atr_period, self.rsi_period, self.volume_period) < 1:

@@ -58,6 +58,23 @@ def test_latest_buys_filter_in_the_scan_and_need_no_shuffle(spark, tmp_path, pla
     assert "TakeOrderedAndProject" in plan and shuffles(plan) == 0
 
 
+def test_latest_buys_open_only_the_last_years_files(spark, markets, plan_of):
+    plan = plan_of(QUERIES["latest_buys"](spark, markets["odd"]))
+    assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ >= 2024", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "most"), [("distinct_symbols", 1), ("date_bounds", 1), ("symbol_catalog", 2)]
+)
+def test_questions_on_keys_pick_no_winning_deliveries(spark, markets, plan_of, name, most):
+    plan = plan_of(QUERIES[name](spark, markets["odd"]))
+    assert shuffles(plan) == most and "Sort" not in plan
+
+
+def test_requests_are_not_scanned_again_once_they_are_stored(spark, markets, plan_of):
+    assert "requests.parquet" not in plan_of(QUERIES["daily_history"](spark, markets["odd"]))
+
+
 def test_a_symbol_filter_reaches_the_raw_scan(spark, markets, plan_of):
     assert "EqualTo(symbol,A)" in plan_of(filter_symbol(analysis_of(spark, markets["odd"]), "A"))
 
@@ -102,6 +119,8 @@ def test_a_document_is_validated_once_and_decoded_once(spark, markets, plan_of):
     "name",
     [
         "backtest_every_trade",
+        "backtest_ledger",
+        "backtest_with_costs",
         "backtest_trades",
         "buy_to_sell_trades",
         "gap_aware_fills",
