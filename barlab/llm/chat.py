@@ -19,9 +19,10 @@ _AFTER_BRACKET = r"(\\*+(?:turn|text|/turn)>)"
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
-    """Read rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each answers the last.
+    """Read rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees without branches.
 
-    No row is lost: null turns come last, and rows with the same turn follow by role and text.
+    No row is lost: null turns come last, and rows with the same turn follow by role and text. A
+    conversation is sorted in one task, as it is going to become one row.
     """
     order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ["turn", "role", "text"]))
     return (
@@ -93,7 +94,8 @@ def parse_turns(formatted: Column) -> Column:
 
     def parse(written: Column) -> Column:
         role, text = (unescape(F.substring_index(written, TEXT, side)) for side in (1, -1))
-        return F.struct(role.substr(F.lit(len(TURN) + 1), F.length(role)).alias("role"), text.alias("text"))
+        role = role.substr(F.lit(len(TURN) + 1), F.length(role))
+        return F.struct(role.alias("role"), text.alias("text"))
 
     return F.transform(F.array_remove(F.split(formatted, END), ""), parse)
 

@@ -130,4 +130,5 @@ def _repeat_words(words: Column) -> Column:
         return F.when(all_differ, 0).otherwise(bind(F.sort_array(placed), covered))
 
     from_third = F.slice(words, 3, F.size(words))
-    return bind(F.transform(from_third, lambda last, i: F.xxhash64(words[i], words[i + 1], last)), count)
+    hashes = F.transform(from_third, lambda last, i: F.xxhash64(words[i], words[i + 1], last))
+    return bind(hashes, count)

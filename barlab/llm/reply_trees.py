@@ -20,7 +20,7 @@ def tree_key() -> Column:
 
 
 def best_paths(messages: DataFrame, branches: int | None) -> DataFrame:
-    """The messages on each tree's best paths: ``tree``, ``branch``, ``score``, ``depth``, ``message_id``.
+    """Each tree's best paths, as ``tree``, ``branch``, ``score``, ``depth`` and ``message_id``.
 
     Paths are ranked, as ``branch`` from 1, by the mean of their scores, then the longer first, then
     by the id of their leaf. ``branches`` of them are chosen, or all if it is None.

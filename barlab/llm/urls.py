@@ -35,9 +35,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     null host or another verdict is ignored. The four columns replace any of their names.
     """
     rules = rules.select(_lower("host").alias("host"), or_empty("path").alias("path"), "verdict")
-    rules = rules.where(
-        ~F.col("host").contains("/") & F.col("path").rlike(r"^(/|\z)") & F.col("verdict").isin(ALLOW, BLOCK)
-    ).withColumn("key", F.concat("host", "path"))
+    well_formed = ~F.col("host").contains("/") & F.col("path").rlike(r"^(/|\z)")
+    rules = rules.where(well_formed & F.col("verdict").isin(ALLOW, BLOCK))
+    rules = rules.withColumn("key", F.concat("host", "path"))
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, part) for part in (1, 2))
     pages = pages.withColumns({"host": _lower(host), "path": path})
 
