@@ -33,6 +33,9 @@ _MEMORY_BYTES = 64 << 20
 # Bytes of text that are looked up in that memory at once.
 _LOOKUP_BYTES = 6 << 20
 
+# A call of an engine costs more than a word does, so this many go in one, each followed by a marker.
+_WORDS_PER_CALL, _MARKER = 128, "~"
+
 # For a pair of ids, the rank of their merge and the id that it gives.
 Merges = dict[tuple[int, int], tuple[int, int]]
 
@@ -141,11 +144,12 @@ def merge_engine(file: str) -> Callable[[list[str]], Iterable[list[int]]]:
 
 
 def library_engine(file: str) -> Callable[[list[str]], Iterable[list[int]]]:
-    """The :data:`Engine` that leaves everything to ``tokenizers``, in the calling thread."""
+    """The :data:`Engine` that leaves everything to ``tokenizers``, one text at a time."""
     tokenizer = Tokenizer.from_str(file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+    without_offsets = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    return lambda texts: (without_offsets([text])[0].ids for text in texts)
 
 
 class TextEncoder:
@@ -154,6 +158,7 @@ class TextEncoder:
     def __init__(self, file: str, engine: Engine) -> None:
         self._engine = engine(file)
         self._by_word = _drops_white_space(json.loads(file))
+        (self._marker,) = self._engine([_MARKER])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -175,13 +180,25 @@ class TextEncoder:
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
 
         new = distinct.filter(places < 0)
-        encoded = list(self._engine([unit.decode(errors="replace") for unit in new.to_pylist()]))
-        ids = np.fromiter(chain.from_iterable(encoded), ID)
+        units = [unit.decode(errors="replace") for unit in new.to_pylist()]
+        starts = range(0, len(units), _WORDS_PER_CALL)
+        encoded = [self._encode_new(units[start : start + _WORDS_PER_CALL]) for start in starts]
         places[places < 0] = len(self._known) + np.arange(len(new))
         self._known = pa.concat_arrays([self._known, new])
-        self._ids = pa.concat_arrays([self._ids, binaries(ids, offsets_of([*map(len, encoded)]))])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)
 
+    def _encode_new(self, units: list[str]) -> pa.Array:
+        """The ids of each unit. They are encoded one by one if any of them holds the marker's id."""
+        if self._by_word and len(self._marker) == 1:
+            ids = np.array(*self._engine([f" {_MARKER} ".join([*units, ""])]), ID)
+            ends = np.flatnonzero(ids == self._marker[0])
+            if len(ends) == len(units):
+                return binaries(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        encoded = list(self._engine(units))
+        ids = np.fromiter(chain.from_iterable(encoded), ID)
+        return binaries(ids, offsets_of([*map(len, encoded)]))
+
     def _forget(self) -> None:
         self._known = self._ids = pa.array([], pa.large_binary())
 

@@ -90,3 +90,11 @@ def test_a_file_with_other_features_is_refused(spark, tmp_path):
 def test_no_documents(spark):
     path = bpe.tokenizer_path(FILES[0])
     assert bpe.decode(bpe.encode(documents(spark, []), path), path).isEmpty()
+
+
+@pytest.mark.parametrize("engine", [bpe.merge_engine, bpe.library_engine])
+@pytest.mark.parametrize("text", ["a ~ b~ ~c ~~ \xa0 d", "a \xa0 b"])
+def test_words_with_the_marker_or_without_ids_are_encoded_like_any_other(engine, text):
+    file = Path(bpe.tokenizer_path(FILES[0])).read_text(encoding="utf-8")
+    ids, _ = bpe.TextEncoder(file, engine).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(file).encode(text, add_special_tokens=False).ids
