@@ -24,7 +24,7 @@ HEALTH = Layout(
 )
 ATTEMPTS = Layout(
     schemas.ATTEMPTS,
-    key=["fetch_id"],
+    key=["fetch_id", "fetched_at"],
     period="day",
     period_sql="unix_date(date(fetched_at))",
     bucket_by=None,
