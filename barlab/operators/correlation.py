@@ -2,7 +2,7 @@
 
 Correlations are exact, each over the days that its two symbols share. An industry is cut into
 tiles, a task gets all of a tile's correlations from a few matrix products, and it returns a few
-rows per symbol. Pairs never become rows, however large the industry.
+rows per symbol. A pair lies in one tile and never becomes a row, however large the industry.
 """
 
 import numpy as np
@@ -16,7 +16,7 @@ from barlab.operators.indicators import daily_return
 from barlab.operators.risk import MIN_SHARED_DAYS
 from barlab.scaling.graphs import smallest_connected
 from barlab.scaling.ranking import top_per_group
-from barlab.scaling.skew import TileFunction, compare_in_tiles
+from barlab.scaling.skew import TileFunction, compare_among
 from barlab.sources.scratch import checkpoint
 
 # A tile's matrices then take 18 MB each.
@@ -24,15 +24,18 @@ TILE_SYMBOLS = 1500
 COMPARED_DECIMALS = 9
 LINK_CORRELATION = 0.7
 
+# The returns of this many pairs take 24 MB.
+_PAIRS_AT_ONCE = 4096
+
 
 def correlated_peers(
     bars: DataFrame, tickers: DataFrame, count: int = 3, tile_symbols: int = TILE_SYMBOLS
 ) -> DataFrame:
     """For each symbol and year, the ``count`` symbols of its industry that follow it best."""
 
-    def best_in_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        right = right.sort_values("symbol")
-        shared, correlation = _correlate(left, right)
+    def best_for(
+        left: pd.DataFrame, right: pd.DataFrame, shared: np.ndarray, correlation: np.ndarray
+    ) -> pd.DataFrame:
         rows, columns = best_per_row(correlation.round(COMPARED_DECIMALS), count)
         return left[["symbol", "year"]].iloc[rows].assign(
             peer=right["symbol"].to_numpy()[columns],
@@ -40,6 +43,14 @@ def correlated_peers(
             correlation=correlation[rows, columns],
         )
 
+    def best_in_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        ones, others = left.sort_values("symbol"), right.sort_values("symbol")
+        shared, correlation = _correlate(ones, others)
+        found = best_for(ones, others, shared, correlation)
+        if left is right:
+            return found
+        return pd.concat([found, best_for(others, ones, shared.T, correlation.T)])
+
     schema = "symbol string, year int, peer string, n long, correlation double"
     candidates = _compare_peers(_symbol_years(bars, tickers), tile_symbols, best_in_tile, schema)
     order = [F.round("correlation", COMPARED_DECIMALS).desc(), "peer"]
@@ -65,11 +76,13 @@ def correlation_groups(
         symbols, codes = np.unique(pd.concat([left, right])["symbol"], return_inverse=True)
         rows, columns = np.nonzero(linked)
         ends = codes[rows], codes[len(left) + columns]
+        # A tile on the diagonal already holds each of its links in both directions.
+        counted = ends[0] if left is right else np.concatenate(ends)
         summary = {
             "year": left["year"].iloc[0],
             "node": symbols,
             "other": symbols[_smallest_reachable(len(symbols), *ends)],
-            "links": np.bincount(ends[0], minlength=len(symbols)),
+            "links": np.bincount(counted, minlength=len(symbols)),
         }
         return pd.DataFrame(summary).query("links > 0 or node != other")
 
@@ -109,7 +122,7 @@ def _compare_peers(
     symbol_years: DataFrame, tile_symbols: int, compare: TileFunction, schema: str
 ) -> DataFrame:
     eligible = symbol_years.where(F.isnotnull("industry") & (F.size("days") >= MIN_SHARED_DAYS))
-    return compare_in_tiles(eligible, eligible, ["industry", "year"], tile_symbols, compare, schema)
+    return compare_among(eligible, ["industry", "year"], tile_symbols, compare, schema)
 
 
 def _correlate(left: pd.DataFrame, right: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -128,13 +141,22 @@ def _correlate(left: pd.DataFrame, right: pd.DataFrame) -> tuple[np.ndarray, np.
 
     # Sums of squares lose their digits when a series hardly varies on the shared days.
     imprecise = defined & ((spread_x < 1e-3 * squares_x) | (spread_y < 1e-3 * squares_y))
-    for row, column in zip(*np.nonzero(imprecise)):
-        pair = np.stack([xs[row], ys[column]])
-        pair = pair[:, ~np.isnan(pair).any(axis=0)]
-        correlation[row, column] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
+    pairs = np.argwhere(imprecise)
+    for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+        rows, columns = pairs[start : start + _PAIRS_AT_ONCE].T
+        correlation[rows, columns] = _correlate_pairs(xs[rows], ys[columns])
     return shared, correlation.clip(-1.0, 1.0)
 
 
+def _correlate_pairs(xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """Row-by-row correlations, centred on the shared days; NaN if a side is constant on them."""
+    sides = np.where(np.isnan(xs) | np.isnan(ys), np.nan, [xs, ys])
+    vary = (np.nanmax(sides, axis=2) > np.nanmin(sides, axis=2)).all(axis=0)
+    x, y = np.nan_to_num(sides - np.nanmean(sides, axis=2, keepdims=True))
+    lengths = np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)
+    return (x * y).sum(axis=1) / np.where(vary, lengths, np.nan)
+
+
 def _centred(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """1 where a row has a value, and the values less the row's median, with 0 in the gaps."""
     present = ~np.isnan(series)

@@ -108,6 +108,37 @@ def compare_in_tiles(
     )
 
 
+def compare_among(
+    items: DataFrame,
+    keys: Sequence[str],
+    tile_rows: int,
+    compare: TileFunction,
+    schema: str,
+    item: str = "symbol",
+) -> DataFrame:
+    """Like :func:`compare_in_tiles`, for a symmetric measure among the items of one frame.
+
+    Only the tiles on and above the diagonal are formed, so two items meet in one tile, not two, and
+    half as much is shuffled. On the diagonal, ``compare`` gets the very same frame on both sides.
+    """
+
+    def compare_sides(tile: pd.DataFrame) -> pd.DataFrame:
+        row, column = tile[["tile_row", "tile_column"]].iloc[0]
+        if row == column:
+            return compare(tile, tile)
+        left, right = tile[tile["part"] == row], tile[tile["part"] == column]
+        return pd.DataFrame() if left.empty or right.empty else compare(left, right)
+
+    corners = {"tile_row": F.least("part", "other"), "tile_column": F.greatest("part", "other")}
+    return (
+        items.join(large_groups(items, keys, tile_rows, "parts"), list(keys), "left")
+        .select(*items.columns, one_of("parts", item).alias("part"), each_of("parts").alias("other"))
+        .withColumns(corners)
+        .groupBy(*keys, *corners)
+        .applyInPandas(compare_sides, schema)
+    )
+
+
 def apply_to_matches(
     left: DataFrame, right: DataFrame, keys: Sequence[str], function: TileFunction, schema: str
 ) -> DataFrame:

@@ -1,11 +1,15 @@
 """Correlations across many tiles, and where sums of squares are not precise enough."""
 
+from itertools import combinations, product
+
 import numpy as np
+import pandas as pd
 from pytest import approx
 
 from barlab import schemas
 from barlab.operators.correlation import correlated_peers, correlation_groups
 from barlab.plans.inputs import bars_of
+from barlab.scaling.skew import compare_among
 from barlab.sources.tables import scan_input
 from tests.builders import bars_frame, closes_from, frame, values
 from tests.compare import assert_same_rows, by_sql
@@ -17,6 +21,16 @@ def one_industry(spark, returns):
     return bars, frame(spark, listed, schemas.TICKERS)
 
 
+def test_two_items_of_a_group_meet_in_exactly_one_tile(spark):
+    def list_pairs(left, right):
+        pairs = combinations(left["id"], 2) if left is right else product(left["id"], right["id"])
+        return pd.DataFrame(map(sorted, pairs), columns=["low", "high"])
+
+    items = spark.range(14).selectExpr("id", "id < 12 AS large")
+    met = compare_among(items, ["large"], 2, list_pairs, "low long, high long", item="id")
+    assert sorted(map(tuple, met.collect())) == [*combinations(range(12), 2), (12, 13)]
+
+
 def test_tiny_tiles_give_the_same_peers_and_groups(spark, markets):
     folder = markets["odd"]
     inputs = bars_of(spark, folder), scan_input(spark, folder, "tickers")
