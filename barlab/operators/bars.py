@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlab import schemas
@@ -55,6 +55,23 @@ def clean_bars(raw: DataFrame) -> DataFrame:
     return tracked_bars(raw).select(*schemas.BARS.names)
 
 
+def bars_then_and_now(raw: DataFrame, known_then: Column) -> DataFrame:
+    """Every bar with two structs of values, both chosen in one pass over the deliveries.
+
+    ``now`` comes from the latest delivery, and ``then`` from the latest one that meets the
+    condition. It is null if none does.
+    """
+    texts, delivery = [f"{name}_text" for name in BAR_VALUES], F.struct(*DELIVERY_ORDER)
+    orders = {"then": F.when(known_then, delivery), "now": delivery}
+    rows = raw.groupBy("symbol", "date_text").agg(
+        *(F.max_by(F.struct(*texts), order).alias(when) for when, order in orders.items())
+    )
+    for when in orders:
+        typed = parse_bars(rows.withColumns({name: F.col(when)[name] for name in texts}))
+        rows = typed.withColumn(when, F.when(F.isnotnull(when), F.struct(*BAR_VALUES)))
+    return rows.where(F.isnotnull("date")).select(*BAR_KEY, *orders)
+
+
 def delivered_dates(raw: DataFrame) -> DataFrame:
     """The symbol and valid date of every delivery, for questions that need no bar's values."""
     return raw.select("symbol", parse_date(F.col("date_text")).alias("date")).dropna(subset="date")

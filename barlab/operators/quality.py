@@ -9,8 +9,8 @@ from barlab import schemas
 from barlab.functions.numbers import above, or_zero
 from barlab.functions.periods import local_time
 from barlab.functions.series import following, previous
-from barlab.operators.analysis import analyze
-from barlab.operators.bars import clean_bars, parse_bars
+from barlab.operators.analysis import with_signals
+from barlab.operators.bars import bars_then_and_now, parse_bars
 from barlab.operators.sessions import place_in_calendar
 from barlab.operators.summary import symbol_catalog
 from barlab.schemas import BAR_KEY, PRICES
@@ -103,14 +103,19 @@ def universe_coverage(bars: DataFrame, tickers: DataFrame, trading_days: DataFra
 
 
 def signals_as_of(raw: DataFrame, cut: dt.datetime) -> DataFrame:
-    """Closes and signals as known from the deliveries before the cut, beside today's."""
+    """Closes and signals as known from the deliveries before the cut, beside today's.
 
-    def view(deliveries: DataFrame, when: str) -> DataFrame:
+    The bars known then are among those known now. So both analyses run, one after the other, on
+    the same sorted rows, and nothing is joined.
+    """
+
+    def with_view(rows: DataFrame, when: str) -> DataFrame:
+        bars = rows.where(F.isnotnull(when)).select("*", f"{when}.*")
         shown = (F.col(name).alias(f"{name}_{when}") for name in ("close", "signal"))
-        return analyze(clean_bars(deliveries)).select(*BAR_KEY, *shown)
+        return with_signals(bars).select(*BAR_KEY, *shown, *rows.drop(*BAR_KEY, when).columns)
 
-    earlier = view(raw.where(F.col("fetched_at") < local_time(cut)), "then")
-    both = earlier.join(view(raw, "now"), list(BAR_KEY))
+    versions = bars_then_and_now(raw, F.col("fetched_at") < local_time(cut))
+    both = with_view(with_view(versions, "now"), "then")
     return both.withColumn("restated", F.col("signal_then") != F.col("signal_now"))
 
 

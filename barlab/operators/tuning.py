@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlab.functions.numbers import TOLERANCE, or_zero
@@ -79,8 +79,8 @@ def best_multipliers(analysis: DataFrame, grid: Grid = COARSE_GRID) -> DataFrame
     Ties go to the smaller target, then the smaller stop. ``default_return`` is the total at the
     default multipliers, which the grid must hold.
     """
-    best = F.col("best")
-    played = _traded_histories(analysis, ["symbol"]).withColumn("results", _results("bars", grid))
+    best, results = F.col("best"), _results(F.array("bars"), grid)[0]
+    played = _traded_histories(analysis, ["symbol"]).withColumn("results", results)
     return played.withColumn("best", _best_index("results")).select(
         "symbol",
         *_multipliers(best, grid),
@@ -92,20 +92,25 @@ def best_multipliers(analysis: DataFrame, grid: Grid = COARSE_GRID) -> DataFrame
 def walk_forward(analysis: DataFrame, grid: Grid = COARSE_GRID) -> DataFrame:
     """Choose each symbol's best setting on one calendar year and apply it to the next.
 
-    A year's trades see only that year's bars, so the test year never affects the choice.
+    A year's trades see only that year's bars, so the test year never affects the choice. Each
+    year is played once, and its results serve both as a test and as the next year's training.
     """
-    year_before = Window.partitionBy("symbol").orderBy("year").rangeBetween(-1, -1)
+    years = F.sort_array(F.collect_list(F.struct("year", "bars")))
+    from_second = (F.slice(name, 2, F.size(name)) for name in ("year", "played"))
+    with_next = F.inline(F.arrays_zip("year", "played", *from_second))
     best = F.col("best")
     tested = F.get("results", best)
     return (
         _traded_histories(analysis.withColumn("year", F.year("date")), ["symbol", "year"])
-        .withColumn("train_bars", F.first("bars").over(year_before))
-        .where(F.isnotnull("train_bars"))
-        .withColumns({"trained": _results("train_bars", grid), "results": _results("bars", grid)})
+        .groupBy("symbol")
+        .agg(years.alias("years"))
+        .select("symbol", "years.year", _results(F.col("years.bars"), grid).alias("played"))
+        .select("symbol", with_next.alias("train_year", "trained", "test_year", "results"))
+        .where(F.col("test_year") == F.col("train_year") + 1)
         .withColumn("best", _best_index("trained"))
         .select(
             "symbol",
-            F.col("year").alias("test_year"),
+            "test_year",
             *_multipliers(best, grid),
             F.get("trained", best)["total_return"].alias("train_return"),
             sum(tested[name] for name in _COUNTS).alias("test_trades"),
@@ -177,17 +182,19 @@ def _traded_histories(analysis: DataFrame, keys: Sequence[str]) -> DataFrame:
     return packed.where(first_buy.between(1, F.size("bars") - 1))
 
 
-def _results(bars: str, grid: Grid) -> Column:
-    """A packed history's totals at each of the grid's settings."""
+def _results(several: Column, grid: Grid) -> Column:
+    """For each of an array of packed histories, its totals at each of the grid's settings."""
 
-    @F.arrow_udf(f"array<struct<{_TOTALS_SCHEMA}>>")
-    def play(packed: pa.Array) -> pa.Array:
+    @F.arrow_udf(f"array<array<struct<{_TOTALS_SCHEMA}>>>")
+    def play(rows: pa.Array) -> pa.Array:
+        packed = rows.flatten()
         totals = np.concatenate(list(_play_histories(packed, grid)))
         offsets = np.arange(len(packed) + 1) * len(grid.settings)
         results = pa.record_batch(_named_totals(totals)).to_struct_array()
-        return pa.ListArray.from_arrays(offsets, results)
+        row_offsets = np.append(0, np.cumsum(rows.value_lengths().to_numpy()))
+        return pa.ListArray.from_arrays(row_offsets, pa.ListArray.from_arrays(offsets, results))
 
-    return play(bars)
+    return play(several)
 
 
 def _best_index(results: str) -> Column:

@@ -145,7 +145,12 @@ def test_work_per_symbol_stays_in_the_jvm_on_one_partitioning(spark, markets, pl
 @pytest.mark.parametrize("name", ["best_multipliers", "walk_forward_backtest"])
 def test_a_grid_is_played_once_and_adds_no_shuffle(spark, markets, plan_of, name):
     plan = plan_of(QUERIES[name](spark, markets["odd"]))
-    assert (plan.count("ArrowEvalPython"), shuffles(plan)) == (1, 2)
+    assert (plan.count("ArrowEvalPython"), plan.count("play("), shuffles(plan)) == (1, 1, 2)
+
+
+def test_past_and_present_signals_share_one_scan_and_need_no_join(spark, markets, plan_of):
+    plan = plan_of(QUERIES["signals_as_of"](spark, markets["odd"]))
+    assert (plan.count("FileScan"), shuffles(plan)) == (1, 2) and "Join" not in plan
 
 
 def test_monthly_leaders_are_cut_before_the_months_meet(spark, markets, plan_of):
