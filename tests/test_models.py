@@ -162,6 +162,13 @@ def test_range_forecast_beats_the_plain_mean(spark, folder):
     assert errors["forecast"] < errors["baseline"]
 
 
+def test_range_forecast_also_beats_the_plain_mean_a_year_earlier(spark, markets):
+    bars = bars_of(spark, markets["sample"]).where(f"date < '{CUT}'")
+    result = in_key_order(ranges.range_forecast(bars, dt.date(2023, 1, 1)))
+    errors = result[["forecast", "baseline"]].sub(result["actual"], axis=0).abs().mean()
+    assert errors["forecast"] < errors["baseline"]
+
+
 def test_range_forecast_never_looks_ahead(spark, markets):
     bars, horizon = checkpoint(bars_of(spark, markets["odd"])), "date <= '2024-03-01'"
     knowing_less = in_key_order(ranges.range_forecast(bars.where(horizon), CUT))

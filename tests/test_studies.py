@@ -1,19 +1,34 @@
 """Market, signal and trade studies, worked out by hand on made-up prices."""
 
+import datetime as dt
+
 from pytest import approx
 
 from barlab import schemas
 from barlab.operators import ingest, listings, market, quality, risk, signal_studies, trade_studies
 from barlab.operators.resample import period_candles
 from barlab.operators.selection import unpivot_price_lines
+from barlab.operators.summary import symbol_screener, watchlist_overview
+from barlab.operators.tuning import best_multipliers, sma_period_sweep, walk_forward
 from barlab.settings import BENCHMARK
-from tests.builders import bars_frame, closes_from, day, frame, quoted, raw_row, response, values
-
-
-def analysed(spark, symbol="A", **columns):
+from tests.builders import (
+    NOON,
+    bar_rows,
+    bars_frame,
+    closes_from,
+    day,
+    frame,
+    quoted,
+    raw_row,
+    response,
+    values,
+)
+
+
+def analysed(spark, symbol="A", start=0, **columns):
     """Analysis rows on consecutive days, given column by column."""
     rows = [dict(zip(columns, row)) for row in zip(*columns.values())]
-    dated = [row | {"symbol": symbol, "date": day(n)} for n, row in enumerate(rows)]
+    dated = [row | {"symbol": symbol, "date": day(n)} for n, row in enumerate(rows, start)]
     return frame(spark, dated, schemas.ANALYSIS)
 
 
@@ -157,3 +172,180 @@ def test_repeated_and_invalid_rows_count_as_fetched(spark):
     rows = [raw_row("A", "total", 1)] * 2 + [raw_row(symbol, day(0), 1) for symbol in "BC"]
     heavy = quality.most_fetched_symbols(frame(spark, rows, schemas.RAW_BARS), one_in=2)
     assert rows_of(heavy) == [("A", 2, 4)]
+
+
+def test_sector_subtotals_count_a_symbol_once_and_skip_unknown_returns(spark):
+    rows = [("A", day(-1), 1, 0.5, 2), ("A", day(0), -1, -0.25, 4), ("a", day(0), 0, None, 3)]
+    columns = "symbol string, entry_date date, outcome int, trade_return double, bars_held long"
+    tickers = frame(spark, [{"symbol": "A", "sector": "Energy"}], schemas.TICKERS)
+    assert rows_of(trade_studies.sector_rollup(spark.createDataFrame(rows, columns), tickers)) == [
+        ("sector", "Energy", 0, 1, 1, 1, 0, 50, 0.125, 3),
+        ("sector", "Unknown", 0, 1, 0, 0, 1, 0, None, 3),
+        ("sector_year", "Energy", 2023, 1, 1, 0, 0, 100, 0.5, 2),
+        ("sector_year", "Energy", 2024, 1, 0, 1, 0, 0, -0.25, 4),
+        ("sector_year", "Unknown", 2024, 1, 0, 0, 1, 0, None, 3),
+        ("total", "All", 0, 2, 1, 1, 1, 50, 0.125, 3),
+    ]
+
+
+def test_equity_weights_a_symbol_by_the_trades_held_after_entry_and_through_exit(spark):
+    bars = bars_frame(spark, {"A": [8.0, 4.0, 8.0, 8.0], "B": [2.0, 4.0, None, 1.0]})
+    held = [("A", day(0), day(2)), ("A", day(1), day(2)), ("B", day(1), day(2))]
+    trades = spark.createDataFrame(held, "symbol string, entry_date date, exit_date date")
+    assert [row[1:] for row in rows_of(trade_studies.equity_curve(bars, trades))] == [
+        (0, 0, 1, 0),
+        (1, -0.5, 0.5, -0.5),
+        approx((3, 2 / 3, 5 / 6, -1 / 6)),
+        approx((0, 0, 5 / 6, -1 / 6)),
+    ]
+
+
+def dip_and_rally(spark, start=0):
+    """One trade from 10 that falls by three quarters of a range, rises by three and ends at 11."""
+    prices = {"high": [10.0, 10.0, 13.0], "low": [10.0, 9.25, 10.0], "close": [10.0, 10.0, 11.0]}
+    return analysed(spark, start=start, signal=["Buy", "Hold", "Hold"], atr=[1.0] * 3, **prices)
+
+
+def test_the_best_setting_has_the_tightest_of_the_stops_that_hold(spark):
+    assert rows_of(best_multipliers(dip_and_rally(spark))) == [
+        ("A", 3, 1, approx(0.3), 1, 0, 0, approx(0.1))
+    ]
+
+
+def test_a_setting_is_tested_only_on_the_very_next_year(spark):
+    prices = {"high": [10.0, 12.0], "low": [10.0, 8.5], "close": [10.0, 12.0]}
+    deeper_dip = analysed(spark, signal=["Buy", "Hold"], atr=[1.0] * 2, **prices)
+    years = dip_and_rally(spark, -3).union(deeper_dip).union(dip_and_rally(spark, 800))
+    assert rows_of(walk_forward(years)) == [
+        ("A", 2024, 3, 1, approx(0.3), 1, approx(-0.1), approx(0.2))
+    ]
+
+
+def one_buy_in_five(spark):
+    """Five bars in an uptrend: without an RSI, under the average, a Buy, falling, and quiet."""
+    rows = bar_rows("A", map(float, [*range(1, 22), 22, 2, 20, 19, 19]))
+    volumes = [*[100] * 21, 200, 100, 300, 400, 100]
+    return frame(spark, (row | {"volume": n} for row, n in zip(rows, volumes)), schemas.BARS)
+
+
+def test_each_buy_condition_takes_one_bar_out_of_the_funnel(spark):
+    funnel = signal_studies.buy_filter_funnel(one_buy_in_five(spark))
+    assert rows_of(funnel) == [(2024, 26, 5, 4, 3, 2, 1, 1)]
+
+
+def test_averages_longer_than_the_history_are_equal_and_give_an_empty_line(spark):
+    assert rows_of(sma_period_sweep(one_buy_in_five(spark), (21, 50), (80, 120))) == [
+        (21, 80, 1, 0, 0, 0, 1, approx(-0.05)),
+        (21, 120, 1, 0, 0, 0, 1, approx(-0.05)),
+        (50, 80, 0, 0, 0, 0, 0, None),
+        (50, 120, 0, 0, 0, 0, 0, None),
+    ]
+
+
+def test_momentum_needs_a_close_exactly_six_months_back_and_ties_go_by_symbol(spark):
+    by_month = {
+        "A": {1: 10, 7: 20, 8: 30},
+        "B": {1: 5, 7: 10, 9: 1},
+        "C": {1: 10, 7: 5, 8: 10},
+        "D": {2: 1, 7: 9},
+    }
+    rows = [
+        {"symbol": symbol, "date": dt.date(2024, month, 5), "close": close}
+        for symbol, closes in by_month.items()
+        for month, close in closes.items()
+    ]
+    july = dt.date(2024, 7, 31)
+    assert rows_of(market.momentum_deciles(frame(spark, rows, schemas.BARS))) == [
+        (july, 1, 1, -0.5, 1, 1),
+        (july, 4, 1, 1, 1, 0.5),
+        (july, 7, 1, 1, 0, None),
+    ]
+
+
+def test_later_split_notices_correct_and_cancel_earlier_ones(spark):
+    notice = {"symbol": "A", "announced_at": NOON, "old_shares": 1}
+    notices = [
+        notice | {"notice_id": number, "ex_date": day(offset), "new_shares": shares}
+        for number, (offset, shares) in enumerate([(1, 5), (1, 2), (2, 4), (2, 0), (9, 3)])
+    ]
+    bars = bars_frame(spark, {"A": [12.0, 12.0, None]})
+    adjusted = listings.split_adjusted_bars(bars, frame(spark, notices * 2, schemas.STOCK_SPLITS))
+    assert values(adjusted, "factor", "close", "volume") == [
+        (6, 2, 600),
+        (3, 4, 300),
+        (3, None, 300),
+    ]
+
+
+def test_a_horizon_counts_bars_without_a_close_and_no_move_is_neither_up_nor_down(spark):
+    rows = analysed(spark, signal=["Buy"] * 3 + ["Hold"] * 2, close=[4.0, 8.0, 4.0, None, 8.0])
+    assert rows_of(signal_studies.signal_forward_returns(rows, (1, 2))) == [
+        ("Buy", 1, 2, 0.25, 0.25, 50, 50),
+        ("Buy", 2, 2, 0.5, 0.5, 50, 0),
+    ]
+
+
+def test_the_screener_keeps_the_latest_nulls_and_looks_back_365_days(spark):
+    old = analysed(spark, start=-365, signal=["Buy", "Sell"], high=[99.0, 9.0], low=[1.0, 3.0])
+    new = analysed(spark, start=-1, signal=["Hold"] * 2, high=[None, 5.0], close=[4.5, None])
+    assert rows_of(symbol_screener(old.union(new), frame(spark, [], schemas.TICKERS))) == [
+        ("A", None, day(0), None, "Hold", None, None, 2, day(-365), 9, 3)
+    ]
+
+
+def test_a_watchlist_counts_members_once_and_gives_ties_to_the_smaller_symbol(spark):
+    one = analysed(spark, signal=["Buy", "Hold", "Hold"], close=[4.0, 8.0, 4.0])
+    other = analysed(spark, "B", signal=["Hold", "Buy"], close=[2.0, 3.0])
+    added = [{"watchlist_id": n, "symbol": symbol} for n, symbol in zip([1, 1, 1, 1, 2], "BBAXX")]
+    assert rows_of(watchlist_overview(one.union(other), frame(spark, added, schemas.WATCHLISTS))) == [
+        (1, 3, 1, 5, "A", 50, "A", 50, approx(75 * 2**0.5), "A", 1),
+        (2, 1, 1, 0, *[None] * 7),
+    ]
+
+
+def test_backfills_and_corrections_from_the_cut_on_change_only_the_present(spark):
+    morning = NOON - dt.timedelta(hours=1)
+    rows = [raw_row("A", day(n), 10, 2, morning) for n in range(22)]
+    rows += [raw_row("A", day(0), 77, 1, morning)]
+    rows += [raw_row("A", day(n), close, 3, NOON) for n, close in {-1: 50, 21: 5, 22: 5}.items()]
+    assert rows_of(quality.signals_as_of(frame(spark, rows, schemas.RAW_BARS), NOON)) == [
+        *[("A", day(n), 10, "Hold", 10, "Hold", False) for n in range(20)],
+        ("A", day(20), 10, "Hold", 10, "Sell", True),
+        ("A", day(21), 10, "Hold", 5, "Sell", True),
+    ]
+
+
+def test_a_bad_print_reverts_a_shift_lasts_and_the_last_jump_is_undecided(spark):
+    closes = bars_frame(spark, {"A": [10.0, 14.0, 140.0, 14.0, 28.0, 28.0, 7.0]})
+    assert values(quality.unexplained_jumps(closes), "date", "ratio", "reverted") == [
+        (day(2), 10, True),
+        (day(3), 0.1, False),
+        (day(4), 2, False),
+        (day(6), 0.25, None),
+    ]
+
+
+def test_a_symbol_is_behind_only_by_sessions_up_to_its_delisting(spark):
+    bars = bars_frame(spark, {"A": [1.0] * 5, "GONE": [1.0] * 2, "OLD": [1.0], "a": [1.0] * 2})
+    listed = [{"symbol": symbol} for symbol in ("A", "NEW", "OLD")]
+    tickers = frame(spark, [*listed, {"symbol": "GONE", "delisted_on": day(2)}], schemas.TICKERS)
+    sessions = frame(spark, ({"session_date": day(n)} for n in (0, 1, 3, 4, 5)), schemas.TRADING_DAYS)
+    assert rows_of(quality.universe_coverage(bars, tickers, sessions).drop("due_date")) == [
+        ("A", "current", 5, day(4), 0),
+        ("GONE", "current", 2, day(1), 0),
+        ("NEW", "no_bars", 0, None, None),
+        ("OLD", "stale", 1, day(0), 3),
+        ("a", "unlisted", 2, day(1), 2),
+    ]
+
+
+def test_an_attempt_counts_once_in_each_of_four_windows_that_exclude_their_end(spark):
+    quarter = dt.timedelta(minutes=15)
+    retry = response("B", None, 2, NOON + quarter, attempt=2)
+    payloads = frame(spark, [quoted("A", {0: 1}), retry, retry], schemas.QUOTE_PAYLOADS)
+    health = ingest.fetch_health(ingest.distinct_attempts(payloads))
+    assert rows_of(health.drop("window_end")) == [
+        (NOON - 3 * quarter, 1, 0, 1, 0, 0, 0),
+        *[(NOON - n * quarter, 2, 1, 1, 1, 0, 50) for n in (2, 1, 0)],
+        (NOON + quarter, 1, 1, 0, 1, 0, 100),
+    ]
