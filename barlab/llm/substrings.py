@@ -37,6 +37,7 @@ from barlab.sources.scratch import Hold, stage, staging
 _ROW = ["doc_id", "text_key"]
 _SPANS = "doc_id long, text_key long, start long, end long"
 # The words [start, end) of a document as ``context``, of which ``lead`` come before the anchor.
+# A stretch that only repeats one window has just that window for a context.
 _OCCURRENCES = f"{_SPANS}, seed long, lead long, context binary"
 
 # Texts are joined to one short row each, so hashing those rows saves sorting and spilling the texts.
@@ -158,7 +159,8 @@ def _occurrences(search: RepeatSearch, batches: Batches) -> Iterator[pa.RecordBa
     """Each occurrence of a seed, with the words of the windows that it anchors.
 
     Windows of a hot seed travel one by one under their own hash. Those that already repeat within
-    the batch are settled here and go on without a context.
+    the batch are settled here and go on without a context, and a stretch that only repeats one
+    window, like a word written a thousand times, travels as one occurrence.
     """
     size = search.min_words
     for batch in portions(batches):
@@ -170,7 +172,7 @@ def _occurrences(search: RepeatSearch, batches: Batches) -> Iterator[pa.RecordBa
             for name in ("seeds", "hot_seeds")
         )
         usual, lengths = first[seeded & ~hot], counts[seeded & ~hot] + size - 1
-        yield _located(batch, windows, usual, lengths, windows.anchor[usual])
+        yield _located(batch, windows, usual, lengths, windows.anchor[usual], lengths)
         if not hot.any():
             continue
 
@@ -179,13 +181,26 @@ def _occurrences(search: RepeatSearch, batches: Batches) -> Iterator[pa.RecordBa
         owners = batch["doc_id"].to_numpy()[windows.row[single]]
         equal = classes_of(windows.words.excerpts(windows.start[single], lengths))
         settled = _has_earlier(equal, owners)
-        hashes = gram_hashes(windows.word_hashes, size)[windows.start[single]].view(np.int64)
-        yield _located(batch, windows, single[~settled], lengths[~settled], hashes[~settled])
+        heads, lengths = _stretches(windows, single[~settled], equal[~settled], size)
+        hashes = gram_hashes(windows.word_hashes, size)[windows.start[heads]].view(np.int64)
+        yield _located(batch, windows, heads, lengths, hashes, np.full(len(heads), size))
 
         known = single[settled]
         runs = run_starts(windows.start[known] + windows.row[known] - np.arange(len(known)))
         lengths = np.diff(runs, append=len(known)) + size - 1
-        yield _located(batch, windows, known[runs], lengths, owners[settled][runs], settled=True)
+        yield _located(batch, windows, known[runs], lengths, owners[settled][runs], None)
+
+
+def _stretches(
+    windows: _Windows, chosen: np.ndarray, classes: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first window and the words of each stretch of equal windows that overlap or touch."""
+    order = np.argsort(classes, kind="stable")
+    chosen, classes = chosen[order], classes[order]
+    starts = windows.start[chosen]
+    apart = (np.diff(classes) != 0) | (np.diff(windows.row[chosen]) != 0) | (np.diff(starts) > size)
+    opens, closes = np.append(True, apart), np.append(apart, True)
+    return chosen[opens], starts[closes] - starts[opens] + size
 
 
 def _located(
@@ -194,12 +209,13 @@ def _located(
     chosen: np.ndarray,
     lengths: np.ndarray,
     seeds: np.ndarray,
-    settled: bool = False,
+    context_words: np.ndarray | None,
 ) -> pa.RecordBatch:
     """Occurrences that run for ``lengths`` words from the chosen windows on."""
     rows, starts = windows.row[chosen], windows.start[chosen]
     within = starts - windows.words.first[rows]
-    contexts = pa.nulls(len(rows)) if settled else windows.words.excerpts(starts, lengths)
+    settled = context_words is None
+    contexts = pa.nulls(len(rows)) if settled else windows.words.excerpts(starts, context_words)
     return pa.record_batch(
         {
             **{name: batch[name].take(rows) for name in _ROW},
@@ -252,8 +268,9 @@ def _extend(occurrences: pa.RecordBatch, search: RepeatSearch) -> pa.RecordBatch
         left[matched], right[matched] = back, np.maximum(right[matched], size - back)
 
     anchor_at = occurrences["start"].to_numpy() + lead
+    beyond_context = occurrences["end"].to_numpy() - (anchor_at - lead + words.counts)
     row = {name: occurrences[name] for name in _ROW}
-    spans = pa.record_batch({**row, "start": anchor_at - left, "end": anchor_at + right})
+    spans = pa.record_batch({**row, "start": anchor_at - left, "end": anchor_at + right + beyond_context})
     return spans.filter(right > 0)
 
 

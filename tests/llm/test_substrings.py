@@ -57,6 +57,19 @@ def test_a_seed_that_spans_several_batches_keeps_its_first_holder(spark, setting
     assert outcome(remove_repeats(documents(spark, rows))) == by_brute_force(rows, 13)
 
 
+def test_periodic_stretches_of_any_period_match_brute_force(spark):
+    draw = random.Random(5)
+
+    def periodic():
+        period = draw.choice([1, 2, 5, 13, 14])
+        return (prose(period, period) * 90)[draw.randrange(period) : draw.randint(10, 90)]
+
+    rows = [(n // 2, text_of(periodic(), prose(n + 20, n % 3), periodic())) for n in range(80)]
+    draw.shuffle(rows)
+    cut = remove_repeats(documents(spark, rows), RepeatSearch(hot_occurrences=2))
+    assert outcome(cut) == by_brute_force(rows, 13)
+
+
 def test_repeats_are_maximal_and_need_the_full_length(spark):
     one, two, three = prose(1, 60), prose(2, 13), prose(3, 12)
     rows = [
