@@ -71,7 +71,8 @@ class KeyedTable:
 
     def read_buckets_of(self, rows: DataFrame) -> DataFrame:
         """All periods of the buckets that these rows belong to."""
-        return self._read("bucket", [number % self.buckets for number in self.partitions_of(rows)])
+        found = [] if self.is_empty() else rows.select(self._bucket()).distinct().collect()
+        return self._read("bucket", [bucket for (bucket,) in found])
 
     def partition_in(self, period: Column) -> Column:
         """The partition that holds a row's bucket in that period."""

@@ -34,6 +34,7 @@ def keep_trades(
 
     A trade that closed before its symbol's earliest change is left alone. One that was still open
     then had touched nothing so far, so only the bars from the change on are searched again.
+    Buckets without a changed symbol are not read.
     """
 
     @with_staging
@@ -44,7 +45,8 @@ def keep_trades(
         renewed = hold(merge.renewed_analysis().select(needed))
 
         start = F.col("renewed_from")
-        touched = table.read().join(earliest_changes(merge.revised), "symbol")
+        stored = table.read_buckets_of(merge.revised)
+        touched = stored.join(earliest_changes(merge.revised), "symbol")
         unsettled = touched.where(F.isnull("exit_date") | (F.col("exit_date") >= start))
         carried = unsettled.where(F.col("entry_date") < start).select(*ENTRY_COLUMNS)
         entries = carried.union(as_entries(filter_signal(renewed, BUY)))

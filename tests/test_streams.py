@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from barlab import schemas
 from barlab.sources.files import OwnFolder
 from barlab.sources.tables import input_path, scan, write_analysis
+from barlab.sources.upserts import BUCKETS_SETTING
 from barlab.streaming import alerts, quotes, responses, trades
 from tests.builders import NOON, day, raw_row, values, write
 from tests.compare import assert_same_rows, by_sql
@@ -97,3 +98,31 @@ def test_corrections_close_reopen_and_withdraw_a_trade(spark, tmp_path):
     assert deliver({30: 150}) == [(day(29), "target", day(30))]
     assert deliver({30: 103.9}) == [(day(29), "open", None)]
     assert deliver({29: 103.9}) == []
+
+
+def test_a_batch_reads_no_trades_of_other_buckets(spark, tmp_path, setting):
+    setting(BUCKETS_SETTING, "4")
+    paths = [str(tmp_path / folder) for folder in ("in", "bars", "out", "progress")]
+    rows = [
+        raw_row(symbol, day(n), 100 + n / 10 + n % 2, 0, NOON)
+        | {"volume_text": "900" if n == 29 else "100"}
+        for symbol in "ABCDEF"
+        for n in range(30)
+    ]
+    write(tmp_path / "in" / "0.parquet", rows, schemas.RAW_BARS)
+    trades.keep_trades(spark, *paths).awaitTermination()
+
+    files = tmp_path.glob("out/year=*/bucket=*/*.parquet")
+    symbols = {file: pq.ParquetFile(file).read()["symbol"].to_pylist() for file in files}
+    others = {file: file.read_bytes() for file in symbols if "A" not in symbols[file]}
+    assert others
+    # Damage made up for the test: opening one of these files would fail the batch.
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    write(tmp_path / "in" / "1.parquet", [raw_row("A", day(30), 150, 1, NOON)], schemas.RAW_BARS)
+    trades.keep_trades(spark, *paths).awaitTermination()
+
+    for file, content in others.items():
+        file.write_bytes(content)
+    statuses = scan(spark, paths[2], schemas.MONITORED_TRADES).select("symbol", "status")
+    assert dict(statuses.collect()) == {"A": "target", **dict.fromkeys("BCDEF", "open")}
