@@ -12,6 +12,7 @@ from barlab import schemas
 from barlab.operators import bars
 from barlab.operators.analysis import analyze, renew_analysis, years_to_renew
 from barlab.operators.ingest import ingest_tracked
+from barlab.scaling.tasks import by_symbol
 from barlab.sources import upserts
 from barlab.sources.landing import scan_responses
 from barlab.sources.scratch import Hold, checkpoint
@@ -20,6 +21,9 @@ from barlab.sources.upserts import KeyedTable
 
 BROADCAST_SYMBOLS_PER_YEAR = 50_000
 
+# This many responses for one symbol fit a task even if each holds its whole history.
+HOT_RESPONSES = 16
+
 # Ids of different download runs do not compare, so a stored bar yields only to a later fetch.
 _STRICTLY_LATER = ("fetched_at",)
 
@@ -29,6 +33,8 @@ class BarMerge:
 
     Tables derived from the bars are to be updated before the commit. A run that stops in between
     then finds the same changes again when it is repeated, and finishes the work.
+
+    Incoming bars that lie in the table's ``tasks`` by symbol start a new table without a shuffle.
     """
 
     def __init__(
@@ -37,14 +43,18 @@ class BarMerge:
         bars_path: str,
         order: Sequence[str] = bars.DELIVERY_ORDER,
         hold: Hold = checkpoint,
+        tasks: int | None = None,
     ) -> None:
         self.table = open_bars(incoming.sparkSession, bars_path)
         self._hold = hold
-        overlapping = []
+        overlapping = self.table.read([])
         if not self.table.is_empty():
             incoming = hold(incoming)
-            overlapping = self.table.partitions_of(incoming)
-        self.changes = hold(bars.bar_changes(self.table.read(overlapping), incoming, order))
+            years = incoming.select("symbol", F.year("date").alias("year")).distinct()
+            overlapping = self._stored_in(years)
+            tasks = self.table.tasks_for(overlapping, incoming)
+        self._gathered = tasks is not None
+        self.changes = hold(bars.bar_changes(overlapping, incoming, order, tasks))
 
     @property
     def revised(self) -> DataFrame:
@@ -57,21 +67,28 @@ class BarMerge:
 
     def renewed_analysis(self) -> DataFrame:
         """The analysis rows that the changes affect, as they will be after the commit."""
-        return renew_analysis(bars.apply_changes(self._within_reach(), self.revised), self.revised)
+        reached = self._within_reach()
+        tasks = self.table.tasks_for(reached, self.revised)
+        return renew_analysis(bars.apply_changes(reached, self.revised, tasks), self.revised, tasks)
 
     def commit(self) -> None:
         """Store the changes."""
-        self.table.upsert(self.changes)
+        self.table.upsert(self.changes, gathered=self._gathered)
 
     def _within_reach(self) -> DataFrame:
-        """The stored bars that renewing needs, and perhaps more, picked without shuffling any.
+        """The stored bars that renewing needs, and perhaps more."""
+        if self.table.is_empty():
+            return self.table.read()
+        stored = self.table.read_buckets_of(self.revised)
+        return self._stored_in(years_to_renew(stored, self.revised))
+
+    def _stored_in(self, symbol_years: DataFrame) -> DataFrame:
+        """The stored bars of those symbols and years, and perhaps more, without shuffling any.
 
         A day's bars touch every symbol, but only its last year or two. Such years are read whole,
         those that only a few corrections reach are filtered in the scan, and the rest are skipped.
         """
-        if self.table.is_empty():
-            return self.table.read()
-        needed = self._hold(years_to_renew(self.table.read_buckets_of(self.revised), self.revised))
+        needed = self._hold(symbol_years)
         partitions = F.collect_set(self.table.partition_in(F.col("year")))
         quiet_years, quiet, busy = [], [], []
         for year, symbols, numbers in needed.groupBy("year").agg(F.count("*"), partitions).collect():
@@ -100,10 +117,10 @@ def load_history(
     spark: SparkSession, raw_path: str, bars_path: str, analysis_path: str | None = None
 ) -> None:
     """Start the merged bars table from the text history, and its analysis if a path is given."""
-    history = bars.tracked_bars(scan(spark, raw_path, schemas.RAW_BARS))
-    table = open_bars(spark, bars_path)
+    raw, table = scan(spark, raw_path, schemas.RAW_BARS), open_bars(spark, bars_path)
+    history = bars.tracked_bars(raw, tasks=table.tasks_for(raw))
     if table.is_empty():
-        table.upsert(history)
+        table.upsert(history, gathered=True)
     else:
         BarMerge(history, bars_path).commit()
     if analysis_path is not None:
@@ -112,7 +129,8 @@ def load_history(
 
 def analyze_all(spark: SparkSession, bars_path: str, analysis_path: str) -> None:
     """Store the analysis of all merged bars, in the layout that later merges renew."""
-    open_analysis(spark, analysis_path).upsert(analyze(open_bars(spark, bars_path).read()))
+    merged, table = open_bars(spark, bars_path).read(), open_analysis(spark, analysis_path)
+    table.upsert(analyze(by_symbol(merged, table.tasks_for(merged))), gathered=True)
 
 
 def merge_responses(spark: SparkSession, responses_path: str, bars_path: str) -> DataFrame:
@@ -135,11 +153,12 @@ def merge_and_renew(
 def commit_with_analysis(merge: BarMerge, analysis_path: str, hold: Hold = checkpoint) -> DataFrame:
     """Renew the analysis rows that a merge affects, commit the merge, and return those rows."""
     renewed = hold(merge.renewed_analysis())
-    open_analysis(renewed.sparkSession, analysis_path).upsert(renewed)
+    open_analysis(renewed.sparkSession, analysis_path).upsert(renewed, gathered=True)
     merge.commit()
     return renewed
 
 
 def _merge_of(spark: SparkSession, responses_path: str, bars_path: str) -> BarMerge:
-    incoming = ingest_tracked(scan_responses(spark, responses_path))
+    responses = scan_responses(spark, responses_path)
+    incoming = ingest_tracked(responses, bars.hot_symbols(responses, HOT_RESPONSES))
     return BarMerge(incoming, bars_path, _STRICTLY_LATER)

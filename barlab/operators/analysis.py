@@ -11,6 +11,7 @@ from barlab import schemas
 from barlab.functions.numbers import above, below, or_zero
 from barlab.functions.series import following, previous
 from barlab.operators import indicators
+from barlab.scaling.tasks import by_symbol
 from barlab.settings import BUY, HOLD, SELL, STANDARD, Setup
 
 
@@ -137,11 +138,11 @@ def years_to_renew(bars: DataFrame, changed: DataFrame) -> DataFrame:
     )
 
 
-def renew_analysis(bars: DataFrame, changed: DataFrame) -> DataFrame:
+def renew_analysis(bars: DataFrame, changed: DataFrame, tasks: int | None = None) -> DataFrame:
     """The analysis rows that changed bars can affect, with their symbol's ``renewed_from``.
 
-    ``bars`` is the history with the changes in it.
+    ``bars`` is the history with the changes in it. If it lies in ``tasks`` by symbol, it stays.
     """
-    touched = bars.join(earliest_changes(changed), "symbol")
+    touched = bars.join(by_symbol(earliest_changes(changed), tasks), "symbol")
     renewed = signals_since(touched, F.col("renewed_from"))
     return renewed.select(*schemas.ANALYSIS.names, "renewed_from")

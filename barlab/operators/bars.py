@@ -3,18 +3,23 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlab import schemas
 from barlab.functions.numbers import or_zero
 from barlab.functions.parsing import parse_date, parse_decimal, parse_integer
 from barlab.scaling.ranking import first_per_group
+from barlab.scaling.skew import large_groups
+from barlab.scaling.tasks import by_symbol
 from barlab.schemas import BAR_KEY, BAR_VALUES, PRICES
 
 # Of two deliveries of a bar the later one wins; the id settles ties.
 DELIVERY_ORDER = ("fetched_at", "fetch_id")
 
+# A symbol with more delivered rows than a century has days is mostly repeats.
+HOT_DELIVERIES = 36_525
+
 INSERTED = "inserted"
 UPDATED = "updated"
 CONFIRMED = "confirmed"
@@ -38,21 +43,46 @@ def parse_bars(raw: DataFrame) -> DataFrame:
     return typed.withColumn("volume", parse_integer(F.col("volume_text")))
 
 
-def tracked_bars(raw: DataFrame, order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
+def tracked_bars(
+    raw: DataFrame,
+    order: Sequence[str] = DELIVERY_ORDER,
+    tasks: int | None = None,
+    hot: DataFrame | None = None,
+) -> DataFrame:
     """The latest delivery of every bar with a valid date, typed, with the response it came from.
 
     This is where repeated downloads of a hot symbol disappear: the shuffle is by symbol and date,
     and every task sends only its own latest delivery. A date has one spelling, so the choice can
     be made on the text and only the winners need parsing.
+
+    Given a number of ``tasks`` or the :func:`hot_symbols`, only hot symbols take that shuffle, and
+    all bars then come out of one by symbol. The raw rows are read up to three times for that.
     """
-    winners = first_per_group(raw, ["symbol", "date_text"], [F.desc(name) for name in order])
-    dated = parse_bars(winners).where(F.col("date").isNotNull())
-    return dated.select(*schemas.TRACKED_BARS.names)
+    latest_first = [F.desc(name) for name in order]
+
+    def winners(rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, ["symbol", "date_text"], latest_first)
+
+    def typed(rows: DataFrame) -> DataFrame:
+        return parse_bars(rows).where(F.col("date").isNotNull())
+
+    if tasks is None and hot is None:
+        return typed(winners(raw)).select(*schemas.TRACKED_BARS.names)
+    hot = hot_symbols(raw) if hot is None else hot
+    is_hot = F.col("symbol").eqNullSafe(F.col("hot"))
+    thinned = winners(raw.join(hot, is_hot, "left_semi"))
+    gathered = by_symbol(typed(raw.join(hot, is_hot, "left_anti").unionByName(thinned)), tasks)
+    return first_per_group(gathered, BAR_KEY, latest_first).select(*schemas.TRACKED_BARS.names)
+
+
+def hot_symbols(rows: DataFrame, most: int = HOT_DELIVERIES) -> DataFrame:
+    """The symbols with more than that many rows, in the column ``hot``."""
+    return large_groups(rows.select(F.col("symbol").alias("hot")), ["hot"], most, "parts")
 
 
-def clean_bars(raw: DataFrame) -> DataFrame:
+def clean_bars(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """Typed bars, one per symbol and date. Zero, negative and inconsistent values stay."""
-    return tracked_bars(raw).select(*schemas.BARS.names)
+    return tracked_bars(raw, tasks=tasks).select(*schemas.BARS.names)
 
 
 def bars_then_and_now(raw: DataFrame, known_then: Column) -> DataFrame:
@@ -88,29 +118,36 @@ def union_bars(*frames: DataFrame) -> DataFrame:
 
 
 def bar_changes(
-    stored: DataFrame, incoming: DataFrame, order: Sequence[str] = DELIVERY_ORDER
+    stored: DataFrame,
+    incoming: DataFrame,
+    order: Sequence[str] = DELIVERY_ORDER,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The incoming tracked bars that are new, or strictly later in ``order`` than the stored ones.
 
     ``action`` tells them apart: inserted, updated, or confirmed if the values are the same.
+    With ``tasks``, the changes come out by symbol in that many tasks.
     """
     values, delivery = F.struct(*BAR_VALUES), F.struct(*order)
-    known = stored.select(*BAR_KEY, values.alias("old_values"), delivery.alias("old_delivery"))
-    is_new = F.col("old_delivery").isNull()
+    old = F.struct(values.alias("values"), delivery.alias("delivery"))
+    is_new = F.col("old").isNull()
     action = (
-        F.when(is_new, INSERTED).when(values == F.col("old_values"), CONFIRMED).otherwise(UPDATED)
-    )
-    return (
-        incoming.join(known, list(BAR_KEY), "left")
-        .where(is_new | (delivery > F.col("old_delivery")))
-        .select(*incoming.columns, action.alias("action"))
+        F.when(is_new, INSERTED).when(values == F.col("old.values"), CONFIRMED).otherwise(UPDATED)
     )
+    if tasks is None:
+        paired = incoming.join(stored.select(*BAR_KEY, old.alias("old")), list(BAR_KEY), "left")
+    else:
+        before = F.when(_same_bar(1), F.lag(old).over(_stored_first()))
+        paired = _interleaved(stored, incoming, tasks).withColumn("old", before).where("incoming")
+    later = paired.where(is_new | (delivery > F.col("old.delivery")))
+    return later.select(*incoming.columns, action.alias("action"))
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored bars as they will be once the changes are in."""
-    unchanged = stored.join(changes, list(BAR_KEY), "left_anti")
-    return unchanged.unionByName(changes.select(*stored.columns))
+def apply_changes(stored: DataFrame, changes: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The stored bars as they will be once the changes are in, shuffled by symbol."""
+    both = _interleaved(stored, changes.select(*stored.columns), tasks)
+    marked = both.withColumn("replaced", ~F.col("incoming") & _same_bar(-1))
+    return marked.where(~F.col("replaced")).select(*stored.columns)
 
 
 def bar_versions(raw: DataFrame) -> DataFrame:
@@ -139,6 +176,22 @@ def bar_versions(raw: DataFrame) -> DataFrame:
     )
 
 
+def _interleaved(stored: DataFrame, incoming: DataFrame, tasks: int | None) -> DataFrame:
+    """Both sets of bars by symbol. Unlike a join by key, this leaves whole histories in a task."""
+    sides = stored.withColumn("incoming", F.lit(False)), incoming.withColumn("incoming", F.lit(True))
+    return by_symbol(union_bars(*sides), tasks)
+
+
+def _stored_first() -> WindowSpec:
+    return Window.partitionBy("symbol").orderBy("date", "incoming")
+
+
+def _same_bar(back: int) -> Column:
+    """Whether the interleaved row that far back has this one's key. Null keys match nothing."""
+    same_date = F.lag("date", back).over(_stored_first()) == F.col("date")
+    return F.isnotnull("symbol") & same_date.eqNullSafe(True)
+
+
 def _merge_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the first row of each stretch of equal values, with the stretch's ``deliveries``."""
     in_time = Window.partitionBy(*keys).orderBy(*DELIVERY_ORDER)

@@ -38,9 +38,9 @@ def delivered_bars(payloads: DataFrame) -> DataFrame:
     return rename_quote_fields(entries.where(parse_date(F.col("date_text")).isNotNull()))
 
 
-def ingest_tracked(payloads: DataFrame) -> DataFrame:
+def ingest_tracked(payloads: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Typed bars, each from the latest response that has it, with that response's id and time."""
-    return tracked_bars(delivered_bars(payloads), [*DELIVERY_ORDER, "entry_number"])
+    return tracked_bars(delivered_bars(payloads), [*DELIVERY_ORDER, "entry_number"], hot=hot)
 
 
 def ingest(payloads: DataFrame) -> DataFrame:

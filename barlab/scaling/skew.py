@@ -16,6 +16,9 @@ from barlab.sources.scratch import checkpoint
 # Rows of a few short values up to which a table is sent to every executor.
 BROADCAST_ROWS = 200_000
 
+# The same for a symbol with a range of dates, about 50 MB, which spares all its bars a shuffle.
+BROADCAST_SPANS = 1_000_000
+
 TileFunction = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
 
 

@@ -50,6 +50,11 @@ class Folder:
         """The sorted names of the entries that match the glob pattern."""
         return sorted(status.getPath().getName() for status in self._matches(pattern))
 
+    def names_by_size(self, pattern: str) -> list[str]:
+        """The names of the files that match the glob pattern, smallest first."""
+        files = sorted((file.getLen(), file.getPath().getName()) for file in self._matches(pattern))
+        return [name for _, name in files]
+
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
         self._files.create(self._entry(name)).close()
@@ -59,6 +64,11 @@ class Folder:
         if not self._files.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
+    def move(self, name: str, target: "Folder") -> None:
+        """Move one of the folder's entries into another folder of the same file system."""
+        if not self._files.rename(self._entry(name), target._entry(name)):
+            raise OSError(f"could not move {name} from {self.path} to {target.path}")
+
     def _entry(self, name: str):
         return self._handle.suffix(f"/{name}")
 

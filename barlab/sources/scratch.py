@@ -12,6 +12,9 @@ from barlab.sources.files import Folder, OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For Parquet files that are written again and again.
+COMPRESSION = "zstd"
+
 # Computes a frame once and returns its stored rows.
 Hold = Callable[[DataFrame], DataFrame]
 
@@ -64,7 +67,7 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        df.write.mode("append").parquet(path)
+        df.write.mode("append").parquet(path, compression=COMPRESSION)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)

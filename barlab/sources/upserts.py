@@ -6,26 +6,39 @@ default there is one for every four cores of the cluster.
 
 An upsert rewrites only the partitions that it touches, with Spark's dynamic partition overwrite.
 That overwrite drops a partition before it moves the new one in, so the new content is first saved
-in a journal folder inside the table. Whoever opens the table next repeats an overwrite that was
+in a journal folder inside the table. The overwrite copies only the smallest file of each partition,
+and the others are then moved in beside it. Whoever opens the table next finishes an upsert that was
 cut short, and so a stop at any moment loses no row. A table takes one writer at a time.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from barlab import schemas
+from barlab.scaling.skew import BROADCAST_SPANS
+from barlab.scaling.tasks import tasks_for
 from barlab.sources.files import Folder, OwnFolder
+from barlab.sources.scratch import COMPRESSION, Hold, staging
 from barlab.sources.tables import JOURNAL, PENDING, empty_table, pending_entries
 
 BUCKETS_SETTING = "spark.barlab.buckets"
 
 _APPLIED = "_APPLIED"
+_OVERWRITTEN = "_OVERWRITTEN"
 _EMPTIED = "_EMPTIED_"
 _BUCKETS = "_BUCKETS_"
+_DATA_FILES = "part-*.parquet"
+
+# Ends the marker of a table whose buckets go by the hash that shuffles use. Others use xxhash64.
+_SHUFFLE_HASH = "_murmur3"
+
+# Partitions whose files average fewer rows than this are compacted when they are rewritten.
+_ROWS_PER_FILE = 2000
 
 
 @dataclass(frozen=True)
@@ -57,7 +70,9 @@ class KeyedTable:
         self.layout = layout
         self._folder = Folder(spark, path)
         self._journal = self._folder.child(JOURNAL)
-        self.buckets = self._settle_buckets()
+        bucketing = self._settle_buckets()
+        self.buckets = int(bucketing.removesuffix(_SHUFFLE_HASH))
+        self._hash = F.hash if bucketing.endswith(_SHUFFLE_HASH) else F.xxhash64
         for entry in pending_entries(self._folder):
             self._apply(entry)
 
@@ -83,55 +98,119 @@ class KeyedTable:
         found = rows.select(self.partition_in(F.expr(self.layout.period_sql))).distinct().collect()
         return [partition for (partition,) in found]
 
-    def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
+    def tasks_for(self, *stored: DataFrame) -> int:
+        """A number of tasks for these rows at which a shuffle by symbol gives each one bucket."""
+        return math.ceil(tasks_for(*stored) / self.buckets) * self.buckets
+
+    def upsert(
+        self, rows: DataFrame, withdrawn: DataFrame | None = None, gathered: bool = False
+    ) -> None:
         """Insert or replace rows by key, and drop the stored rows whose keys are ``withdrawn``.
 
         Unless the table is empty both frames are read several times, so store costly ones first.
+        Rows that a shuffle into :meth:`tasks_for` has already ``gathered`` need no further one.
         """
         key = list(self.layout.key)
+        rows = rows.select(*self.layout.schema.names)
+        placed = rows if gathered and self._hash is F.hash else self._gather(rows)
         replaced = rows.select(key)
         if withdrawn is not None:
             replaced = replaced.union(withdrawn.select(key))
         touched = [] if self.is_empty() else self.partitions_of(replaced)
-        at_risk = {number for number in touched if self._partition_folder(number).exists()}
+        at_risk = {number for number in touched if self._partition(self._folder, number).exists()}
         if not at_risk:
-            self._overwrite_partitions(rows)
+            self._overwrite_partitions(placed)
             return
 
-        kept = self.read(touched).join(replaced, key, "left_anti")
-        entry = OwnFolder(self._journal, "upsert")
-        kept.unionByName(rows.select(kept.columns)).write.mode("append").parquet(entry.path)
-        if withdrawn is not None:
-            for partition in at_risk.difference(self.partitions_of(self._saved_rows(entry))):
-                entry.mark(f"{_EMPTIED}{partition}")
-        entry.mark(PENDING)
-        self._apply(entry)
-        entry.delete()
+        stored, entry = self.read(touched), OwnFolder(self._journal, "upsert")
+        files = sum(self._partition(self._folder, number).count(_DATA_FILES) for number in at_risk)
+        scattered = stored.count() < _ROWS_PER_FILE * files
+        with staging(self.spark, "spans") as hold:
+            kept = None if scattered else self._kept_in_place(stored, replaced, hold)
+            if kept is None:
+                content = self._gather(stored.join(replaced, key, "left_anti").unionByName(rows))
+            else:
+                content = kept.unionByName(placed)
+            self._writer(content).mode("append").parquet(entry.path)
+            for number in at_risk:
+                if not self._partition(entry, number).exists():
+                    entry.mark(f"{_EMPTIED}{number}")
+            entry.mark(PENDING)
+            self._apply(entry)
+            entry.delete()
+
+    def _kept_in_place(
+        self, stored: DataFrame, replaced: DataFrame, hold: Hold
+    ) -> DataFrame | None:
+        """The stored rows that stay, hardly any of them shuffled; None if all must be gathered.
+
+        A symbol's replaced keys span a range, and its rows outside pass straight from the scan.
+        Inside, keys alone are compared first, and whole rows only where some turn out to stay.
+        """
+        key = list(self.layout.key)
+        if key[:-1] != [self.layout.bucket_by]:
+            return None
+        owner, place = map(F.col, key)
+        spanned = (owner == F.col("_owner")) & place.between(F.col("_first"), F.col("_last"))
+
+        def spans_of(rows: DataFrame) -> DataFrame:
+            ends = F.min(place).alias("_first"), F.max(place).alias("_last")
+            return hold(rows.groupBy(owner.alias("_owner")).agg(*ends))
+
+        def staying_within(spans: DataFrame) -> DataFrame:
+            inside = stored.join(F.broadcast(spans), spanned, "left_semi")
+            return inside.join(replaced, key, "left_anti")
+
+        spans = spans_of(replaced)
+        if spans.count() > BROADCAST_SPANS:
+            return None
+        outside = stored.join(F.broadcast(spans), spanned, "left_anti")
+        return outside.unionByName(self._gather(staying_within(spans_of(staying_within(spans)))))
 
     def _apply(self, entry: Folder) -> None:
-        rows = self._saved_rows(entry)
-        self._overwrite_partitions(rows)
-        # A dynamic overwrite passes over the partitions for which it has no rows.
-        for marker in entry.names(f"{_EMPTIED}*"):
-            emptied = self._partition_folder(int(marker.removeprefix(_EMPTIED)))
-            rows.limit(0).write.mode("overwrite").parquet(emptied.path)
+        copied, moved = [entry.child(name).path for name in entry.names(_DATA_FILES)], []
+        for period in entry.names(f"{self.layout.period}=*"):
+            for bucket in entry.child(period).names("bucket=*"):
+                saved, target = (top.child(f"{period}/{bucket}") for top in (entry, self._folder))
+                smallest, *others = saved.names_by_size(_DATA_FILES)
+                copied.append(saved.child(smallest).path)
+                moved += [(saved, name, target) for name in others]
+        # Once files have left the entry, repeating the overwrite would lose them.
+        if not entry.has(_OVERWRITTEN):
+            schema = self.layout.schema
+            if copied:
+                self._overwrite_partitions(self.spark.read.schema(schema).parquet(*copied))
+            # A dynamic overwrite passes over the partitions for which it has no rows.
+            for marker in entry.names(f"{_EMPTIED}*"):
+                emptied = self._partition(self._folder, int(marker.removeprefix(_EMPTIED)))
+                empty_table(self.spark, schema).write.mode("overwrite").parquet(emptied.path)
+            entry.mark(_OVERWRITTEN)
+        for saved, name, target in moved:
+            saved.move(name, target)
         entry.rename(PENDING, _APPLIED)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        """Rows are gathered by partition, and a large one is spread over several tasks and files."""
-        layout = self.layout
-        levels = {layout.period: F.expr(layout.period_sql), "bucket": self._bucket()}
-        (
-            rows.select(*layout.schema.names)
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._folder.path)
+
+    def _gather(self, rows: DataFrame) -> DataFrame:
+        """Gather rows by partition. A large one is spread over several tasks and files."""
+        levels = self._levels()
+        return rows.withColumns(levels).hint("rebalance", *levels).select(*rows.columns)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        levels = self._levels()
+        return (
+            rows.select(*self.layout.schema.names)
             .withColumns(levels)
-            .hint("rebalance", *levels)
-            .sortWithinPartitions(*levels, *layout.key)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .sortWithinPartitions(*levels, *self.layout.key)
+            .write.option("compression", COMPRESSION)
             .partitionBy(*levels)
-            .parquet(self._folder.path)
         )
 
+    def _levels(self) -> dict[str, Column]:
+        return {self.layout.period: F.expr(self.layout.period_sql), "bucket": self._bucket()}
+
     def _read(self, expression: str, wanted: Sequence[int] | None) -> DataFrame:
         schema = self.layout.schema
         if self.is_empty() or (wanted is not None and not wanted):
@@ -142,23 +221,20 @@ class KeyedTable:
             rows = rows.where(f"{expression} IN ({', '.join(map(str, set(wanted)))})")
         return rows.select(*schema.names)
 
-    def _saved_rows(self, entry: Folder) -> DataFrame:
-        return self.spark.read.schema(self.layout.schema).parquet(entry.path)
-
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.layout.bucket_by or F.lit(0)), F.lit(self.buckets))
+        return F.pmod(self._hash(self.layout.bucket_by or F.lit(0)), F.lit(self.buckets))
 
-    def _partition_folder(self, number: int) -> Folder:
+    def _partition(self, parent: Folder, number: int) -> Folder:
         period, bucket = divmod(number, self.buckets)
-        return self._folder.child(f"{self.layout.period}={period}/bucket={bucket}")
+        return parent.child(f"{self.layout.period}={period}/bucket={bucket}")
 
-    def _settle_buckets(self) -> int:
-        """The number of buckets, which a marker fixes for the life of the table."""
+    def _settle_buckets(self) -> str:
+        """The number of buckets and their hash, which a marker fixes for the life of the table."""
         for marker in self._folder.names(f"{_BUCKETS}*"):
-            return int(marker.removeprefix(_BUCKETS))
+            return marker.removeprefix(_BUCKETS)
         if self._folder.has("*.parquet") or not self.is_empty():
             raise ValueError(f"{self._folder.path} is not divided into buckets: cannot upsert")
         usual = max(1, self.spark.sparkContext.defaultParallelism // 4)
         buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(usual))) if self.layout.bucket_by else 1
-        self._folder.mark(f"{_BUCKETS}{buckets}")
-        return buckets
+        self._folder.mark(f"{_BUCKETS}{buckets}{_SHUFFLE_HASH}")
+        return f"{buckets}{_SHUFFLE_HASH}"
