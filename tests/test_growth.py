@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barlab import schemas
+from barlab.jobs import nightly
 from barlab.plans.catalog import all_queries
 from barlab.sources.files import Folder
 from barlab.sources.tables import input_path
@@ -99,3 +100,12 @@ def test_a_table_with_xxhash_buckets_keeps_them_and_replays_a_flat_journal(spark
     stored = spark.read.parquet(str(tmp_path))
     assert values(stored, "close", order=["volume"]) == [2] * 40 + [1] * 11_960
     assert stored.where("bucket != pmod(xxhash64(symbol), 2)").isEmpty()
+
+
+def test_a_first_night_shuffles_bars_to_analyse_them_but_not_the_analysis(
+    spark, market, tmp_path, written
+):
+    responses, tickers, raw = (input_path(market, n) for n in ("quote_payloads", "tickers", "raw_bars"))
+    nightly.nightly_run(spark, responses, tickers, str(tmp_path / "out"), NOON, raw)
+    (plan,) = written("/out/analysis")
+    assert "- Exchange " not in plan[: plan.rindex("- Window ")]
