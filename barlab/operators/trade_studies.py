@@ -10,6 +10,7 @@ from barlab.operators.backtest import outcome_counts, win_rate
 from barlab.operators.indicators import pct_return
 from barlab.operators.listings import with_sector
 from barlab.operators.trades import per_entry, played_trades, return_at, unpack_trades
+from barlab.scaling.tasks import by_symbol
 from barlab.settings import BUY, OPEN, SELL, STOP_MULT, TARGET_MULT
 
 _TRADE = ("symbol", "entry_date", "exit_date", "outcome")
@@ -156,18 +157,19 @@ def sector_rollup(trades: DataFrame, tickers: DataFrame) -> DataFrame:
     )
 
 
-def equity_curve(bars: DataFrame, trades: DataFrame) -> DataFrame:
+def equity_curve(bars: DataFrame, trades: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per date: the trades held, their mean return, the compounded equity and its drawdown.
 
     A trade is not expanded into its days. It counts +1 after its entry and -1 after its exit, and
-    running sums give the number held, per symbol and in the whole market.
+    running sums give the number held, per symbol and in the whole market. The work per symbol is
+    done in that many ``tasks``.
     """
     steps = F.stack(F.lit(2), "entry_date", F.lit(1), "exit_date", F.lit(-1))
     events = bars.select("symbol", "date", "close", F.lit(0).alias("step")).unionByName(
         trades.select("symbol", steps.alias("date", "step")), allowMissingColumns=True
     )
     stepped_bars = (
-        events.repartition("symbol")
+        by_symbol(events, tasks)
         .groupBy("symbol", "date")
         .agg(F.max("close").alias("close"), F.sum("step").alias("step"))
     )

@@ -14,6 +14,7 @@ from barlab.plans.inputs import (
     total_returns_of,
     tradable_of,
 )
+from barlab.scaling.tasks import by_symbol, tasks_for
 from barlab.settings import COMMISSION, SPREAD, STOP_MULT, TARGET_MULT
 from barlab.sources.tables import scan_input
 
@@ -130,4 +131,5 @@ def sector_backtest_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def strategy_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the whole strategy day by day: trades held, return, equity and drawdown."""
     bars = tradable_of(spark, data_dir)
-    return trade_studies.equity_curve(bars, trades.backtest_trades(bars))
+    tasks = tasks_for(bars)
+    return trade_studies.equity_curve(bars, trades.backtest_trades(by_symbol(bars, tasks)), tasks)

@@ -109,3 +109,23 @@ def test_a_first_night_shuffles_bars_to_analyse_them_but_not_the_analysis(
     nightly.nightly_run(spark, responses, tickers, str(tmp_path / "out"), NOON, raw)
     (plan,) = written("/out/analysis")
     assert "- Exchange " not in plan[: plan.rindex("- Window ")]
+
+
+@pytest.fixture
+def sized_plan(spark, market, capsys, setting):
+    """A query's plan when the market's 600 bars are to take 15 tasks."""
+    setting("spark.barlab.rowsPerTask", "40")
+
+    def explain(name):
+        QUERIES[name](spark, market).explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+def symbol_tasks(plan):
+    return {int(n) for n in re.findall(r"Exchange hashpartitioning\(symbol#\d+, (\d+)\)", plan)}
+
+
+def test_the_equity_curve_takes_more_tasks_for_more_bars(sized_plan):
+    assert symbol_tasks(sized_plan("strategy_equity_curve")) == {15}
