@@ -9,6 +9,7 @@ from barlab.functions.numbers import TOLERANCE, or_zero
 from barlab.functions.periods import within
 from barlab.scaling.graphs import chain_ends
 from barlab.scaling.ranking import first_per_group
+from barlab.scaling.tasks import by_symbol
 from barlab.schemas import BAR_KEY, PRICES
 
 UNKNOWN_SECTOR = "Unknown"
@@ -45,13 +46,15 @@ def split_adjusted_bars(bars: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
-def total_return_bars(bars: DataFrame, splits: DataFrame, dividends: DataFrame) -> DataFrame:
+def total_return_bars(
+    bars: DataFrame, splits: DataFrame, dividends: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Prices adjusted for splits and then for cash dividends, as if these had been reinvested.
 
     A dividend lowers all earlier prices by its yield on the last positive close before its ex-date.
     Only the latest notice for a date counts. One without such a close, without a positive amount or
     with an amount of the whole price or more is no dividend. Dividends are sorted in among their
-    symbol's bars, so there is no range join.
+    symbol's bars, in that many ``tasks``, so there is no range join.
     """
     paid = _latest(dividends).where((F.col("amount") > 0) & (F.col("amount") < math.inf))
     paid = _with_factor(paid.select("symbol", F.col("ex_date").alias("date"), "amount"), splits)
@@ -63,7 +66,8 @@ def total_return_bars(bars: DataFrame, splits: DataFrame, dividends: DataFrame)
     kept = F.when(F.col("rate") <= 1 - TOLERANCE, 1 - F.col("rate")).otherwise(1.0)
     later = F.product(kept).over(own.orderBy(F.desc("date"), is_bar.desc()))
     return (
-        events.withColumn("rate", rate)
+        by_symbol(events, tasks)
+        .withColumn("rate", rate)
         .withColumn("dividend_factor", later)
         .where(is_bar)
         .select(

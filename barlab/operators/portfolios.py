@@ -17,6 +17,7 @@ from barlab.operators.trades import backtest_trades
 from barlab.scaling.ranking import top_per_group
 from barlab.scaling.skew import shard_by_demand
 from barlab.scaling.small_groups import map_whole_groups
+from barlab.scaling.tasks import by_symbol, tasks_for
 from barlab.schemas import BAR_KEY
 from barlab.settings import Setup
 from barlab.sources.scratch import checkpoint, stage
@@ -62,12 +63,14 @@ def strategy_vs_holding(adjusted: DataFrame) -> DataFrame:
     """
     needed = [*BAR_KEY, "signal", "high", "low", "close", "atr"]
     analysis = stage(analyze(adjusted, _ADJUSTED).select(needed), "adjusted")
-    entries = backtest_trades(analysis).selectExpr("symbol", "entry_date AS date", "exit_date")
+    tasks = tasks_for(analysis)
+    trades = backtest_trades(by_symbol(analysis, tasks))
+    entries = trades.selectExpr("symbol", "entry_date AS date", "exit_date")
     held_until = F.max("exit_date").over(by_date().rowsBetween(Window.unboundedPreceding, -1))
     invested = (F.col("approach") == "holding") | (F.col("date") <= F.col("held_until"))
     so_far = Window.partitionBy("symbol", "approach").orderBy("date")
     days = (
-        analysis.join(entries, list(BAR_KEY), "left")
+        by_symbol(analysis.join(entries, list(BAR_KEY), "left"), tasks)
         .withColumn("held_until", held_until)
         .where(F.col("close") > 0)
         .withColumn("move", change("close", previous("close")))

@@ -6,6 +6,7 @@ from barlab.jobs.refresh import run_analysis
 from barlab.operators.analysis import analyze
 from barlab.operators.bars import clean_bars, delivered_dates
 from barlab.operators.listings import positive_closes, split_adjusted_bars, total_return_bars
+from barlab.scaling.tasks import tasks_for
 from barlab.sources.landing import scan_responses
 from barlab.sources.scratch import scratch_path, stage
 from barlab.sources.tables import input_path, scan_analysis, scan_input
@@ -21,6 +22,11 @@ def bars_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(scan_input(spark, data_dir, "raw_bars"))
 
 
+def tasks_of(spark: SparkSession, data_dir: str) -> int:
+    """The number of tasks for work per symbol on the whole history."""
+    return tasks_for(scan_input(spark, data_dir, "raw_bars"))
+
+
 def dates_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbol and date of every bar in the history, once for each time it was delivered."""
     return delivered_dates(scan_input(spark, data_dir, "raw_bars"))
@@ -29,7 +35,7 @@ def dates_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def total_returns_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history adjusted for splits and dividends."""
     notices = (scan_input(spark, data_dir, name) for name in ("stock_splits", "cash_dividends"))
-    return total_return_bars(bars_of(spark, data_dir), *notices)
+    return total_return_bars(bars_of(spark, data_dir), *notices, tasks_of(spark, data_dir))
 
 
 def adjusted_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,3 +129,8 @@ def symbol_tasks(plan):
 
 def test_the_equity_curve_takes_more_tasks_for_more_bars(sized_plan):
     assert symbol_tasks(sized_plan("strategy_equity_curve")) == {15}
+
+
+def test_adjusting_and_comparing_with_holding_take_more_tasks_for_more_bars(sized_plan, written):
+    assert symbol_tasks(sized_plan("strategy_vs_holding")) == {15}
+    assert 15 in symbol_tasks(*written("/adjusted-"))
