@@ -6,7 +6,7 @@ from barlab.jobs.refresh import run_analysis
 from barlab.operators.analysis import analyze
 from barlab.operators.bars import clean_bars, delivered_dates
 from barlab.operators.listings import positive_closes, split_adjusted_bars, total_return_bars
-from barlab.scaling.tasks import tasks_for
+from barlab.scaling.tasks import by_symbol, tasks_for
 from barlab.sources.landing import scan_responses
 from barlab.sources.scratch import scratch_path, stage
 from barlab.sources.tables import input_path, scan_analysis, scan_input
@@ -51,7 +51,7 @@ def closes_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis of the history, unstored, so that only the columns in use are computed."""
-    return analyze(bars_of(spark, data_dir))
+    return analyze(by_symbol(bars_of(spark, data_dir), tasks_of(spark, data_dir)))
 
 
 def tradable_of(spark: SparkSession, data_dir: str) -> DataFrame:

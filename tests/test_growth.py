@@ -134,3 +134,7 @@ def test_the_equity_curve_takes_more_tasks_for_more_bars(sized_plan):
 def test_adjusting_and_comparing_with_holding_take_more_tasks_for_more_bars(sized_plan, written):
     assert symbol_tasks(sized_plan("strategy_vs_holding")) == {15}
     assert 15 in symbol_tasks(*written("/adjusted-"))
+
+
+def test_the_ledger_takes_more_tasks_for_more_bars(sized_plan):
+    assert symbol_tasks(sized_plan("backtest_ledger")) == {15}
