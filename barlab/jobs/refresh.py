@@ -11,6 +11,7 @@ from barlab import schemas
 from barlab.operators.analysis import analyze
 from barlab.operators.bars import clean_bars
 from barlab.operators.ingest import ingest
+from barlab.scaling.tasks import tasks_for
 from barlab.sources import tables
 from barlab.sources.landing import scan_responses
 
@@ -34,7 +35,8 @@ def run_analysis(
 ) -> DataFrame:
     """Replace the analysis table by that of the stored bars, typed or ``raw``, and return it."""
     if raw:
-        bars = clean_bars(tables.scan(spark, bars_path, schemas.RAW_BARS))
+        deliveries = tables.scan(spark, bars_path, schemas.RAW_BARS)
+        bars = clean_bars(deliveries, tasks_for(deliveries))
     else:
         bars = tables.scan_bars(spark, bars_path)
     return tables.write_analysis(analyze(bars), analysis_path)

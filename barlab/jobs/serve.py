@@ -11,6 +11,7 @@ from barlab.functions.periods import DAILY, MONTHLY, WEEKLY
 from barlab.operators import requests
 from barlab.operators.summary import symbol_catalog
 from barlab.settings import SIGNALS
+from barlab.sources.scratch import COMPRESSION
 from barlab.sources.tables import replace_table, scan, scan_analysis
 
 
@@ -28,7 +29,7 @@ def serve_requests(
     """
 
     def store(rows: DataFrame, name: str) -> DataFrame:
-        return replace_table(rows, posixpath.join(output_path, name))
+        return replace_table(rows, posixpath.join(output_path, name), compression=COMPRESSION)
 
     analysis = scan_analysis(spark, analysis_path)
     histories = scan(spark, history_requests_path, schemas.HISTORY_REQUESTS)

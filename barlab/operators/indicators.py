@@ -8,7 +8,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlab.functions.numbers import above, change, or_zero
@@ -35,13 +35,15 @@ def daily_return(df: DataFrame) -> DataFrame:
     return df.withColumn("daily_return", change("close", previous("close")))
 
 
-def pct_return(df: DataFrame) -> DataFrame:
+def pct_return(df: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Add ``filled_close``, the last known close, and ``pct_return``, its change from the last row.
 
     A missing close gives return 0, and the next known close carries the whole move.
     """
-    filled = df.withColumn("filled_close", F.last("close", ignorenulls=True).over(so_far()))
-    return filled.withColumn("pct_return", change("filled_close", previous("filled_close")))
+    in_order = Window.partitionBy(*keys).orderBy("date")
+    known = F.last("close", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    move = change("filled_close", F.lag("filled_close").over(in_order))
+    return df.withColumn("filled_close", known).withColumn("pct_return", move)
 
 
 def true_range(df: DataFrame) -> DataFrame:

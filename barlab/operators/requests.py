@@ -18,7 +18,13 @@ from barlab.operators.selection import PRICE_LINES, unpivot_price_lines
 from barlab.operators.signal_studies import run_prices, signal_runs
 from barlab.operators.summary import shares_of_counts
 from barlab.operators.trades import played_trades, unpack_trades
-from barlab.scaling.skew import fixed_partitions, large_groups, one_of
+from barlab.scaling.skew import (
+    BROADCAST_SPANS,
+    broadcast_if_small,
+    fixed_partitions,
+    large_groups,
+    one_of,
+)
 from barlab.settings import SIGNALS, STOP_MULT, STOP_MULT_RANGE, TARGET_MULT, TARGET_MULT_RANGE
 from barlab.sources.scratch import checkpoint
 
@@ -36,7 +42,7 @@ def daily_history(
 ) -> DataFrame:
     """The analysed bars of every daily request, numbered from the newest."""
     daily = requests.where(F.coalesce("timeframe", F.lit(DAILY)) == DAILY)
-    rows = _requested_rows(pct_return(analysis), daily, per_shard)
+    rows = _requested_returns(analysis, daily, per_shard)
     return rows.select("request_id", _newest_first(), *schemas.ANALYSIS.names, "pct_return")
 
 
@@ -45,7 +51,7 @@ def resampled_history(
 ) -> DataFrame:
     """The periods of every weekly or monthly request, built from the bars in its range only."""
     wanted = requests.where(F.col("timeframe").isin(WEEKLY, MONTHLY))
-    rows = resample(_requested_rows(pct_return(analysis), wanted, per_shard), _REQUEST)
+    rows = resample(_requested_returns(analysis, wanted, per_shard), _REQUEST)
     return rows.select(
         "request_id", _newest_first(), "symbol", "timeframe", "date", *RESAMPLED_VALUES
     )
@@ -168,11 +174,16 @@ def _deal(requests: DataFrame, key: str, per_shard: int) -> DataFrame:
     return requests.join(popular, "symbol", "left").withColumn("shard", one_of("shards", key))
 
 
-def _with_bars(requests: DataFrame, bars: DataFrame, per_shard: int) -> tuple[DataFrame, DataFrame]:
-    """The distinct requests in shards, and for each shard a copy of the bars that it reaches."""
+def _with_reach(requests: DataFrame, per_shard: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct requests in shards, and the dates ``from`` and ``to`` of each shard."""
     dealt = _deal(checkpoint(requests.drop("requested_at").distinct()), "request_id", per_shard)
     start, end = _closed_range()
-    reach = dealt.groupBy(*_SHARD).agg(F.min(start).alias("from"), F.max(end).alias("to"))
+    return dealt, dealt.groupBy(*_SHARD).agg(F.min(start).alias("from"), F.max(end).alias("to"))
+
+
+def _with_bars(requests: DataFrame, bars: DataFrame, per_shard: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct requests in shards, and for each shard a copy of the bars that it reaches."""
+    dealt, reach = _with_reach(requests, per_shard)
     copies = bars.join(reach, "symbol").where(F.col("date").between(F.col("from"), F.col("to")))
     return dealt, copies.drop("from", "to")
 
@@ -180,9 +191,26 @@ def _with_bars(requests: DataFrame, bars: DataFrame, per_shard: int) -> tuple[Da
 def _requested_rows(bars: DataFrame, requests: DataFrame, per_shard: int) -> DataFrame:
     """Each request with the bars in its range."""
     dealt, copies = _with_bars(requests, bars, per_shard)
-    in_range = within(F.col("date"), F.col("start_date"), F.col("end_date"))
-    met = fixed_partitions(dealt, *_SHARD).join(fixed_partitions(copies, *_SHARD), _SHARD)
-    return met.where(in_range)
+    return _in_range(dealt, fixed_partitions(copies, *_SHARD))
+
+
+def _requested_returns(bars: DataFrame, requests: DataFrame, per_shard: int) -> DataFrame:
+    """Each request with the bars in its range, and their ``pct_return`` over the whole history.
+
+    Returns are worked out in the shard, so bars go there straight from the scan, and those that
+    nobody asked for go nowhere. Bars before a shard's range bring only their close.
+    """
+    dealt, reach = _with_reach(requests, per_shard)
+    copies = bars.join(broadcast_if_small(checkpoint(reach), BROADCAST_SPANS), "symbol")
+    others = [name for name in bars.columns if name not in (*schemas.BAR_KEY, "close")]
+    shown = {name: F.when(F.col("date") >= F.col("from"), F.col(name)) for name in others}
+    needed = copies.where(F.col("date") <= F.col("to")).withColumns(shown).drop("from", "to")
+    return _in_range(dealt, pct_return(fixed_partitions(needed, *_SHARD), _SHARD))
+
+
+def _in_range(dealt: DataFrame, sharded_bars: DataFrame) -> DataFrame:
+    met = fixed_partitions(dealt, *_SHARD).join(sharded_bars, _SHARD)
+    return met.where(within(F.col("date"), F.col("start_date"), F.col("end_date")))
 
 
 def _newest_first() -> Column:

@@ -138,3 +138,9 @@ def test_adjusting_and_comparing_with_holding_take_more_tasks_for_more_bars(size
 
 def test_the_ledger_takes_more_tasks_for_more_bars(sized_plan):
     assert symbol_tasks(sized_plan("backtest_ledger")) == {15}
+
+
+def test_bars_go_straight_to_the_shards_that_ask_for_them(spark, market, written):
+    assert values(QUERIES["serve_requests"](spark, market), "answer_rows", order=["page"]) == [1]
+    daily, resampled = written("/answers-.*/(daily|resampled)")
+    assert not symbol_tasks(daily) and not symbol_tasks(resampled)
