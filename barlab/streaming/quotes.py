@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barlab import schemas
 from barlab.functions.numbers import change
 from barlab.functions.periods import WEEKLY, week_end
-from barlab.jobs.merge import BarMerge, commit_with_analysis
+from barlab.jobs.merge import BarMerge, commit_with_analysis, open_bars
 from barlab.operators.bars import DELIVERY_ORDER, tracked_bars
 from barlab.operators.resample import period_candles
 from barlab.scaling.ranking import first_per_group, top_per_group
@@ -33,8 +33,7 @@ def keep_analysis(
 
     @with_staging
     def apply(batch: DataFrame, hold: Hold) -> None:
-        merge = BarMerge(tracked_bars(batch), bars_path, hold=hold)
-        commit_with_analysis(merge, analysis_path, hold)
+        commit_with_analysis(merge_batch(batch, bars_path, hold), analysis_path, hold)
 
     raw = scan_stream(spark, raw_path, schemas.RAW_BARS, files_per_batch)
     return for_each_batch(raw, apply, checkpoint_path, interval)
@@ -56,7 +55,7 @@ def keep_weekly_candles(
 
     @with_staging
     def apply(batch: DataFrame, hold: Hold) -> None:
-        merge = BarMerge(tracked_bars(batch), bars_path, hold=hold)
+        merge = merge_batch(batch, bars_path, hold)
         weeks = merge.revised.select("symbol", week_end("date").alias("week"))
         edges = weeks.withColumn("date", F.explode(F.array(F.date_sub("week", 6), "week")))
         bars = merge.merged(merge.table.partitions_of(edges)).withColumn("week", week_end("date"))
@@ -94,6 +93,12 @@ def keep_quote_board(
     return for_each_batch(raw, apply, checkpoint_path, interval)
 
 
+def merge_batch(batch: DataFrame, bars_path: str, hold: Hold) -> BarMerge:
+    """The merge of a batch of text bars, cleaned in the tasks that suit the table's buckets."""
+    tasks = open_bars(batch.sparkSession, bars_path).tasks_for(batch)
+    return BarMerge(tracked_bars(batch, tasks=tasks), bars_path, hold=hold, tasks=tasks)
+
+
 def quote_board(bars: DataFrame) -> DataFrame:
     """The board's rows for tracked bars, one per symbol and date."""
     newest_first = F.sort_array(F.collect_list(F.struct(*schemas.TRACKED_BARS.names)), asc=False)

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlab import schemas
-from barlab.jobs.merge import BarMerge
 from barlab.operators.analysis import earliest_changes
-from barlab.operators.bars import tracked_bars
 from barlab.operators.selection import filter_signal
 from barlab.operators.trades import ENTRY_COLUMNS, as_entries, first_touch_exit, trade_outcomes
 from barlab.settings import BUY, LOSS, OPEN, WIN
@@ -15,6 +13,7 @@ from barlab.sources.scratch import Hold
 from barlab.sources.tables import FILES_PER_BATCH, scan_stream
 from barlab.sources.upserts import KeyedTable, Layout
 from barlab.streaming.batches import for_each_batch, with_staging
+from barlab.streaming.quotes import merge_batch
 
 TRADES = Layout(
     schemas.MONITORED_TRADES, key=["symbol", "entry_date"], period_sql="year(entry_date)"
@@ -39,7 +38,7 @@ def keep_trades(
 
     @with_staging
     def apply(batch: DataFrame, hold: Hold) -> None:
-        merge = BarMerge(tracked_bars(batch), bars_path, hold=hold)
+        merge = merge_batch(batch, bars_path, hold)
         table = KeyedTable(batch.sparkSession, trades_path, TRADES)
         needed = [*schemas.BAR_KEY, "high", "low", "close", "signal", "target", "stop_loss"]
         renewed = hold(merge.renewed_analysis().select(needed))

@@ -144,3 +144,8 @@ def test_bars_go_straight_to_the_shards_that_ask_for_them(spark, market, written
     assert values(QUERIES["serve_requests"](spark, market), "answer_rows", order=["page"]) == [1]
     daily, resampled = written("/answers-.*/(daily|resampled)")
     assert not symbol_tasks(daily) and not symbol_tasks(resampled)
+
+
+def test_a_first_batch_is_stored_without_gathering_it_again(spark, market, written):
+    assert QUERIES["stream_signals"](spark, market).count() == 600
+    assert [plan.count("- Exchange ") for plan in written("/(bars|table)-")] == [0, 0]
