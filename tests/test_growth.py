@@ -149,3 +149,16 @@ def test_bars_go_straight_to_the_shards_that_ask_for_them(spark, market, written
 def test_a_first_batch_is_stored_without_gathering_it_again(spark, market, written):
     assert QUERIES["stream_signals"](spark, market).count() == 600
     assert [plan.count("- Exchange ") for plan in written("/(bars|table)-")] == [0, 0]
+
+
+def test_history_is_stored_from_the_tasks_that_clean_it_even_with_a_hot_symbol(
+    spark, market, written
+):
+    repeats = [raw_row("HOT", day(n % 2), n, fetch_id=n) for n in range(40_000)]
+    others = [raw_row("A", day(98), 5), raw_row("A", day(99), 6), raw_row("A", day(99), 7, 2)]
+    write(input_path(market, "raw_bars"), repeats + others, schemas.RAW_BARS)
+    assert values(QUERIES["upsert_bars"](spark, market), "close", "action") == [
+        *[(1, "updated"), (7, "kept"), (2, "inserted")],
+        *[(39_998, "kept"), (39_999, "kept")],
+    ]
+    assert "REBALANCE" not in written("/bars-")[0]
