@@ -162,3 +162,7 @@ def test_history_is_stored_from_the_tasks_that_clean_it_even_with_a_hot_symbol(
         *[(39_998, "kept"), (39_999, "kept")],
     ]
     assert "REBALANCE" not in written("/bars-")[0]
+
+
+def test_trade_counts_take_more_tasks_for_more_bars(sized_plan):
+    assert symbol_tasks(sized_plan("trade_counts")) == {15}
