@@ -19,13 +19,14 @@ from barlab.scaling.ranking import top_per_group
 from barlab.scaling.skew import TileFunction, compare_among
 from barlab.sources.scratch import checkpoint
 
-# A tile's matrices then take 18 MB each.
+# A tile's correlations then take 18 MB.
 TILE_SYMBOLS = 1500
 COMPARED_DECIMALS = 9
 LINK_CORRELATION = 0.7
 
-# The returns of this many pairs take 24 MB.
-_PAIRS_AT_ONCE = 4096
+# Intermediate results cover only so many of a tile's rows, or of its pairs: about 1.5 MB each.
+_ROWS_AT_ONCE = 128
+_PAIRS_AT_ONCE = 256
 
 
 def correlated_peers(
@@ -36,7 +37,11 @@ def correlated_peers(
     def best_for(
         left: pd.DataFrame, right: pd.DataFrame, shared: np.ndarray, correlation: np.ndarray
     ) -> pd.DataFrame:
-        rows, columns = best_per_row(correlation.round(COMPARED_DECIMALS), count)
+        picks = []
+        for strip in _strips(len(left)):
+            rows, columns = best_per_row(correlation[strip].round(COMPARED_DECIMALS), count)
+            picks.append([rows + strip.start, columns])
+        rows, columns = np.concatenate(picks, axis=1)
         return left[["symbol", "year"]].iloc[rows].assign(
             peer=right["symbol"].to_numpy()[columns],
             n=shared[rows, columns].astype(np.int64),
@@ -127,15 +132,32 @@ def _compare_peers(
 
 def _correlate(left: pd.DataFrame, right: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shared days and correlations of each left symbol with each right one; NaN if undefined."""
-    xs, ys = year_matrix(left, np.nan), year_matrix(right, np.nan)
-    (has_x, x), (has_y, y) = _centred(xs), _centred(ys)
+    ys, peers = year_matrix(right, np.nan), right["symbol"].to_numpy()
+    centred = _centred(ys)
+    shape = len(left), len(right)
+    shared, correlation = np.empty(shape, np.int16), np.empty(shape)
+    for strip in _strips(len(left)):
+        ones = left.iloc[strip]
+        xs, different = year_matrix(ones, np.nan), ones["symbol"].to_numpy()[:, None] != peers
+        shared[strip], correlation[strip] = _correlate_strip(xs, ys, centred, different)
+    return shared, correlation
+
+
+def _strips(rows: int) -> list[slice]:
+    return [slice(start, start + _ROWS_AT_ONCE) for start in range(0, rows, _ROWS_AT_ONCE)]
+
+
+def _correlate_strip(
+    xs: np.ndarray, ys: np.ndarray, centred_ys: tuple[np.ndarray, np.ndarray], different: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A few rows of :func:`_correlate`, defined only for the pairs of ``different`` symbols."""
+    (has_x, x), (has_y, y) = _centred(xs), centred_ys
     shared = has_x @ has_y.T
     sum_x, sum_y = x @ has_y.T, has_x @ y.T
     squares_x, squares_y = x**2 @ has_y.T, has_x @ (y**2).T
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
         correlation = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
-    different = left["symbol"].to_numpy()[:, None] != right["symbol"].to_numpy()
     defined = different & (shared >= MIN_SHARED_DAYS) & (squares_x > 0) & (squares_y > 0)
     correlation[~defined] = np.nan
 

@@ -2,13 +2,17 @@
 
 import datetime as dt
 import re
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barlab import schemas
 from barlab.jobs import nightly
+from barlab.operators import correlation
 from barlab.plans.catalog import all_queries
 from barlab.sources.files import Folder
 from barlab.sources.tables import input_path
@@ -166,3 +170,26 @@ def test_history_is_stored_from_the_tasks_that_clean_it_even_with_a_hot_symbol(
 
 def test_trade_counts_take_more_tasks_for_more_bars(sized_plan):
     assert symbol_tasks(sized_plan("trade_counts")) == {15}
+
+
+def year_vectors(symbols):
+    returns = np.random.default_rng(1).normal(0, 0.01, (symbols, 250))
+    names, days = [f"S{n}" for n in range(symbols)], [np.arange(1, 251)] * symbols
+    return pd.DataFrame({"symbol": names, "days": days, "values": list(returns)})
+
+
+def with_peak_mb(function, *args):
+    tracemalloc.start()
+    try:
+        return function(*args), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_full_tile_needs_little_more_memory_than_its_correlations():
+    tile = year_vectors(correlation.TILE_SYMBOLS)
+    (shared, found), peak = with_peak_mb(correlation._correlate, tile, tile)
+    expected = np.corrcoef(np.stack(tile["values"]))
+    np.fill_diagonal(expected, np.nan)
+    np.testing.assert_allclose(found, expected, atol=1e-12)
+    assert (shared == 250).all() and peak < 70
