@@ -193,3 +193,7 @@ def test_a_full_tile_needs_little_more_memory_than_its_correlations():
     np.fill_diagonal(expected, np.nan)
     np.testing.assert_allclose(found, expected, atol=1e-12)
     assert (shared == 250).all() and peak < 70
+
+
+def test_trade_payoff_takes_more_tasks_for_more_bars(sized_plan):
+    assert symbol_tasks(sized_plan("trade_payoff")) == {15}
