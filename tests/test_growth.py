@@ -197,3 +197,7 @@ def test_a_full_tile_needs_little_more_memory_than_its_correlations():
 
 def test_trade_payoff_takes_more_tasks_for_more_bars(sized_plan):
     assert symbol_tasks(sized_plan("trade_payoff")) == {15}
+
+
+def test_trade_returns_take_more_tasks_for_more_bars(sized_plan):
+    assert symbol_tasks(sized_plan("trade_returns")) == {15}
