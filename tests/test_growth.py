@@ -201,3 +201,7 @@ def test_trade_payoff_takes_more_tasks_for_more_bars(sized_plan):
 
 def test_trade_returns_take_more_tasks_for_more_bars(sized_plan):
     assert symbol_tasks(sized_plan("trade_returns")) == {15}
+
+
+def test_signal_runs_take_more_tasks_for_more_bars(sized_plan):
+    assert symbol_tasks(sized_plan("signal_runs")) == {15}
