@@ -98,10 +98,11 @@ def _solve_in_tasks(members: DataFrame) -> DataFrame:
 
 
 def _solve_lists(rows: pd.DataFrame) -> pd.DataFrame:
-    units, risks = _unit_returns(rows)
+    """Solve a batch of whole lists, laying out the returns of only one list at a time."""
     members, weights = np.zeros(len(rows), dtype=np.int64), np.zeros(len(rows))
     for own in rows.groupby("watchlist_id").indices.values():
-        sizes = _balanced_holdings(units[own]) / risks[own]
+        units, risks = _unit_returns(rows.iloc[own])
+        sizes = _balanced_holdings(units) / risks
         members[own], weights[own] = len(own), sizes / sizes.sum()
     return rows[_MEMBER].assign(members=members, weight=weights)
 

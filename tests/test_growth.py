@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barlab import schemas
 from barlab.jobs import nightly
+from barlab.models import risk_parity
 from barlab.operators import correlation
 from barlab.plans.catalog import all_queries
 from barlab.sources.files import Folder
@@ -205,3 +206,10 @@ def test_trade_returns_take_more_tasks_for_more_bars(sized_plan):
 
 def test_signal_runs_take_more_tasks_for_more_bars(sized_plan):
     assert symbol_tasks(sized_plan("signal_runs")) == {15}
+
+
+def test_a_batch_of_lists_needs_the_memory_of_one_list():
+    members = year_vectors(4000).assign(watchlist_id=np.arange(4000) // 20)
+    solved, peak = with_peak_mb(risk_parity._solve_lists, members)
+    np.testing.assert_allclose(solved.groupby("watchlist_id")["weight"].sum(), 1)
+    assert peak < 5
