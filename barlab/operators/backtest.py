@@ -17,7 +17,7 @@ from barlab.operators import histories
 from barlab.operators.selection import filter_date_range
 from barlab.operators.trades import played_trades, unpack_trades
 from barlab.schemas import BAR_KEY
-from barlab.settings import COMMISSION, LOSS, OPEN, SPREAD, STOP_MULT, TARGET_MULT, WIN
+from barlab.settings import BUY, COMMISSION, LOSS, OPEN, SPREAD, STOP_MULT, TARGET_MULT, WIN
 
 Accounting = Literal["bar", "trade"]
 
@@ -44,7 +44,9 @@ def backtest(
     """
     if accounting not in ("bar", "trade"):
         raise ValueError(f"accounting must be 'bar' or 'trade', not {accounting!r}")
-    packed = histories.pack_analysis(filter_date_range(analysis, start, end))
+    # Only entries need their average true range, whose digits do not compress in a shuffle.
+    slim = analysis.withColumn("atr", F.when(F.col("signal") == BUY, F.col("atr")))
+    packed = histories.pack_analysis(filter_date_range(slim, start, end))
     counted = histories.with_blocks(packed).withColumn("bar_count", F.size("bars"))
     keys = ["symbol", "bar_count"]
     trades = unpack_trades(counted, played_trades(target_mult, stop_mult), keys, keep_idle=True)

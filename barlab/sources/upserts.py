@@ -159,7 +159,8 @@ class KeyedTable:
 
         def staying_within(spans: DataFrame) -> DataFrame:
             inside = stored.join(F.broadcast(spans), spanned, "left_semi")
-            return inside.join(replaced, key, "left_anti")
+            leaving = replaced.join(F.broadcast(spans), spanned, "left_semi")
+            return inside.join(leaving, key, "left_anti")
 
         spans = spans_of(replaced)
         if spans.count() > BROADCAST_SPANS:

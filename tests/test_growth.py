@@ -14,6 +14,7 @@ from barlab import schemas
 from barlab.jobs import nightly
 from barlab.models import risk_parity
 from barlab.operators import correlation
+from barlab.operators.backtest import backtest
 from barlab.plans.catalog import all_queries
 from barlab.sources.files import Folder
 from barlab.sources.tables import input_path
@@ -213,3 +214,44 @@ def test_a_batch_of_lists_needs_the_memory_of_one_list():
     solved, peak = with_peak_mb(risk_parity._solve_lists, members)
     np.testing.assert_allclose(solved.groupby("watchlist_id")["weight"].sum(), 1)
     assert peak < 5
+
+
+@pytest.fixture
+def shuffled(setting):
+    """Runs a frame and gives the ``Bytes`` or ``Records`` that its shuffles wrote."""
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def total(node, metric):
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        below = node.children()
+        return own + sum(total(below.apply(n), metric) for n in range(below.size()))
+
+    def run(df, unit):
+        df.collect()
+        return total(df._jdf.queryExecution().executedPlan(), f"shuffle{unit}Written")
+
+    return run
+
+
+def test_a_backtest_shuffles_the_average_true_range_of_entries_only(spark, shuffled):
+    def backtest_with(other_atr):
+        buy = F.col("volume") < 40
+        signal, atr = F.when(buy, "Buy").otherwise("Hold"), F.when(buy, 0.0).otherwise(other_atr)
+        return backtest(long_bars(spark, 1.0).withColumns({"signal": signal, "atr": atr}))
+
+    steady, varied = backtest_with(F.lit(0.0)), backtest_with(F.sqrt("volume"))
+    assert shuffled(varied, "Bytes") == shuffled(steady, "Bytes") > 0
+    assert values(varied, "win_trades", order=["symbol"]) == [1] * 40
+
+
+def test_an_upsert_compares_keys_again_only_where_stored_rows_stay(spark, tmp_path, written, setting):
+    setting(BUCKETS_SETTING, "2")
+    table = KeyedTable(spark, str(tmp_path), LAYOUT)
+    table.upsert(long_bars(spark, 1.0))
+    table.upsert(long_bars(spark, 2.0).where("volume NOT IN (4003, 4083)"))
+    assert values(table.read(), "close", order=["volume"]) == [
+        1 if n in (4003, 4083) else 2 for n in range(12_000)
+    ]
+    (journal,) = written("_journal")
+    assert journal.count("LeftSemi") == len(["stored rows", "replaced keys"])
