@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from barlab import schemas
 from barlab.operators import bars
-from barlab.operators.analysis import analyze, renew_analysis, years_to_renew
+from barlab.operators.analysis import analyze, earliest_changes, renew_analysis, years_to_renew
 from barlab.operators.ingest import ingest_tracked
+from barlab.scaling.skew import BROADCAST_SPANS
 from barlab.scaling.tasks import by_symbol
 from barlab.sources import upserts
 from barlab.sources.landing import scan_responses
@@ -143,6 +144,25 @@ def merge_responses(spark: SparkSession, responses_path: str, bars_path: str) ->
     return merge.changes
 
 
+def with_actions(merged: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add to merged bars the ``action`` of the stored changes; all other bars were kept.
+
+    Bars before their symbol's earliest change pass straight from the scan, which is read twice.
+    """
+    key = list(schemas.BAR_KEY)
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return rows.join(changes.select(*key, "action"), key, "left").fillna({"action": bars.KEPT})
+
+    earliest = checkpoint(earliest_changes(changes).withColumnRenamed("symbol", "changed"))
+    if earliest.count() > BROADCAST_SPANS:
+        return labelled(merged)
+    reached = (F.col("symbol") == F.col("changed")) & (F.col("date") >= F.col("renewed_from"))
+    before = merged.join(F.broadcast(earliest), reached, "left_anti")
+    since = merged.join(F.broadcast(earliest), reached, "left_semi")
+    return labelled(since).unionByName(before.withColumn("action", F.lit(bars.KEPT)))
+
+
 def merge_and_renew(
     spark: SparkSession, responses_path: str, bars_path: str, analysis_path: str
 ) -> DataFrame:

@@ -4,10 +4,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlab import schemas
 from barlab.jobs import merge, nightly, publish, refresh
 from barlab.operators import ingest
-from barlab.operators.bars import KEPT
 from barlab.plans.inputs import bars_of, responses_of
 from barlab.sources import landing
 from barlab.sources.scratch import scratch_path
@@ -46,11 +44,11 @@ def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the responses into the history, and show what became of every bar."""
-    bars_path, key = scratch_path(spark, "bars"), list(schemas.BAR_KEY)
+    bars_path = scratch_path(spark, "bars")
     merge.load_history(spark, input_path(data_dir, "raw_bars"), bars_path)
     taken = merge.merge_responses(spark, input_path(data_dir, "quote_payloads"), bars_path)
     merged = merge.open_bars(spark, bars_path).read().drop("fetch_id")
-    return merged.join(taken.select(*key, "action"), key, "left").fillna({"action": KEPT})
+    return merge.with_actions(merged, taken)
 
 
 def incremental_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

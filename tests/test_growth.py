@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barlab import schemas
-from barlab.jobs import nightly
+from barlab.jobs import merge, nightly
 from barlab.models import risk_parity
 from barlab.operators import correlation
 from barlab.operators.backtest import backtest
@@ -255,3 +255,18 @@ def test_an_upsert_compares_keys_again_only_where_stored_rows_stay(spark, tmp_pa
     ]
     (journal,) = written("_journal")
     assert journal.count("LeftSemi") == len(["stored rows", "replaced keys"])
+
+
+def test_only_bars_since_a_change_are_shuffled_to_get_their_action(spark, market, shuffled):
+    bars_since, changes = 3, 2
+    assert shuffled(QUERIES["upsert_bars"](spark, market), "Records") == bars_since + changes
+
+
+@pytest.mark.parametrize("broadcast_symbols", [0, 40])
+def test_bars_get_their_action_however_many_symbols_changed(spark, monkeypatch, broadcast_symbols):
+    monkeypatch.setattr(merge, "BROADCAST_SPANS", broadcast_symbols)
+    merged = long_bars(spark, 1.0).withColumn("symbol", F.nullif("symbol", F.lit("S0")))
+    changes = merged.where("volume IN (400, 403, 4003)").withColumn("action", F.lit("updated"))
+    assert values(merge.with_actions(merged, changes), "action", order=["volume"]) == [
+        "updated" if n in (403, 4003) else "kept" for n in range(12_000)
+    ]
