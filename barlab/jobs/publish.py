@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barlab import schemas
 from barlab.models import win_probability
 from barlab.models.linear import LinearModel
-from barlab.operators.bars import clean_bars
+from barlab.operators.bars import clean_stored_bars
 from barlab.operators.quality import validate_bars
 from barlab.operators.selection import filter_date_range, number_bars
 from barlab.operators.signal_studies import estimate_symbols, monthly_symbol_sketches
@@ -40,7 +40,7 @@ def quarantine_bars(
 
 def export_sorted_bars(spark: SparkSession, raw_path: str, export_path: str) -> DataFrame:
     """Replace the export, whose files in name order hold all bars by symbol and date."""
-    bars = clean_bars(scan(spark, raw_path, schemas.RAW_BARS))
+    bars = clean_stored_bars(scan(spark, raw_path, schemas.RAW_BARS))
     # One file per task, whatever the session says: the numbers of split files do not sort as text.
     return replace_table(number_bars(bars), export_path, maxRecordsPerFile="0")
 

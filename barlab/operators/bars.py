@@ -11,7 +11,7 @@ from barlab.functions.numbers import or_zero
 from barlab.functions.parsing import parse_date, parse_decimal, parse_integer
 from barlab.scaling.ranking import first_per_group
 from barlab.scaling.skew import large_groups
-from barlab.scaling.tasks import by_symbol
+from barlab.scaling.tasks import by_symbol, spread_if_crowded
 from barlab.schemas import BAR_KEY, BAR_VALUES, PRICES
 
 # Of two deliveries of a bar the later one wins; the id settles ties.
@@ -85,6 +85,15 @@ def clean_bars(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     return tracked_bars(raw, tasks=tasks).select(*schemas.BARS.names)
 
 
+def clean_stored_bars(scan: DataFrame) -> DataFrame:
+    """:func:`clean_bars` of a stored table, in tasks whose memory does not grow with the table.
+
+    Picking the latest deliveries sorts all rows of a task. Where the scan's tasks have too many,
+    the shuffle by symbol and date comes first: it then carries repeats too, but stays the only one.
+    """
+    return clean_bars(spread_if_crowded(scan, "symbol", "date_text"))
+
+
 def bars_then_and_now(raw: DataFrame, known_then: Column) -> DataFrame:
     """Every bar with two structs of values, both chosen in one pass over the deliveries.
 

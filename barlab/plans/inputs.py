@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlab.jobs.refresh import run_analysis
 from barlab.operators.analysis import analyze
-from barlab.operators.bars import clean_bars, delivered_dates
+from barlab.operators.bars import clean_stored_bars, delivered_dates
 from barlab.operators.listings import positive_closes, split_adjusted_bars, total_return_bars
 from barlab.scaling.tasks import by_symbol, tasks_for
 from barlab.sources.landing import scan_responses
@@ -19,7 +19,7 @@ def responses_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history as typed bars, one per symbol and date."""
-    return clean_bars(scan_input(spark, data_dir, "raw_bars"))
+    return clean_stored_bars(scan_input(spark, data_dir, "raw_bars"))
 
 
 def tasks_of(spark: SparkSession, data_dir: str) -> int:

@@ -7,7 +7,7 @@ The session setting ``spark.barlab.rowsPerTask`` gives the rows to aim at instea
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_SETTING = "spark.barlab.rowsPerTask"
 ROWS_PER_TASK = 1_000_000
@@ -18,11 +18,25 @@ _ROWS_PER_CORE = 25_000
 
 def tasks_for(*stored: DataFrame) -> int:
     """The number of tasks for the rows of these frames, which must be cheap to count."""
-    spark, rows = stored[0].sparkSession, sum(df.count() for df in stored)
-    needed = math.ceil(rows / int(spark.conf.get(ROWS_SETTING, str(ROWS_PER_TASK))))
-    return max(1, needed, min(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_CORE))
+    return _tasks(stored[0].sparkSession, sum(df.count() for df in stored))
 
 
 def by_symbol(df: DataFrame, tasks: int | None = None) -> DataFrame:
     """Shuffle by symbol into that many tasks, or into as many as Spark sees fit."""
     return df.repartition(tasks, "symbol") if tasks else df.repartition("symbol")
+
+
+def spread_if_crowded(scan: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle a scan by the keys if its own tasks, cut by file size, have too many rows to sort."""
+    spark, rows = scan.sparkSession, scan.count()
+    crowded = _needed(spark, rows) > scan.rdd.getNumPartitions()
+    return scan.repartition(_tasks(spark, rows), *keys) if crowded else scan
+
+
+def _tasks(spark: SparkSession, rows: int) -> int:
+    cores = min(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_CORE)
+    return max(1, _needed(spark, rows), cores)
+
+
+def _needed(spark: SparkSession, rows: int) -> int:
+    return math.ceil(rows / int(spark.conf.get(ROWS_SETTING, str(ROWS_PER_TASK))))

@@ -17,9 +17,10 @@ from barlab.operators import correlation
 from barlab.operators.backtest import backtest
 from barlab.plans.catalog import all_queries
 from barlab.sources.files import Folder
-from barlab.sources.tables import input_path
+from barlab.sources.tables import input_path, scan_input
 from barlab.sources.upserts import BUCKETS_SETTING, KeyedTable, Layout
 from tests.builders import NOON, day, quoted, raw_row, values, write
+from tests.compare import assert_same_rows, by_sql
 
 QUERIES = all_queries()
 LAYOUT = Layout(schemas.BARS, schemas.BAR_KEY)
@@ -270,3 +271,30 @@ def test_bars_get_their_action_however_many_symbols_changed(spark, monkeypatch,
     assert values(merge.with_actions(merged, changes), "action", order=["volume"]) == [
         "updated" if n in (403, 4003) else "kept" for n in range(12_000)
     ]
+
+
+@pytest.fixture
+def sorts_in_crowded_scan(spark, markets, capsys, setting):
+    """Checks a query's rows when a scan's task has too many, and tells if that task sorts them."""
+    folder = markets["odd"]
+    raw = scan_input(spark, folder, "raw_bars")
+    setting("spark.barlab.rowsPerTask", str(raw.count() // (4 * raw.rdd.getNumPartitions())))
+
+    def run(name):
+        rows = QUERIES[name](spark, folder)
+        rows.explain()
+        _, _, in_scan = capsys.readouterr().out.split("- Exchange ")
+        assert_same_rows(rows, by_sql(name, folder))
+        return "- Sort " in in_scan
+
+    return run
+
+
+def test_cleaning_shuffles_a_crowded_scan_once_and_sorts_it_in_sized_tasks(sized_plan):
+    after, before = sized_plan("clean_bars").split("- Exchange ")
+    assert re.match(r"hashpartitioning\(symbol#\d+, date_text#\d+, 15\)", before)
+    assert (before.count("- Sort "), after.count("- Sort ")) == (0, 1)
+
+
+def test_trade_counts_do_not_sort_a_crowded_scan(sorts_in_crowded_scan):
+    assert not sorts_in_crowded_scan("trade_counts")
