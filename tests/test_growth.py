@@ -298,3 +298,7 @@ def test_cleaning_shuffles_a_crowded_scan_once_and_sorts_it_in_sized_tasks(sized
 
 def test_trade_counts_do_not_sort_a_crowded_scan(sorts_in_crowded_scan):
     assert not sorts_in_crowded_scan("trade_counts")
+
+
+def test_trade_payoff_does_not_sort_a_crowded_scan(sorts_in_crowded_scan):
+    assert not sorts_in_crowded_scan("trade_payoff")
