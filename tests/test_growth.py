@@ -306,3 +306,7 @@ def test_trade_payoff_does_not_sort_a_crowded_scan(sorts_in_crowded_scan):
 
 def test_trade_returns_do_not_sort_a_crowded_scan(sorts_in_crowded_scan):
     assert not sorts_in_crowded_scan("trade_returns")
+
+
+def test_signal_runs_do_not_sort_a_crowded_scan(sorts_in_crowded_scan):
+    assert not sorts_in_crowded_scan("signal_runs")
