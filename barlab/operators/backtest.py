@@ -16,6 +16,7 @@ from barlab.functions.numbers import above, change, or_zero, percent
 from barlab.operators import histories
 from barlab.operators.selection import filter_date_range
 from barlab.operators.trades import played_trades, unpack_trades
+from barlab.scaling.ranking import first_per_group
 from barlab.schemas import BAR_KEY
 from barlab.settings import BUY, COMMISSION, LOSS, OPEN, SPREAD, STOP_MULT, TARGET_MULT, WIN
 
@@ -109,10 +110,14 @@ def played_ledger(
 
 
 def collapse_exits(trades: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """One result per exit bar: that of the trade entered last."""
-    return trades.groupBy(*keys, "exit_date").agg(
-        *(F.max_by(name, "entry_date").alias(name) for name in ("outcome", "trade_return"))
-    )
+    """One result per exit bar: that of the trade entered last, or null if none has an entry date.
+
+    Groups are almost as many as rows, so one sort holds less than an aggregate's two hash tables.
+    """
+    last = first_per_group(trades, [*keys, "exit_date"], [F.desc("entry_date")])
+    entered = F.isnotnull("entry_date")
+    results = (F.when(entered, F.col(name)).alias(name) for name in ("outcome", "trade_return"))
+    return last.select(*keys, "exit_date", *results)
 
 
 def backtest_ledger(bars: DataFrame, trades: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from barlab import schemas
 from barlab.jobs import merge, nightly
 from barlab.models import risk_parity
 from barlab.operators import correlation
-from barlab.operators.backtest import backtest
+from barlab.operators.backtest import backtest, collapse_exits
 from barlab.plans.catalog import all_queries
 from barlab.sources.files import Folder
 from barlab.sources.tables import input_path, scan_input
@@ -310,3 +310,23 @@ def test_trade_returns_do_not_sort_a_crowded_scan(sorts_in_crowded_scan):
 
 def test_signal_runs_do_not_sort_a_crowded_scan(sorts_in_crowded_scan):
     assert not sorts_in_crowded_scan("signal_runs")
+
+
+def test_trade_payoff_keeps_no_hash_table_of_bars(sized_plan):
+    plan = sized_plan("trade_payoff")
+    assert {keys.count("#") for keys in re.findall(r"Aggregate\(keys=\[(.*?)\]", plan)} == {1}
+    assert plan.count("- Sort ") == len(["deliveries", "bars", "exits"])
+
+
+def test_exits_collapse_with_null_keys_repeats_and_trades_without_an_entry(spark):
+    rows = [
+        *[(None, day(5), day(1), 1, 0.5), (None, day(5), day(2), 0, None)] * 2,
+        *[("A", day(5), None, 1, 0.5), ("A", day(5), day(0), -1, -0.25), ("A", None, None, 1, 0.5)],
+    ]
+    schema = "symbol string, exit_date date, entry_date date, outcome int, trade_return double"
+    exits = collapse_exits(spark.createDataFrame(rows, schema))
+    assert values(exits, *exits.columns, order=["symbol", "exit_date"]) == [
+        (None, day(5), 0, None),
+        ("A", None, None, None),
+        ("A", day(5), -1, -0.25),
+    ]
