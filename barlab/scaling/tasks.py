@@ -15,6 +15,9 @@ ROWS_PER_TASK = 1_000_000
 # Fewer rows than this are not worth a core of their own.
 _ROWS_PER_CORE = 25_000
 
+# Spark's setting for the most tasks that a shuffle writes to without collecting the rows first.
+_UNBUFFERED_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
+
 
 def tasks_for(*stored: DataFrame) -> int:
     """The number of tasks for the rows of these frames, which must be cheap to count."""
@@ -27,10 +30,16 @@ def by_symbol(df: DataFrame, tasks: int | None = None) -> DataFrame:
 
 
 def spread_if_crowded(scan: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a scan by the keys if its own tasks, cut by file size, have too many rows to sort."""
-    spark, rows = scan.sparkSession, scan.count()
-    crowded = _needed(spark, rows) > scan.rdd.getNumPartitions()
-    return scan.repartition(_tasks(spark, rows), *keys) if crowded else scan
+    """Shuffle a scan by the keys if its own tasks, cut by file size, have too many rows to sort.
+
+    Beyond a certain number of tasks, a shuffle itself holds all rows of the task that sends them.
+    The scan goes into no more than that, as long as this still gives smaller tasks than its own.
+    """
+    spark, rows, splits = scan.sparkSession, scan.count(), scan.rdd.getNumPartitions()
+    if _needed(spark, rows) <= splits:
+        return scan
+    tasks, unbuffered = _tasks(spark, rows), int(spark.conf.get(_UNBUFFERED_SETTING, "200"))
+    return scan.repartition(min(tasks, unbuffered) if splits < unbuffered else tasks, *keys)
 
 
 def _tasks(spark: SparkSession, rows: int) -> int:

@@ -16,6 +16,7 @@ from barlab.models import risk_parity
 from barlab.operators import correlation
 from barlab.operators.backtest import backtest, collapse_exits
 from barlab.plans.catalog import all_queries
+from barlab.scaling.tasks import spread_if_crowded
 from barlab.sources.files import Folder
 from barlab.sources.tables import input_path, scan_input
 from barlab.sources.upserts import BUCKETS_SETTING, KeyedTable, Layout
@@ -330,3 +331,18 @@ def test_exits_collapse_with_null_keys_repeats_and_trades_without_an_entry(spark
         ("A", None, None, None),
         ("A", day(5), -1, -0.25),
     ]
+
+
+def test_trade_returns_do_not_buffer_a_crowded_scan_to_shuffle_it(sized_plan, setting):
+    setting("spark.barlab.rowsPerTask", "2")
+    plan = sized_plan("trade_returns")
+    assert re.findall(r"Exchange hashpartitioning\(.*date_text#\d+, (\d+)\)", plan) == ["200"]
+    assert symbol_tasks(plan) == {300}
+
+
+@pytest.mark.parametrize(("splits", "tasks"), [(30, 200), (200, 300)])
+def test_a_crowded_scan_always_goes_into_smaller_tasks_than_its_own(spark, setting, splits, tasks):
+    setting("spark.barlab.rowsPerTask", "2")
+    setting("spark.sql.adaptive.enabled", "false")
+    spread = spread_if_crowded(spark.range(600, numPartitions=splits), "id")
+    assert spread.rdd.getNumPartitions() == tasks
