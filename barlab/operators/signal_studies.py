@@ -4,7 +4,7 @@ import itertools
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlab.functions.numbers import above, below, change, percent
@@ -36,17 +36,35 @@ def signal_runs(analysis: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataF
 
 
 def run_prices(runs: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Give every bar of a Buy run the run's first close, and of a Sell run its last close."""
-    run = (
-        Window.partitionBy(*keys, "run_id")
-        .orderBy("date")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    return signal_prices(runs).withColumns(
-        {
-            "buy_price": F.first("buy_price", ignorenulls=True).over(run),
-            "sell_price": F.last("sell_price", ignorenulls=True).over(run),
-        }
+    """Give every bar of a Buy run the run's first close, and of a Sell run its last close.
+
+    A window per run would sort all bars again. The runs of :func:`signal_runs` are unbroken in date
+    order, so the bar that sets a run's price is marked, and the others look for the nearest mark.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("date")
+
+    def earlier(name: str) -> Column:
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(name, ignorenulls=True).over(before)
+
+    def later(name: str) -> Column:
+        return F.expr(f"lead({name}) IGNORE NULLS").over(in_order)
+
+    def with_run(name: str) -> Column:
+        return F.when(F.isnotnull(name), F.struct("run_id", F.col(name).alias("price")))
+
+    def in_run(mark: Column) -> Column:
+        return F.when(mark["run_id"].eqNullSafe(F.col("run_id")), mark["price"])
+
+    def marked_price(name: str) -> Column:
+        return F.coalesce(*(in_run(side(name)) for side in (F.col, earlier, later)))
+
+    rivals = {"buy_price": earlier("buy_price"), "sell_price": later("sell_price")}
+    return (
+        signal_prices(runs)
+        .withColumns({name: with_run(name) for name in rivals})
+        .withColumns({name: F.when(in_run(rivals[name]).isNull(), F.col(name)) for name in rivals})
+        .withColumns({name: marked_price(name) for name in rivals})
     )
 
 

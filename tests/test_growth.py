@@ -1,6 +1,7 @@
 """What jobs shuffle, write and hold in one task, which decides how large their input can grow."""
 
 import datetime as dt
+import itertools
 import re
 import tracemalloc
 
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 from barlab import schemas
 from barlab.jobs import merge, nightly
 from barlab.models import risk_parity
-from barlab.operators import correlation
+from barlab.operators import correlation, signal_studies
 from barlab.operators.backtest import backtest, collapse_exits
 from barlab.plans.catalog import all_queries
 from barlab.scaling.tasks import spread_if_crowded
 from barlab.sources.files import Folder
 from barlab.sources.tables import input_path, scan_input
 from barlab.sources.upserts import BUCKETS_SETTING, KeyedTable, Layout
-from tests.builders import NOON, day, quoted, raw_row, values, write
+from tests.builders import NOON, day, frame, quoted, raw_row, values, write
 from tests.compare import assert_same_rows, by_sql
 
 QUERIES = all_queries()
@@ -346,3 +347,24 @@ def test_a_crowded_scan_always_goes_into_smaller_tasks_than_its_own(spark, setti
     setting("spark.sql.adaptive.enabled", "false")
     spread = spread_if_crowded(spark.range(600, numPartitions=splits), "id")
     assert spread.rdd.getNumPartitions() == tasks
+
+
+def test_signal_runs_do_not_sort_the_bars_again_for_their_prices(sized_plan):
+    assert sized_plan("signal_runs").count("- Sort ") == len(["deliveries", "bars"])
+
+
+@pytest.mark.parametrize("plain_buffer_rows", ["8", "4096"])
+def test_run_prices_skip_missing_closes_but_stay_in_their_run(spark, setting, plain_buffer_rows):
+    setting("spark.sql.windowExec.buffer.in.memory.threshold", plain_buffer_rows)
+    random, rows, expected = np.random.default_rng(2), [], []
+    for symbol in (None, "A"):
+        signals = np.repeat(random.choice(["Buy", "Sell", "Hold"], 80), random.integers(1, 5, 80))
+        for signal, run in itertools.groupby(signals.tolist()):
+            closes = [random.random() if random.random() < 0.5 else None for _ in run]
+            known = [close for close in closes if close is not None] or [None]
+            prices = {"Buy": (known[0], None), "Sell": (None, known[-1]), "Hold": (None, None)}
+            for close in closes:
+                rows.append(dict(symbol=symbol, date=day(len(rows)), signal=signal, close=close))
+                expected.append(prices[signal])
+    runs = signal_studies.signal_runs(frame(spark, rows, schemas.ANALYSIS))
+    assert values(signal_studies.run_prices(runs), "buy_price", "sell_price") == expected
